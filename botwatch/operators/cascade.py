@@ -29,64 +29,75 @@ def _batch_start(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(F.floor(micros / F.lit(seconds * 1_000_000)) * F.lit(seconds * 1_000_000))
 
 
-def first_set_bits(arrivals: DataFrame, key_col: str, score_col: str, seed_words: DataFrame | None,
-                   shape: BloomShape, threshold: float, extra: tuple = ()) -> DataFrame:
-    """Per bit position, the smallest ``seq`` of an above-threshold edit setting it (seed bits: minimum long).
-
-    ``extra`` columns of that first edit ride along (for example its batch).
-    """
-    cand = (arrivals.filter(F.col(score_col) > F.lit(threshold))
-            .select("seq", *extra, F.explode(bloom_positions(key_col, shape.m, shape.k)).alias("pos")))
-    first = cand.groupBy("pos").agg(F.min(F.struct("seq", *extra)).alias("_f"))
-    first = first.select("pos", F.col("_f.seq").alias("first_seq"), *[F.col(f"_f.{c}").alias(c) for c in extra])
-    if seed_words is None:
-        return first
-    seeds = set_bit_positions(seed_words).select(
-        F.col("bit_index").alias("pos"), F.lit(SEED_ORDER).cast("bigint").alias("first_seq"),
-        *[F.lit(None).alias(c) for c in extra])
-    both = first.unionByName(seeds)
-    return both.groupBy("pos").agg(F.min(F.struct("first_seq", *extra)).alias("_f")).select(
-        "pos", F.col("_f.first_seq").alias("first_seq"), *[F.col(f"_f.{c}").alias(c) for c in extra])
-
-
 def collapse_copies(edits: DataFrame, cols: list[str]) -> DataFrame:
     """One row per ``seq`` with ``copies`` = how many rows share it (copies are identical)."""
     return edits.groupBy("seq").agg(*[F.first(c).alias(c) for c in cols if c != "seq"],
                                     F.count(F.lit(1)).alias("copies"))
 
 
-def cascade_decisions(edits: DataFrame, key_col: str, score_col: str, seed_words: DataFrame | None,
-                      shape: BloomShape, threshold: float = 0.2, carry: tuple = (),
-                      first_bits: DataFrame | None = None, expand: bool = True) -> DataFrame:
-    """Decide every edit: ``decision`` in ('blocked', 'bot', 'human').
-
-    ``edits`` holds ``seq``, the key, the score and any ``carry`` columns. The
-    result has one row per input row (copies expanded) unless ``expand`` is
-    false, in which case it has one row per ``seq`` with ``copies``,
-    ``first_decision`` and ``copy_decision``.
+def decide(edits: DataFrame, key_col: str, score_col: str, seed_words: DataFrame | None,
+           shape: BloomShape, threshold: float = 0.2, carry: tuple = (),
+           first_extra: tuple = (), tiebreak: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Decide every arrival; returns (decided arrivals, first-set bits).
+
+    ``edits`` holds ``seq``, the key, the score and any ``carry`` columns.
+    Arrivals are ordered by (``seq``, ``tiebreak``). Without a tiebreak, rows
+    sharing ``seq`` must be whole copies: they are collapsed to one row with
+    ``copies``, ``first_decision`` (the first copy) and ``copy_decision``
+    (each further copy), to be expanded by ``expand_copies``. With a tiebreak
+    (for example the interval rank, when copies differ in derived columns)
+    every row is decided on its own, with ``copies`` = 1. The bit table has
+    ``pos``, ``first_seq`` and the ``first_extra`` columns of the edit that first
+    set the bit (null for seed bits).
     """
     cols = ["seq", key_col, score_col, *carry]
-    d = collapse_copies(edits.select(*cols), cols)
-    fs = first_bits if first_bits is not None else first_set_bits(d, key_col, score_col, seed_words, shape, threshold)
-    fs = fs.select("pos", "first_seq")
-    if shape.m <= BROADCAST_MAX_WORDS * 64:
-        fs = F.broadcast(fs)
+    if tiebreak is None:
+        d = collapse_copies(edits.select(*cols), cols).withColumn("_ord", F.struct("seq", F.lit(0).alias("t")))
+    else:
+        d = (edits.select(*cols, tiebreak).withColumn("copies", F.lit(1).cast("bigint"))
+             .withColumn("_ord", F.struct("seq", F.col(tiebreak).cast("bigint").alias("t"))).drop(tiebreak))
     d = d.withColumn("_pos", bloom_positions(key_col, shape.m, shape.k))
+    cand = (d.filter(F.col(score_col) > F.lit(threshold))
+            .select("_ord", *first_extra, F.explode("_pos").alias("pos")))
+    fs = cand.groupBy("pos").agg(F.min(F.struct("_ord", *first_extra)).alias("_f")).select(
+        "pos", F.col("_f._ord").alias("first_ord"), *[F.col(f"_f.{c}").alias(c) for c in first_extra])
+    if seed_words is not None:
+        seeds = set_bit_positions(seed_words).select(
+            F.col("bit_index").alias("pos"),
+            F.struct(F.lit(SEED_ORDER).cast("bigint").alias("seq"), F.lit(0).cast("bigint").alias("t")).alias("first_ord"),
+            *[F.lit(None).alias(c) for c in first_extra])
+        fs = fs.unionByName(seeds).groupBy("pos").agg(F.min(F.struct("first_ord", *first_extra)).alias("_f")).select(
+            "pos", F.col("_f.first_ord").alias("first_ord"), *[F.col(f"_f.{c}").alias(c) for c in first_extra])
+    fs = fs.withColumn("first_seq", F.col("first_ord.seq"))
+    look = fs.select("pos", "first_ord")
+    if shape.m <= BROADCAST_MAX_WORDS * 64:
+        look = F.broadcast(look)
     blocked = F.lit(True)
     for j in range(shape.k):
-        fj = fs.select(F.col("pos").alias(f"_q{j}"), F.col("first_seq").alias(f"_s{j}"))
+        fj = look.select(F.col("pos").alias(f"_q{j}"), F.col("first_ord").alias(f"_s{j}"))
         d = d.join(fj, F.element_at("_pos", j + 1) == F.col(f"_q{j}"), "left")
-        blocked = blocked & F.coalesce(F.col(f"_s{j}") < F.col("seq"), F.lit(False))
-    d = d.drop("_pos", *[f"_q{j}" for j in range(shape.k)], *[f"_s{j}" for j in range(shape.k)])
-    first = (F.when(blocked, F.lit(BLOCKED))
-             .when(F.col(score_col) > F.lit(threshold), F.lit(BOT)).otherwise(F.lit(HUMAN)))
-    d = d.withColumn("first_decision", first).withColumn(
-        "copy_decision", F.when(F.col("first_decision") == BOT, F.lit(BLOCKED)).otherwise(F.col("first_decision")))
-    if not expand:
-        return d
+        blocked = blocked & F.coalesce(F.col(f"_s{j}") < F.col("_ord"), F.lit(False))
+    d = d.withColumn("first_decision", F.when(blocked, F.lit(BLOCKED))
+                     .when(F.col(score_col) > F.lit(threshold), F.lit(BOT)).otherwise(F.lit(HUMAN)))
+    d = d.drop("_pos", "_ord", *[f"_q{j}" for j in range(shape.k)], *[f"_s{j}" for j in range(shape.k)])
+    d = d.withColumn("copy_decision", F.when(F.col("first_decision") == BOT, F.lit(BLOCKED))
+                     .otherwise(F.col("first_decision")))
+    return d, fs
+
+
+def expand_copies(decided: DataFrame, cols: list[str]) -> DataFrame:
+    """One row per original row: the first copy's decision, then the copies' decision."""
     decisions = F.concat(F.array("first_decision"),
                          F.array_repeat("copy_decision", (F.col("copies") - 1).cast("int")))
-    return (d.select(*cols, F.explode(decisions).alias("decision")))
+    return decided.select(*cols, F.explode(decisions).alias("decision"))
+
+
+def cascade_decisions(edits: DataFrame, key_col: str, score_col: str, seed_words: DataFrame | None,
+                      shape: BloomShape, threshold: float = 0.2, carry: tuple = (),
+                      tiebreak: str | None = None) -> DataFrame:
+    """Every input row with its ``decision`` in ('blocked', 'bot', 'human')."""
+    d, _ = decide(edits, key_col, score_col, seed_words, shape, threshold, carry, tiebreak=tiebreak)
+    return expand_copies(d, ["seq", key_col, score_col, *carry])
 
 
 def batch_start(ts: Column, seconds: int = 5) -> Column:
