@@ -179,3 +179,14 @@ def export_filter_artifact(spark: SparkSession, folder: str, p: float = DEFAULT_
     target = path or work_dir(spark, "filter-artifact")
     write_artifact(art, target)
     return read_artifact(spark, target)
+
+
+def bloom_error_report(spark: SparkSession, folder: str, filter_id: int = DEFAULT_FILTER_ID) -> DataFrame:
+    """A saved filter measured on the archive: bot edits caught, human edits caught, false-positive rate."""
+    shape, words, _ = saved_filter(spark, folder, filter_id)
+    e = probe(read_valid_edits(spark, folder).select("username", "is_bot"), "username", words, shape)
+    hit, bot = F.col("hit"), F.col("is_bot")
+    c = e.agg(F.count_if(hit & bot).cast("bigint").alias("tp"), F.count_if(hit & ~bot).cast("bigint").alias("fp"),
+              F.count_if(bot).cast("bigint").alias("bot_edits"), F.count_if(~bot).cast("bigint").alias("human_edits"))
+    return c.withColumn("fp_rate", F.coalesce(F.try_divide(F.col("fp").cast("double"),
+                                                           F.col("human_edits").cast("double")), F.lit(0.0)))

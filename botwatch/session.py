@@ -8,10 +8,14 @@ reruns and retries never collide.
 
 from __future__ import annotations
 
+import logging
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -37,7 +41,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the checkpoint root for one run of ``name``."""
+    """A new, unique folder path under the checkpoint root for one run of ``name``.
+
+    When the session names no checkpoint folder (a local session), a fresh
+    temporary folder is created and set as the checkpoint folder first; on a
+    cluster, set ``spark.checkpoint.dir`` to shared storage instead.
+    """
+    if not _has_checkpoint(spark):
+        fallback = tempfile.mkdtemp(prefix="botwatch-")
+        log.warning("spark.checkpoint.dir is not set; using %s", fallback)
+        spark.sparkContext.setCheckpointDir(fallback)
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 

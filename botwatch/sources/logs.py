@@ -22,6 +22,9 @@ TRAINING_LOG_SCHEMA = T.StructType([
     T.StructField("formatted_time", T.StringType()),
 ])
 
+# The training log with its line position, for jobs that order ties by write order.
+NUMBERED_LOG_SCHEMA = T.StructType([T.StructField("log_row", T.LongType()), *TRAINING_LOG_SCHEMA.fields])
+
 SCORED_LOG_SCHEMA = T.StructType([
     T.StructField("title", T.StringType()),
     T.StructField("timestamp", T.DoubleType()),
