@@ -9,6 +9,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+WIKI_EDITS_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("rc_id", T.LongType()),
+    T.StructField("wiki", T.StringType()),
+    T.StructField("change_type", T.StringType()),
+    T.StructField("namespace", T.IntegerType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("username", T.StringType()),
+    T.StructField("is_bot", T.BooleanType()),
+    T.StructField("epoch_s", T.DoubleType()),
+    T.StructField("comment", T.StringType()),
+    T.StructField("minor", T.BooleanType()),
+    T.StructField("length", T.StructType([T.StructField("old", T.LongType()), T.StructField("new", T.LongType())])),
+])
+
+CHANGE_LINES_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("value", T.StringType()),
+])
 
 EDIT_COLUMNS = ["seq", "title", "username", "is_bot", "epoch_s", "comment", "length_old", "length_new"]
 
