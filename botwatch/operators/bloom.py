@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from botwatch.functions.murmur import bloom_positions
 
-BROADCAST_MAX_WORDS = 1 << 20  # 64 Mbit filters (8 MiB of words) are still broadcast
+BROADCAST_MAX_WORDS = 1 << 17  # filters up to 8 Mbit (1 MiB of words) travel as one dense literal
 WORD_SCHEMA = T.StructType([T.StructField("word_idx", T.LongType()), T.StructField("bits", T.LongType())])
 
 
@@ -63,7 +63,7 @@ def _bit(pos: Column) -> Column:
 
 def build_words(keys: DataFrame, key_col: str, shape: BloomShape) -> DataFrame:
     """Word table of a filter holding every ``key_col`` value (null read as '')."""
-    pos = keys.select(F.explode(bloom_positions(key_col, shape.m, shape.k)).alias("pos"))
+    pos = keys.select(F.explode_outer(bloom_positions(key_col, shape.m, shape.k)).alias("pos"))
     return (pos.groupBy(F.shiftright("pos", 6).alias("word_idx"))
             .agg(F.bit_or(_bit(F.col("pos"))).alias("bits")))
 
@@ -94,32 +94,42 @@ def set_bit_count(words: DataFrame) -> Column:
     return F.coalesce(F.sum(F.bit_count("bits")), F.lit(0)).cast("bigint")
 
 
+def dense_words(words: DataFrame, shape: BloomShape) -> Column:
+    """Scalar subquery: the filter as a dense ``array<bigint>`` of ``ceil(m / 64)`` words."""
+    spark = words.sparkSession
+    full = (spark.range(0, shape.words).withColumnRenamed("id", "word_idx")
+            .join(words, "word_idx", "left")
+            .select("word_idx", F.coalesce(F.col("bits"), F.lit(0).cast("long")).alias("bits")))
+    return full.select(F.transform(F.array_sort(F.collect_list(F.struct("word_idx", "bits"))),
+                                   lambda x: x["bits"])).scalar()
+
+
+def all_bits_set(dense: Column, positions: Column, k: int) -> Column:
+    """True when each of the k positions in ``positions`` has its bit set in ``dense`` (unrolled)."""
+    hit = F.lit(True)
+    for j in range(k):
+        p = F.element_at(positions, j + 1)
+        word = F.element_at(dense, (F.shiftright(p, 6) + 1).cast("int"))
+        hit = hit & (F.getbit(word, (p % 64).cast("int")) == 1)
+    return hit
+
+
 def probe(df: DataFrame, key_col: str, words: DataFrame, shape: BloomShape,
           hit_col: str = "hit", broadcast_max_words: int = BROADCAST_MAX_WORDS) -> DataFrame:
     """Add boolean ``hit_col``: true when all k bits of ``key_col`` (null read as '') are set.
 
-    Small filters: each row's positions are hashed in place and the k words are
-    looked up by broadcast joins, so the probed table is never shuffled. Large
+    Small filters: each row's positions are hashed in place and tested against
+    the dense word array, so the probed table is never shuffled. Large
     filters: distinct keys are exploded to their k words, joined to the word
     table by shuffle, reduced per key and joined back.
     """
     m, k = shape.m, shape.k
-    pcols = [f"_p{j}" for j in range(k)]
     if shape.words <= broadcast_max_words:
         out = df.withColumn("_pos", bloom_positions(key_col, m, k))
-        for j in range(k):
-            out = out.withColumn(pcols[j], F.element_at("_pos", j + 1))
-        out = out.drop("_pos")
-        hit = F.lit(True)
-        for j in range(k):
-            wj = F.broadcast(words.select(F.col("word_idx").alias(f"_w{j}"), F.col("bits").alias(f"_b{j}")))
-            out = out.join(wj, F.shiftright(F.col(pcols[j]), 6) == F.col(f"_w{j}"), "left")
-            hit = hit & F.coalesce(F.getbit(F.col(f"_b{j}"), (F.col(pcols[j]) % 64).cast("int")) == 1, F.lit(False))
-        return out.withColumn(hit_col, hit).drop(*pcols, *[f"_w{j}" for j in range(k)],
-                                                 *[f"_b{j}" for j in range(k)])
+        return out.withColumn(hit_col, all_bits_set(dense_words(words, shape), F.col("_pos"), k)).drop("_pos")
     keyed = df.withColumn("_key", F.coalesce(F.col(key_col), F.lit("")))
     keys = keyed.select("_key").distinct()
-    exploded = keys.select("_key", F.posexplode(bloom_positions("_key", m, k)).alias("_j", "_p"))
+    exploded = keys.select("_key", F.posexplode_outer(bloom_positions("_key", m, k)).alias("_j", "_p"))
     joined = exploded.join(words, F.shiftright(F.col("_p"), 6) == F.col("word_idx"), "left")
     per_key = (joined.groupBy("_key")
                .agg(F.min(F.coalesce(F.getbit("bits", (F.col("_p") % 64).cast("int")), F.lit(0))).alias("_all")))

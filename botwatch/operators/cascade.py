@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botwatch.functions.murmur import bloom_positions
-from botwatch.operators.bloom import BROADCAST_MAX_WORDS, BloomShape, set_bit_positions
+from botwatch.operators.bloom import BloomShape, set_bit_positions
 
 BLOCKED, BOT, HUMAN = "blocked", "bot", "human"
+DENSE_MAX_POSITIONS = 1 << 20  # first-set orders of filters up to 1 Mbit travel as one dense literal
 SEED_ORDER = -(2 ** 63)
 
 
@@ -29,10 +30,22 @@ def _batch_start(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(F.floor(micros / F.lit(seconds * 1_000_000)) * F.lit(seconds * 1_000_000))
 
 
+def dense_first_set(fs: DataFrame, shape: BloomShape) -> Column:
+    """Scalar subquery: for every bit position, the arrival order that first set it (null if never)."""
+    spark = fs.sparkSession
+    full = (spark.range(0, shape.m).withColumnRenamed("id", "pos")
+            .join(fs.select("pos", "first_ord"), "pos", "left"))
+    return full.select(F.transform(F.array_sort(F.collect_list(F.struct("pos", "first_ord"))),
+                                   lambda x: x["first_ord"])).scalar()
+
+
 def collapse_copies(edits: DataFrame, cols: list[str]) -> DataFrame:
-    """One row per ``seq`` with ``copies`` = how many rows share it (copies are identical)."""
-    return edits.groupBy("seq").agg(*[F.first(c).alias(c) for c in cols if c != "seq"],
-                                    F.count(F.lit(1)).alias("copies"))
+    """One row per distinct row with ``copies`` = how many rows repeat it (copies share ``seq``).
+
+    Grouping by every column keeps the aggregation buffer a single counter,
+    so it runs as a hash aggregate with map-side combine.
+    """
+    return edits.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def decide(edits: DataFrame, key_col: str, score_col: str, seed_words: DataFrame | None,
@@ -52,34 +65,41 @@ def decide(edits: DataFrame, key_col: str, score_col: str, seed_words: DataFrame
     """
     cols = ["seq", key_col, score_col, *carry]
     if tiebreak is None:
-        d = collapse_copies(edits.select(*cols), cols).withColumn("_ord", F.struct("seq", F.lit(0).alias("t")))
+        d = collapse_copies(edits.select(*cols), cols).withColumn("_ord", F.col("seq"))
+        seed_ord = F.lit(SEED_ORDER).cast("bigint")
     else:
         d = (edits.select(*cols, tiebreak).withColumn("copies", F.lit(1).cast("bigint"))
              .withColumn("_ord", F.struct("seq", F.col(tiebreak).cast("bigint").alias("t"))).drop(tiebreak))
+        seed_ord = F.struct(F.lit(SEED_ORDER).cast("bigint").alias("seq"), F.lit(0).cast("bigint").alias("t"))
     d = d.withColumn("_pos", bloom_positions(key_col, shape.m, shape.k))
     cand = (d.filter(F.col(score_col) > F.lit(threshold))
-            .select("_ord", *first_extra, F.explode("_pos").alias("pos")))
-    fs = cand.groupBy("pos").agg(F.min(F.struct("_ord", *first_extra)).alias("_f")).select(
-        "pos", F.col("_f._ord").alias("first_ord"), *[F.col(f"_f.{c}").alias(c) for c in first_extra])
+            .select("_ord", *first_extra, F.explode_outer("_pos").alias("pos")))
+    first_aggs = [F.min("_ord").alias("first_ord"), *[F.min_by(c, "_ord").alias(c) for c in first_extra]]
+    fs = cand.groupBy("pos").agg(*first_aggs)
     if seed_words is not None:
         seeds = set_bit_positions(seed_words).select(
-            F.col("bit_index").alias("pos"),
-            F.struct(F.lit(SEED_ORDER).cast("bigint").alias("seq"), F.lit(0).cast("bigint").alias("t")).alias("first_ord"),
-            *[F.lit(None).alias(c) for c in first_extra])
-        fs = fs.unionByName(seeds).groupBy("pos").agg(F.min(F.struct("first_ord", *first_extra)).alias("_f")).select(
-            "pos", F.col("_f.first_ord").alias("first_ord"), *[F.col(f"_f.{c}").alias(c) for c in first_extra])
-    fs = fs.withColumn("first_seq", F.col("first_ord.seq"))
-    look = fs.select("pos", "first_ord")
-    if shape.m <= BROADCAST_MAX_WORDS * 64:
-        look = F.broadcast(look)
-    blocked = F.lit(True)
-    for j in range(shape.k):
-        fj = look.select(F.col("pos").alias(f"_q{j}"), F.col("first_ord").alias(f"_s{j}"))
-        d = d.join(fj, F.element_at("_pos", j + 1) == F.col(f"_q{j}"), "left")
-        blocked = blocked & F.coalesce(F.col(f"_s{j}") < F.col("_ord"), F.lit(False))
+            F.col("bit_index").alias("pos"), seed_ord.alias("_ord"), *[F.lit(None).alias(c) for c in first_extra])
+        fs = (cand.unionByName(seeds).groupBy("pos")
+              .agg(F.min("_ord").alias("first_ord"), *[F.min_by(c, "_ord").alias(c) for c in first_extra]))
+    fs = fs.withColumn("first_seq", F.col("first_ord") if tiebreak is None else F.col("first_ord.seq"))
+    if shape.m <= DENSE_MAX_POSITIONS:
+        dense = dense_first_set(fs, shape)
+        blocked = F.lit(True)
+        for j in range(shape.k):
+            first = F.element_at(dense, (F.element_at("_pos", j + 1) + 1).cast("int"))
+            blocked = blocked & F.coalesce(first < F.col("_ord"), F.lit(False))
+        drop = []
+    else:
+        look = fs.select("pos", "first_ord")
+        blocked = F.lit(True)
+        for j in range(shape.k):
+            fj = look.select(F.col("pos").alias(f"_q{j}"), F.col("first_ord").alias(f"_s{j}"))
+            d = d.join(fj, F.element_at("_pos", j + 1) == F.col(f"_q{j}"), "left")
+            blocked = blocked & F.coalesce(F.col(f"_s{j}") < F.col("_ord"), F.lit(False))
+        drop = [*[f"_q{j}" for j in range(shape.k)], *[f"_s{j}" for j in range(shape.k)]]
     d = d.withColumn("first_decision", F.when(blocked, F.lit(BLOCKED))
                      .when(F.col(score_col) > F.lit(threshold), F.lit(BOT)).otherwise(F.lit(HUMAN)))
-    d = d.drop("_pos", "_ord", *[f"_q{j}" for j in range(shape.k)], *[f"_s{j}" for j in range(shape.k)])
+    d = d.drop("_pos", "_ord", *drop)
     d = d.withColumn("copy_decision", F.when(F.col("first_decision") == BOT, F.lit(BLOCKED))
                      .otherwise(F.col("first_decision")))
     return d, fs

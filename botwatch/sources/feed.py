@@ -49,14 +49,8 @@ def _type_of(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
-def parse_payloads(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Add the edit fields and ``reason`` (null for a valid edit) to each payload line."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(payload_col), F.lit("]")))
-    d = payloads.withColumn("_w", wrapped)
-    one = (F.col("_w").isNotNull() & F.try_variant_get("_w", "$[0]", "variant").isNotNull()
-           & F.try_variant_get("_w", "$[1]", "variant").isNull())
-    d = d.withColumn("_v", F.when(one, F.try_variant_get("_w", "$[0]", "variant")))
-    v = F.col("_v")
+def _edit_struct(v: Column) -> Column:
+    """Reason and edit fields of one parsed payload value ``v`` (null when the JSON was rejected)."""
     obj = F.schema_of_variant(v).startswith("OBJECT")
     title_t = _type_of(v, "$.title")
     bot_t = _type_of(v, "$.bot")
@@ -64,25 +58,45 @@ def parse_payloads(payloads: DataFrame, payload_col: str = "payload") -> DataFra
     numeric = ts_t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | ts_t.startswith("DECIMAL")
     reason = (F.when(v.isNull(), F.lit(REASONS[0]))
               .when(~obj, F.lit(REASONS[1]))
-              .when(F.variant_get(v, "$.title", "variant").isNull() | ~title_t.isin("STRING", "VOID"), F.lit(REASONS[2]))
+              .when(F.variant_get(v, "$.title", "variant").isNull() | ~title_t.isin("STRING", "VOID"),
+                    F.lit(REASONS[2]))
               .when(F.coalesce(bot_t != "BOOLEAN", F.lit(True)), F.lit(REASONS[3]))
               .when(F.coalesce(~numeric, F.lit(True)), F.lit(REASONS[4])))
 
     def text_or_empty(path: str) -> Column:
-        return F.when(F.variant_get(v, path, "variant").isNull(), F.lit("")).otherwise(F.try_variant_get(v, path, "string"))
+        return (F.when(F.variant_get(v, path, "variant").isNull(), F.lit(""))
+                .otherwise(F.try_variant_get(v, path, "string")))
 
     def integer(path: str) -> Column:
         return F.when(_type_of(v, path).isin(*INTEGER_TYPES), F.try_variant_get(v, path, "bigint"))
 
-    return (d.withColumn("reason", reason)
-            .withColumn("title", F.try_variant_get(v, "$.title", "string"))
-            .withColumn("username", text_or_empty("$.user"))
-            .withColumn("is_bot", F.try_variant_get(v, "$.bot", "boolean"))
-            .withColumn("epoch_s", F.try_variant_get(v, "$.timestamp", "double"))
-            .withColumn("comment", text_or_empty("$.comment"))
-            .withColumn("length_old", integer("$.length.old"))
-            .withColumn("length_new", integer("$.length.new"))
-            .drop("_w", "_v"))
+    return F.struct(reason.alias("reason"),
+                    F.try_variant_get(v, "$.title", "string").alias("title"),
+                    text_or_empty("$.user").alias("username"),
+                    F.try_variant_get(v, "$.bot", "boolean").alias("is_bot"),
+                    F.try_variant_get(v, "$.timestamp", "double").alias("epoch_s"),
+                    text_or_empty("$.comment").alias("comment"),
+                    integer("$.length.old").alias("length_old"),
+                    integer("$.length.new").alias("length_new"))
+
+
+def parse_payloads(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Add the edit fields and ``reason`` (null for a valid edit) to each payload line.
+
+    The payload is parsed once per row: the parsed value is bound to a lambda
+    variable and the fields come out of an ``inline`` generator, so the
+    optimizer cannot copy the parse into each predicate or field that uses it.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(payload_col), F.lit("]")))
+
+    def first_value(w: Column) -> Column:
+        one = (w.isNotNull() & F.try_variant_get(w, "$[0]", "variant").isNotNull()
+               & F.try_variant_get(w, "$[1]", "variant").isNull())
+        return F.when(one, F.try_variant_get(w, "$[0]", "variant"))
+
+    parsed = F.transform(F.array(wrapped),
+                         lambda w: F.transform(F.array(first_value(w)), _edit_struct)[0])
+    return payloads.select("*", F.inline(parsed))
 
 
 def parse_edits(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
