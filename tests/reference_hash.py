@@ -1,0 +1,46 @@
+"""A plain, scalar MurmurHash3 x86_32 used to cross-check the vectorized one."""
+
+from __future__ import annotations
+
+import math
+
+
+def murmur3_x86_32(data: bytes, seed: int = 0) -> int:
+    c1, c2 = 0xCC9E2D51, 0x1B873593
+    h = seed & 0xFFFFFFFF
+    n = len(data) // 4
+    for i in range(n):
+        k = int.from_bytes(data[4 * i:4 * i + 4], "little")
+        k = (k * c1) & 0xFFFFFFFF
+        k = ((k << 15) | (k >> 17)) & 0xFFFFFFFF
+        k = (k * c2) & 0xFFFFFFFF
+        h ^= k
+        h = ((h << 13) | (h >> 19)) & 0xFFFFFFFF
+        h = (h * 5 + 0xE6546B64) & 0xFFFFFFFF
+    tail = data[4 * n:]
+    k = 0
+    for i, b in enumerate(tail):
+        k |= b << (8 * i)
+    if tail:
+        k = (k * c1) & 0xFFFFFFFF
+        k = ((k << 15) | (k >> 17)) & 0xFFFFFFFF
+        k = (k * c2) & 0xFFFFFFFF
+        h ^= k
+    h ^= len(data)
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & 0xFFFFFFFF
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & 0xFFFFFFFF
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def positions(key: str | None, m: int, k: int) -> list[int]:
+    raw = ("" if key is None else key).encode("utf-8")
+    return [murmur3_x86_32(raw, j) % m for j in range(k)]
+
+
+def shape(n: int, p: float) -> tuple[int, int]:
+    n = max(n, 1)
+    m = math.ceil(-n * math.log(p) / (math.log(2) ** 2))
+    return m, math.ceil(m * math.log(2) / n)
