@@ -64,14 +64,17 @@ def decide(edits: DataFrame, key_col: str, score_col: str, seed_words: DataFrame
     set the bit (null for seed bits).
     """
     cols = ["seq", key_col, score_col, *carry]
+    hashed = edits.select(*cols, *([tiebreak] if tiebreak else [])).withColumn(
+        "_pos", bloom_positions(key_col, shape.m, shape.k))
     if tiebreak is None:
-        d = collapse_copies(edits.select(*cols), cols).withColumn("_ord", F.col("seq"))
+        # Positions are hashed before the copies are collapsed, so the aggregate's
+        # shuffle output (hashes included) is shared by every branch that reads it.
+        d = collapse_copies(hashed, [*cols, "_pos"]).withColumn("_ord", F.col("seq"))
         seed_ord = F.lit(SEED_ORDER).cast("bigint")
     else:
-        d = (edits.select(*cols, tiebreak).withColumn("copies", F.lit(1).cast("bigint"))
+        d = (hashed.repartition("seq").withColumn("copies", F.lit(1).cast("bigint"))
              .withColumn("_ord", F.struct("seq", F.col(tiebreak).cast("bigint").alias("t"))).drop(tiebreak))
         seed_ord = F.struct(F.lit(SEED_ORDER).cast("bigint").alias("seq"), F.lit(0).cast("bigint").alias("t"))
-    d = d.withColumn("_pos", bloom_positions(key_col, shape.m, shape.k))
     cand = (d.filter(F.col(score_col) > F.lit(threshold))
             .select("_ord", *first_extra, F.explode_outer("_pos").alias("pos")))
     first_aggs = [F.min("_ord").alias("first_ord"), *[F.min_by(c, "_ord").alias(c) for c in first_extra]]

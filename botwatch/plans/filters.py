@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botwatch.functions import comment_keywords, edit_size, signature
-from botwatch.operators.bloom import (BloomShape, artifact_row, bloom_shape, bloom_shape_columns,
-                                      build_words, false_positive_probability, merge_words, probe,
+from botwatch.functions.murmur import murmur3_hashes, positions_from_hashes
+from botwatch.operators.bloom import (BloomShape, all_bits_set, artifact_row, bloom_shape, bloom_shape_columns,
+                                      build_words, dense_words, false_positive_probability, merge_words, probe,
                                       set_bit_count, set_bit_positions, words_from_bit_array)
 from botwatch.operators.intervals import title_interval
 from botwatch.operators.metrics import one_row
@@ -129,42 +130,49 @@ def _filter_meta(spark: SparkSession, folder: str) -> list:
     return f.select("filter_id", "size", "hash_count").orderBy("filter_id").collect()
 
 
-def import_filter_probe(spark: SparkSession, folder: str) -> DataFrame:
-    """Each saved filter tested against every distinct account of the archive (null as '')."""
+def probe_saved_filters(spark: SparkSession, folder: str, names: DataFrame, key_col: str = "username") -> DataFrame:
+    """Probe every saved filter with every row of ``names``: ``filter_id``, the input columns, ``hit``.
+
+    Each key is hashed once with the largest seed count of any filter; every
+    filter then takes its own first k hashes modulo its own m. Only the
+    filters' sizes reach the driver; each filter's bits travel as a dense literal.
+    """
     filters = read_table(spark, folder, "bot_filters")
-    names = (read_table(spark, folder, "wiki_edits")
-             .select(F.coalesce("username", F.lit("")).alias("username")).distinct())
+    meta = _filter_meta(spark, folder)
+    kmax = max([int(r["hash_count"]) for r in meta] or [1])
+    hashed = names.withColumn("_h", murmur3_hashes(key_col, kmax)).repartition(key_col)
     out = None
-    for r in _filter_meta(spark, folder):
+    for r in meta:
         shape = BloomShape(int(r["size"]), int(r["hash_count"]))
         words = words_from_bit_array(filters.filter(F.col("filter_id") == r["filter_id"]), ())
-        one = probe(names, "username", words, shape).select(
-            F.lit(r["filter_id"]).cast("bigint").alias("filter_id"), "username", "hit")
+        pos = positions_from_hashes(F.slice("_h", 1, shape.k), shape.m)
+        one = hashed.select(F.lit(r["filter_id"]).cast("bigint").alias("filter_id"), *names.columns,
+                            all_bits_set(dense_words(words, shape), pos, shape.k).alias("hit"))
         out = one if out is None else out.unionByName(one)
     return out
 
 
+def import_filter_probe(spark: SparkSession, folder: str) -> DataFrame:
+    """Each saved filter tested against every distinct account of the archive (null as '')."""
+    names = (read_table(spark, folder, "wiki_edits")
+             .select(F.coalesce("username", F.lit("")).alias("username")).distinct())
+    return probe_saved_filters(spark, folder, names).select("filter_id", "username", "hit")
+
+
 def filter_fp_vs_theory(spark: SparkSession, folder: str) -> DataFrame:
     """Per saved filter: observed false-positive rate on human accounts against the predicted rate."""
     edits = read_valid_edits(spark, folder)
     bots = known_bots(edits).withColumn("is_known_bot", F.lit(True))
     humans = (edits.filter(F.col("username").isNotNull()).select("username").distinct()
               .join(bots.select("username"), "username", "left_anti").withColumn("is_known_bot", F.lit(False)))
-    names = bots.unionByName(humans)
-    filters = read_table(spark, folder, "bot_filters")
-    out = None
-    for r in _filter_meta(spark, folder):
-        shape = BloomShape(int(r["size"]), int(r["hash_count"]))
-        words = words_from_bit_array(filters.filter(F.col("filter_id") == r["filter_id"]), ())
-        counts = probe(names, "username", words, shape).agg(
-            F.count_if(F.col("hit") & F.col("is_known_bot")).cast("bigint").alias("bots_hit"),
-            F.count_if(F.col("is_known_bot")).cast("bigint").alias("bots"),
-            F.count_if(F.col("hit") & ~F.col("is_known_bot")).cast("bigint").alias("humans_hit"),
-            F.count_if(~F.col("is_known_bot")).cast("bigint").alias("humans"))
-        one = counts.select(F.lit(r["filter_id"]).cast("bigint").alias("filter_id"), "*")
-        out = one if out is None else out.unionByName(one)
-    meta = filters.select("filter_id", "size", "hash_count", "inserted")
-    return out.join(meta, "filter_id").select(
+    hits = probe_saved_filters(spark, folder, bots.unionByName(humans))
+    counts = hits.groupBy("filter_id").agg(
+        F.count_if(F.col("hit") & F.col("is_known_bot")).cast("bigint").alias("bots_hit"),
+        F.count_if(F.col("is_known_bot")).cast("bigint").alias("bots"),
+        F.count_if(F.col("hit") & ~F.col("is_known_bot")).cast("bigint").alias("humans_hit"),
+        F.count_if(~F.col("is_known_bot")).cast("bigint").alias("humans"))
+    meta = read_table(spark, folder, "bot_filters").select("filter_id", "size", "hash_count", "inserted")
+    return counts.join(meta, "filter_id").select(
         "filter_id",
         false_positive_probability(F.col("size"), F.col("hash_count"), F.col("inserted")).alias("predicted_fp"),
         "bots_hit", "bots", "humans_hit", "humans",
