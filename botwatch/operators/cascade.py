@@ -25,11 +25,6 @@ DENSE_MAX_POSITIONS = 1 << 20  # first-set orders of filters up to 1 Mbit travel
 SEED_ORDER = -(2 ** 63)
 
 
-def _batch_start(ts: Column, seconds: int) -> Column:
-    micros = F.unix_micros(ts)
-    return F.timestamp_micros(F.floor(micros / F.lit(seconds * 1_000_000)) * F.lit(seconds * 1_000_000))
-
-
 def dense_first_set(fs: DataFrame, shape: BloomShape) -> Column:
     """Scalar subquery: for every bit position, the arrival order that first set it (null if never)."""
     spark = fs.sparkSession
@@ -124,5 +119,7 @@ def cascade_decisions(edits: DataFrame, key_col: str, score_col: str, seed_words
 
 
 def batch_start(ts: Column, seconds: int = 5) -> Column:
-    """Start of the epoch-aligned ``seconds`` window holding ``ts``."""
-    return _batch_start(ts, seconds)
+    """Start of the epoch-aligned ``seconds`` window holding ``ts`` (integer microsecond arithmetic)."""
+    width = F.lit(seconds * 1_000_000).cast("bigint")
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, width))

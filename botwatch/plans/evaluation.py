@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from botwatch.functions import offline_bot, online_bot
 from botwatch.operators.bloom import artifact_row, bloom_shape, build_words, probe
-from botwatch.operators.metrics import classification_report, confusion_counts, one_row
+from botwatch.operators.metrics import classification_report, confusion_counts
 from botwatch.operators.splits import chronological_split, stratified_split as stratified_op
 from botwatch.plans.common import split_edits
-from botwatch.plans.features import KEYWORDS_SQL_EXPR, STANDIN_SCORE_SQL_EXPR
+from botwatch.plans.features import STANDIN_SCORE_SQL_EXPR
 from botwatch.plans.filters import DEFAULT_FP_RATE, signed_edits
-from botwatch.session import work_dir
+from botwatch.session import materialize, work_dir
 from botwatch.sources.artifacts import read_artifact, write_artifact
 from botwatch.sources.tables import known_bots, read_table, read_valid_edits
 
@@ -128,8 +128,7 @@ def seed_serving_filter(spark: SparkSession, folder: str, p: float = DEFAULT_FP_
     return read_artifact(spark, target)
 
 
-def train_bot_filter(edits: DataFrame, key_col: str = "username", p: float = DEFAULT_FP_RATE,
-                     bot_only_keys: bool = True):
+def train_bot_filter(edits: DataFrame, key_col: str = "username", p: float = DEFAULT_FP_RATE):
     """(n, shape, words) of a filter of the distinct non-null keys of train bot edits."""
     keys = (edits.filter((F.col("split") == "train") & F.col("is_bot") & F.col(key_col).isNotNull())
             .select(key_col).distinct())
@@ -144,9 +143,14 @@ def _holdout_report(test: DataFrame, n: int, shape, pred_col: str = "hit") -> Da
                     F.lit(shape.k).cast("int").alias("k"), *METRIC_COLUMNS)
 
 
+def _split_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The narrow split frame the filter evaluations read several times, written once."""
+    return materialize(split_edits(spark, folder).select("seq", "username", "is_bot", "score", "split"))
+
+
 def holdout_filter_evaluation(spark: SparkSession, folder: str, p: float = DEFAULT_FP_RATE) -> DataFrame:
     """How well a filter of the bots seen in the first 80% of edits detects bot edits in the last 10%."""
-    e = split_edits(spark, folder)
+    e = _split_accounts(spark, folder)
     n, shape, words = train_bot_filter(e, "username", p)
     test = probe(e.filter(F.col("split") == "test"), "username", words, shape)
     return _holdout_report(test, n, shape)
@@ -154,7 +158,7 @@ def holdout_filter_evaluation(spark: SparkSession, folder: str, p: float = DEFAU
 
 def signature_filter_evaluation(spark: SparkSession, folder: str, p: float = DEFAULT_FP_RATE) -> DataFrame:
     """A filter keyed on edit signatures of train bot edits, probed with the test edits' signatures."""
-    e = chronological_split(signed_edits(spark, folder))
+    e = materialize(chronological_split(signed_edits(spark, folder)).select("seq", "signature", "is_bot", "split"))
     n, shape, words = train_bot_filter(e, "signature", p)
     test = probe(e.filter(F.col("split") == "test"), "signature", words, shape)
     return _holdout_report(test, n, shape)
@@ -162,7 +166,7 @@ def signature_filter_evaluation(spark: SparkSession, folder: str, p: float = DEF
 
 def compare_detectors(spark: SparkSession, folder: str, p: float = DEFAULT_FP_RATE) -> DataFrame:
     """The train-bot account filter and the score rule side by side on the same test edits."""
-    e = split_edits(spark, folder)
+    e = _split_accounts(spark, folder)
     _, shape, words = train_bot_filter(e, "username", p)
     test = probe(e.filter(F.col("split") == "test"), "username", words, shape)
     both = test.select("is_bot", F.col("hit").alias("filter"), offline_bot("score").alias("model"))

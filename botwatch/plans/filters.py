@@ -15,7 +15,7 @@ from botwatch.operators.metrics import one_row
 from botwatch.plans.common import bot_filter_row
 from botwatch.sources.artifacts import read_artifact, write_artifact
 from botwatch.sources.tables import known_bots, read_table, read_valid_edits
-from botwatch.session import work_dir
+from botwatch.session import materialize, work_dir
 
 DEFAULT_FP_RATE = 0.1
 DEFAULT_FILTER_ID = 1002
@@ -102,7 +102,7 @@ def signed_edits(spark: SparkSession, folder: str) -> DataFrame:
 
 def signature_bloom(spark: SparkSession, folder: str, p: float = DEFAULT_FP_RATE) -> DataFrame:
     """Filter of bot-edit signatures; every valid edit flagged by whether its signature hits."""
-    e = signed_edits(spark, folder).select("seq", "signature", "is_bot")
+    e = materialize(signed_edits(spark, folder).select("seq", "signature", "is_bot"))
     keys = e.filter(F.col("is_bot")).select("signature").distinct()
     shape = bloom_shape(_count(keys), p)
     words = build_words(keys, "signature", shape)

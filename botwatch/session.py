@@ -12,7 +12,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +54,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the reliable checkpoint folder and cut its lineage.
+
+    Used where one derived table (a split, windowed intervals) feeds several
+    passes: sizing a filter, building it and probing it would otherwise each
+    recompute the shuffles behind it. The checkpoint survives executor loss.
+    """
+    spark = df.sparkSession
+    if not _has_checkpoint(spark):
+        work_dir(spark, "checkpoint")
+    return df.checkpoint(eager=True)
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None, app_name: str = "botwatch") -> SparkSession:
     """A session with adaptive execution and Arrow on, the UI off, UTC time zone."""
