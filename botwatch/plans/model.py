@@ -127,7 +127,7 @@ def train_bot_classifier(spark: SparkSession, folder: str, path: str | None = No
     losses = {r["split"]: r["logloss"] for r in s.filter(F.col("split") != "test").groupBy("split")
               .agg(log_loss(F.col("label"), F.col("q")).alias("logloss")).collect()}
     log.info("training log-loss by split: %s", losses)
-    spark.createDataFrame([(json.dumps(losses),)], "value string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(json.dumps(losses),)], "value string").coalesce(1).write.mode("errorifexists").text(
         f"{root}/logloss")
     test = s.filter(F.col("split") == "test")
     r = classification_report(test, offline_bot("q"), F.col("label") == 1)

@@ -19,9 +19,9 @@ ARTIFACT_SCHEMA = T.StructType([
 
 
 def write_artifact(artifact: DataFrame, path: str) -> None:
-    """Write one or more artifact rows as JSON lines under ``path`` (overwrites that folder)."""
+    """Write one or more artifact rows as JSON lines into a new folder ``path`` (never replaces one)."""
     (artifact.select(*[f.name for f in ARTIFACT_SCHEMA.fields]).coalesce(1)
-     .write.mode("overwrite").option("ignoreNullFields", "false").json(path))
+     .write.mode("errorifexists").option("ignoreNullFields", "false").json(path))
 
 
 def read_artifact(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
