@@ -19,7 +19,7 @@ from botwatch.operators.intervals import title_interval
 from botwatch.operators.metrics import confusion_counts, one_row, percent
 from botwatch.operators.ranking import running_totals
 from botwatch.plans.filters import DEFAULT_FILTER_ID, DEFAULT_FP_RATE, saved_filter
-from botwatch.session import work_dir
+from botwatch.session import materialize, work_dir
 from botwatch.sources.logs import SCORED_LOG_SCHEMA, read_log, write_log
 from botwatch.sources.tables import read_valid_edits
 
@@ -62,7 +62,9 @@ def filter_saturation_report(spark: SparkSession, folder: str, filter_id: int =
         F.count_if(F.col("decision") == BOT).cast("bigint").alias("added"))
     fresh = (fs.filter(F.col("first_seq") != F.lit(SEED_ORDER)).groupBy("batch_start")
              .agg(F.count(F.lit(1)).cast("bigint").alias("new_bits")))
-    per = per.join(fresh, "batch_start", "left").fillna(0, ["new_bits"])
+    # One row per batch: written once so the two-level running sums below do not
+    # recompute the cascade for each of their reads.
+    per = materialize(per.join(fresh, "batch_start", "left").fillna(0, ["new_bits"]))
     day = F.floor(F.unix_seconds("batch_start") / F.lit(86400))
     cum = running_totals(per, "batch_start", ["added", "new_bits"], coarse=day)
     base = one_row((row, {"saved": F.coalesce(F.first("inserted"), F.lit(0)).cast("bigint")}),
