@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,40 +194,76 @@ def stream_cascade(spark: SparkSession, folder: str, filter_id: int = DEFAULT_FI
     return _batches(spark, f"{root}/decisions")
 
 
+UNTIL_STATE = ("done_batches long, done_total long, done_bots long, done_humans long, last_done timestamp, "
+               "open_start timestamp, open_total long, open_bots long, open_humans long, reached boolean")
+
+
 def stream_until_count(spark: SparkSession, folder: str, limit: int = 40_000, seconds: int = 5,
                        trigger: dict = FIVE_SECONDS) -> DataFrame:
     """Replay the edits and stop after the first 5-second window that brings valid edits to ``limit``.
 
-    Each micro-batch adds its per-window counts. A window is complete once a
-    later window has arrived (arrival time only grows), and the query is
-    stopped as soon as the complete windows reach the limit.
+    Each micro-batch folds its per-window counts into one carried state row:
+    totals of the completed windows (a window is complete once a later window
+    has arrived, since arrival time only grows) and the counts of the window
+    still open. Work per batch depends on the batch, not on the stream's age.
+    The query is stopped as soon as the completed windows reach the limit.
     """
     root = work_dir(spark, "until-count")
     valid = _valid(_replay(spark, folder, "wiki_edits", root))
     flag = {"reached": False}
+    empty = (0, 0, 0, 0, None, None, 0, 0, 0, False)
 
-    def windows(upto_complete: bool) -> DataFrame:
-        w = (spark.read.parquet(f"{root}/windows").groupBy("batch_start")
-             .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("total", "bots", "humans")]))
-        if upto_complete:
-            latest = w.agg(F.max("batch_start")).collect()[0][0]
-            w = w.filter(F.col("batch_start") < F.lit(latest))
+    def previous(batch_id: int):
+        if batch_id == 0:
+            return empty
+        return tuple(spark.read.parquet(f"{root}/state/batch_id={batch_id - 1}").collect()[0])
+
+    def fold(prev: tuple, windows: DataFrame, final: bool) -> tuple:
+        done_b, done_t, done_bo, done_h, last_done, open_s, open_t, open_bo, open_h, reached = prev
+        if reached:
+            return prev
+        if open_s is not None:
+            carried = spark.createDataFrame([(open_s, open_t, open_bo, open_h)],
+                                            "batch_start timestamp, total long, bots long, humans long")
+            windows = windows.unionByName(carried)
+        w = windows.groupBy("batch_start").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("total", "bots", "humans")])
+        latest = w.agg(F.max("batch_start")).collect()[0][0]
+        if latest is None:
+            return prev
+        complete = w if final else w.filter(F.col("batch_start") < F.lit(latest))
         day = F.floor(F.unix_seconds("batch_start") / F.lit(86400))
-        return running_before(w, "batch_start", ["total"], coarse=day).filter(F.col("total_before") < F.lit(limit))
+        taken = (running_before(complete, "batch_start", ["total"], coarse=day)
+                 .filter(F.lit(done_t) + F.col("total_before") < F.lit(limit)))
+        t = taken.agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("t"), F.sum("bots").alias("b"),
+                      F.sum("humans").alias("h"), F.max("batch_start").alias("last")).collect()[0]
+        done_b, done_t = done_b + t["n"], done_t + (t["t"] or 0)
+        done_bo, done_h = done_bo + (t["b"] or 0), done_h + (t["h"] or 0)
+        last_done = t["last"] or last_done
+        reached = done_t >= limit
+        opened = None if final else w.filter(F.col("batch_start") == F.lit(latest)).collect()[0]
+        if opened is None:
+            return (done_b, done_t, done_bo, done_h, last_done, None, 0, 0, 0, reached)
+        return (done_b, done_t, done_bo, done_h, last_done, opened["batch_start"], opened["total"],
+                opened["bots"], opened["humans"], reached)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy(batch_start(F.col("received_at"), seconds).alias("batch_start"))
-         .agg(*label_counts("is_bot")).write.mode("overwrite").parquet(f"{root}/windows/batch_id={batch_id}"))
-        done = windows(True).agg(F.max(F.col("total_before") + F.col("total"))).collect()[0][0]
-        flag["reached"] = done is not None and done >= limit
+        windows = batch.groupBy(batch_start(F.col("received_at"), seconds).alias("batch_start")).agg(
+            *label_counts("is_bot"))
+        state = fold(previous(batch_id), windows, final=False)
+        spark.createDataFrame([state], UNTIL_STATE).write.mode("overwrite").parquet(f"{root}/state/batch_id={batch_id}")
+        flag["reached"] = state[-1]
 
     w = valid.writeStream.foreachBatch(step).option("checkpointLocation", f"{root}/checkpoint")
     run_stream(w, trigger, stop_when=lambda: flag["reached"])
-    return windows(False).agg(F.count(F.lit(1)).cast("bigint").alias("batches"),
-                              F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("total"),
-                              F.coalesce(F.sum("bots"), F.lit(0)).cast("bigint").alias("bots"),
-                              F.coalesce(F.sum("humans"), F.lit(0)).cast("bigint").alias("humans"),
-                              F.max("batch_start").alias("last_batch_start"))
+    try:
+        last_id = spark.read.parquet(f"{root}/state").agg(F.max("batch_id")).collect()[0][0]
+    except AnalysisException:
+        last_id = None
+    state = empty if last_id is None else previous(int(last_id) + 1)
+    no_rows = spark.createDataFrame([], "batch_start timestamp, total long, bots long, humans long")
+    state = fold(state, no_rows, final=True)
+    return spark.createDataFrame([state[:5]], "batches long, total long, bots long, humans long, "
+                                              "last_batch_start timestamp")
 
 
 def collect_training_log(spark: SparkSession, folder: str, seed: int = 42, fraction: float = 0.2,
