@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,3 +134,21 @@ def train_bot_classifier(spark: SparkSession, folder: str, path: str | None = No
     r = classification_report(test, offline_bot("q"), F.col("label") == 1)
     n_test = (F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).cast("bigint")
     return r.select(n_test.alias("n_test"), "accuracy", "precision", "recall", "f1")
+
+
+def validation_logloss_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Binary log-loss on the train and validation splits after every boosting round.
+
+    MLlib reports its logistic loss per round as twice the binary log-loss of
+    the model's probabilities, so the values are halved. The curve shows where
+    more rounds stop helping on held-out edits.
+    """
+    e, model, _ = trained(spark, folder)
+    features = PipelineModel(stages=model.stages[:-1])
+    trees = model.stages[-1]
+    rows = []
+    for split in ("train", "validation"):
+        data = features.transform(e.filter(F.col("split") == split))
+        for i, loss in enumerate(trees.evaluateEachIteration(data)):
+            rows.append((i + 1, split, float(loss) / 2.0))
+    return spark.createDataFrame(rows, "round int, split string, logloss double")

@@ -16,3 +16,12 @@ def test_classifier_quality_and_round_trip(spark, sf001):
     again = bot_probability(load_model(path, spark.newSession()), scored, "q2")
     diff = again.agg(F.max(F.abs(F.col("q") - F.col("q2")))).collect()[0][0]
     assert diff < 1e-12
+
+
+def test_logloss_curve_ends_at_the_final_logloss(spark, sf0001):
+    curve = model.validation_logloss_curve(spark, sf0001).toPandas()
+    final = {r["split"]: r["logloss"] for r in model.validation_logloss(spark, sf0001).collect()}
+    assert sorted(curve["round"].unique()) == list(range(1, 101))
+    for split, value in final.items():
+        last = curve[(curve["split"] == split) & (curve["round"] == 100)]["logloss"].iloc[0]
+        assert abs(last - value) < 1e-9
