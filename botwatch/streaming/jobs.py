@@ -25,7 +25,7 @@ from botwatch.operators.metrics import label_counts
 from botwatch.operators.ranking import running_before
 from botwatch.plans.filters import DEFAULT_FILTER_ID, saved_filter
 from botwatch.plans.model import trained
-from botwatch.session import work_dir
+from botwatch.session import materialize, work_dir
 from botwatch.sources.feed import EDIT_FIELDS, keep_fraction, parse_payloads, payload_lines
 from botwatch.sources.logs import SCORED_LOG_SCHEMA, TRAINING_LOG_SCHEMA, csv_stream_writer, read_log, write_log
 from botwatch.sources.replay import replay_stream, write_replay
@@ -119,9 +119,10 @@ def stream_running_counts(spark: SparkSession, folder: str, trigger: dict = FIVE
 
 def stream_drop_known_bots(spark: SparkSession, folder: str, filter_id: int = DEFAULT_FILTER_ID,
                            trigger: dict = FIVE_SECONDS) -> DataFrame:
-    """Drop streamed edits whose account hits a saved filter; the filter is loaded once and joined per batch."""
+    """Drop streamed edits whose account hits a saved filter, loaded once and probed in every batch."""
     root = work_dir(spark, "drop-bots-stream")
     shape, words, _ = saved_filter(spark, folder, filter_id)
+    words = materialize(words)
     edits = _valid(_replay(spark, folder, "wiki_edits", root)).select("seq", "username")
     kept = probe(edits, "username", words, shape).filter(~F.col("hit")).select("seq", "username")
     run_stream(_parquet_sink(kept, root), trigger)
@@ -156,6 +157,7 @@ def stream_cascade(spark: SparkSession, folder: str, filter_id: int = DEFAULT_FI
     """
     root = work_dir(spark, "cascade-stream")
     shape, seed_words, row = saved_filter(spark, folder, filter_id)
+    seed_words = materialize(seed_words)
     saved_inserted = int(row.select(F.coalesce(F.col("inserted"), F.lit(0))).collect()[0][0])
     edits = _valid(_replay(spark, folder, "wiki_edits", root)).select(
         "seq", "username", "title", "epoch_s", "comment", "length_old", "length_new")
