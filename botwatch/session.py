@@ -93,10 +93,3 @@ def _has_checkpoint(spark: SparkSession) -> bool:
         return True
     except ValueError:
         return False
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder; set ``fallback`` only when none is configured."""
-    if not _has_checkpoint(spark):
-        spark.sparkContext.setCheckpointDir(fallback)
-    return checkpoint_root(spark)
