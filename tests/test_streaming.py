@@ -1,13 +1,19 @@
 """Streams equal the batch jobs on the same small tables, across batches and a restart."""
 
 import datetime as dt
+import json
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from botwatch.operators.bloom import BloomShape, artifact_row, build_words
-from botwatch.plans import features, filters, serving
+from botwatch.functions import edit_size, formatted_time
+from botwatch.models.classifier import bot_probability
+from botwatch.operators.intervals import title_interval
+from botwatch.plans import features, feed, filters, model, serving
+from botwatch.sources.feed import keep_fraction, parse_payloads, payload_lines
+from botwatch.sources.tables import read_table
 from botwatch.sources.tables import WIKI_EDITS_SCHEMA
 from botwatch.streaming import jobs
 from tests.conftest import assert_same_rows
@@ -42,6 +48,25 @@ def tables(spark, tmp_path_factory):
     art = artifact_row(spark, words, shape, 0.1, 1).select(
         F.lit(1002).cast("bigint").alias("filter_id"), F.current_timestamp().alias("created_at"), "*")
     art.write.parquet(f"{folder}/bot_filters.parquet")
+    lines, t = [], t0
+    for i in range(600):
+        t += dt.timedelta(seconds=rnd.randint(1, 20))
+        kind = rnd.random()
+        if kind < 0.5:
+            payload = {"title": rnd.choice(["Hot", "Other", None, "Ünï"]), "user": rnd.choice(["LinkBot", "alice", ""]),
+                       "bot": rnd.choice([True, False]), "timestamp": int(t.timestamp()) - rnd.choice([0, 90]),
+                       "comment": rnd.choice(comments), "length": {"old": 10, "new": rnd.randint(0, 40)}}
+            if rnd.random() < 0.1:
+                payload.pop("user")
+            value = "data: " + json.dumps(payload)
+        elif kind < 0.6:
+            value = rnd.choice(["data: {'title': 'x'}", 'data: {"title":"A","bot":"true","timestamp":1}',
+                                "data: [1]", 'data: {"title":"A","bot":true,"timestamp":1} x', "data:{}"])
+        else:
+            value = rnd.choice(["event: message", ":ok", "", 'id: [{"offset":1}]'])
+        lines.append((i, t, value))
+    spark.createDataFrame(lines, "line_id bigint, received_at timestamp, value string").write.parquet(
+        f"{folder}/change_lines.parquet")
     return folder
 
 
@@ -74,3 +99,31 @@ def test_stream_until_count_stops_at_a_window(spark, tables):
     done = [r for r in counts if r["cum_total"] - r["total"] < limit]
     assert (got["batches"], got["total"], got["last_batch_start"]) == \
         (len(done), sum(r["total"] for r in done), done[-1]["batch_start"])
+
+
+def test_stream_parse_edits_equals_batch(spark, tables):
+    got = jobs.stream_parse_edits(spark, tables, trigger=NOW)
+    assert_same_rows(got.toPandas(), feed.parse_edits(spark, tables).toPandas())
+
+
+def collected_in_batch(spark, folder):
+    lines = read_table(spark, folder, "change_lines")
+    e = parse_payloads(payload_lines(lines).filter(keep_fraction(0.2, 42, "line_id", "value")))
+    e = title_interval(e.filter(F.col("reason").isNull()), order_col="line_id")
+    return e.select("title", F.nullif("username", F.lit("")).alias("username"), F.col("epoch_s").alias("timestamp"),
+                    F.col("is_bot").alias("bot_ground_truth"), "time_interval",
+                    F.nullif("comment", F.lit("")).alias("comment"), edit_size().cast("bigint").alias("edit_size"),
+                    formatted_time("epoch_s").alias("formatted_time"))
+
+
+def test_collect_and_resume_equal_batch(spark, tables):
+    want = collected_in_batch(spark, tables).toPandas()
+    assert_same_rows(jobs.collect_training_log(spark, tables, trigger=NOW).toPandas(), want)
+    assert_same_rows(jobs.resume_collect_after_stop(spark, tables, trigger=NOW).toPandas(), want)
+
+
+def test_stream_scores_equal_batch_scores(spark, tables):
+    frame, fitted, path = model.trained(spark, tables)
+    got = jobs.stream_score_edits(spark, tables, trigger=NOW, model_path=path).toPandas()
+    want = bot_probability(fitted, frame, "probability").select("seq", "probability").toPandas()
+    assert_same_rows(got, want)
