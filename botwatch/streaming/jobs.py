@@ -164,6 +164,10 @@ def stream_cascade(spark: SparkSession, folder: str, filter_id: int = DEFAULT_FI
     edits = interval_state(edits, rank_col="arrival_rank")
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch is written once and read back: the cascade's several jobs then run as an
+        # ordinary batch plan (adaptive partition coalescing applies) from a cut lineage.
+        batch.write.mode("overwrite").parquet(f"{root}/input/batch_id={batch_id}")
+        batch = spark.read.parquet(f"{root}/input/batch_id={batch_id}")
         if batch_id == 0:
             words, inserted = seed_words, saved_inserted
         else:
