@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from botwatch.plans import evaluation, filters, serving
-from tests.reference_hash import positions, shape
+from tests.scalar_hash import positions, shape
 
 KEYWORDS = ["revert", "undo", "fix", "auto", "bot", "updated", "added"]
 

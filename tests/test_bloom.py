@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from botwatch.operators.bloom import (BloomShape, artifact_row, bloom_shape, build_words, merge_words, probe,
                                       set_bit_positions, words_from_bit_array)
 from botwatch.sources.artifacts import read_artifact, write_artifact
-from tests.reference_hash import positions
+from tests.scalar_hash import positions
 
 # Account names made up for the tests, with case, spaces, Unicode and the empty name.
 NAMES = ["LinkBot", "linkbot", "Link Bot", "Ärchivbot", "日本語ボット", "", "x" * 300, "2001:db8::1"]

@@ -3,7 +3,7 @@ import random
 from botwatch.operators.bloom import BloomShape, build_words
 from botwatch.operators import cascade as cascade_module
 from botwatch.operators.cascade import cascade_decisions
-from tests.reference_hash import positions
+from tests.scalar_hash import positions
 
 SCHEMA = "seq bigint, username string, score double"
 

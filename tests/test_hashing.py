@@ -3,7 +3,7 @@ from hypothesis import strategies as st
 
 from botwatch.functions.murmur import bloom_positions_local, murmur3_32
 from botwatch.operators.bloom import bloom_shape
-from tests.reference_hash import murmur3_x86_32, positions
+from tests.scalar_hash import murmur3_x86_32, positions
 
 
 def test_published_values():
