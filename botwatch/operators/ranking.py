@@ -34,7 +34,12 @@ def running_before(table: DataFrame, order_col: str, value_cols: Sequence[str],
     w2 = (Window.partitionBy(*pc, "_coarse").orderBy(order_col)
           .rowsBetween(Window.unboundedPreceding, -1))
     t = t.select("*", *[F.coalesce(F.sum(v).over(w2), F.lit(0)).alias(f"_fb_{v}") for v in value_cols])
-    out = t.join(ct, on=[*pc, "_coarse"], how="inner")
+    ct = ct.select(*[F.col(c).alias(f"_k_{c}") for c in pc], F.col("_coarse").alias("_k_coarse"),
+                   *[F.col(f"_cb_{v}") for v in value_cols])
+    cond = F.col("_coarse") == F.col("_k_coarse")
+    for c in pc:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+    out = t.join(ct, cond, "inner").drop(*[f"_k_{c}" for c in pc], "_k_coarse")
     for v in value_cols:
         out = out.withColumn(f"{v}_before", (F.col(f"_cb_{v}") + F.col(f"_fb_{v}")).cast("bigint"))
     return out.drop("_coarse", *[f"_cb_{v}" for v in value_cols], *[f"_fb_{v}" for v in value_cols])
@@ -68,7 +73,7 @@ def exact_segments(df: DataFrame, order_cols: Sequence[str], bucket: Column,
     hist = hist.cache()
     totals = {r["_g"]: int(r["n"]) for r in hist.groupBy("_g").agg(F.sum("n").alias("n")).collect()}
     wanted = cuts(totals)
-    conds = [(F.col("_g") == F.lit(gv)) & (F.col("n_before") <= F.lit(t)) & (F.lit(t) < F.col("n_before") + F.col("n"))
+    conds = [F.col("_g").eqNullSafe(F.lit(gv)) & (F.col("n_before") <= F.lit(t)) & (F.lit(t) < F.col("n_before") + F.col("n"))
              for gv, ts in wanted.items() for t in ts if t < totals.get(gv, 0)]
     found = []
     if conds:
@@ -93,13 +98,13 @@ def exact_segments(df: DataFrame, order_cols: Sequence[str], bucket: Column,
             before = F.lit(True)
         else:
             before = (F.col("_b") < F.lit(b)) | ((F.col("_b") == F.lit(b)) & (F.col("_r") < F.lit(r)))
-        seg = seg + F.when((F.col("_g") == F.lit(gv)) & ~before, F.lit(1)).otherwise(F.lit(0))
+        seg = seg + F.when(F.col("_g").eqNullSafe(F.lit(gv)) & ~before, F.lit(1)).otherwise(F.lit(0))
 
     edge = [(gv, b) for gv, b, _ in boundaries if b is not None]
     if edge:
         in_edge = None
         for gv, b in set(edge):
-            c = (F.col("_g") == F.lit(gv)) & (F.col("_b") == F.lit(b))
+            c = F.col("_g").eqNullSafe(F.lit(gv)) & (F.col("_b") == F.lit(b))
             in_edge = c if in_edge is None else (in_edge | c)
         w = Window.partitionBy("_g", "_b").orderBy(*order_cols)
         ranked = d.filter(in_edge).withColumn("_r", F.row_number().over(w) - 1)

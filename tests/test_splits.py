@@ -45,3 +45,15 @@ def test_stratified_quota_and_repeatability(spark):
         assert abs(t_c - 0.1 * n_c) <= 1
     c = {r["log_row"]: r["split"] for r in stratified_split(df, "bot_ground_truth", "log_row", 7).collect()}
     assert c != a
+
+
+def test_stratified_split_keeps_a_null_class(spark):
+    rows = [(i, None if i % 5 == 0 else i % 3 == 0) for i in range(203)]
+    df = spark.createDataFrame(rows, "log_row bigint, bot_ground_truth boolean")
+    got = {r["log_row"]: r["split"] for r in stratified_split(df, "bot_ground_truth", "log_row").collect()}
+    labels = dict(rows)
+    assert sum(1 for s in got.values() if s == "test") == 21
+    for label in (None, True, False):
+        n_c = sum(1 for v in labels.values() if v == label)
+        t_c = sum(1 for i, s in got.items() if s == "test" and labels[i] == label)
+        assert abs(t_c - 0.1 * n_c) <= 1
