@@ -113,6 +113,8 @@ def signature_cascade(spark: SparkSession, folder: str, p: float = DEFAULT_FP_RA
     e = title_interval(read_valid_edits(spark, folder), rank_col="arrival_rank")
     e = (e.withColumn("signature", signature("time_interval", comment_keywords("comment"), "title", edit_size()))
          .withColumn("score", standin_score("comment")))
+    # Sizing the filter and running the cascade both read the signed edits: window them once.
+    e = materialize(e.select("seq", "signature", "score", "arrival_rank", "is_bot"))
     n = int(e.filter(F.col("is_bot")).select("signature").distinct().count())
     shape = bloom_shape(n, p)
     d, _ = decide(e, "signature", "score", None, shape, ONLINE_THRESHOLD, tiebreak="arrival_rank")
