@@ -14,7 +14,7 @@ except that after a 'bot' the copy hits the bits just set and is blocked.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botwatch.functions.murmur import bloom_positions
@@ -29,9 +29,9 @@ def dense_first_set(fs: DataFrame, shape: BloomShape) -> Column:
     """Scalar subquery: for every bit position, the arrival order that first set it (null if never)."""
     spark = fs.sparkSession
     full = (spark.range(0, shape.m).withColumnRenamed("id", "pos")
-            .join(fs.select("pos", "first_ord"), "pos", "left"))
-    return full.select(F.transform(F.array_sort(F.collect_list(F.struct("pos", "first_ord"))),
-                                   lambda x: x["first_ord"])).scalar()
+            .join(fs.select("pos", "first_seq"), "pos", "left"))
+    return full.select(F.transform(F.array_sort(F.collect_list(F.struct("pos", "first_seq"))),
+                                   lambda x: x["first_seq"])).scalar()
 
 
 def collapse_copies(edits: DataFrame, cols: list[str]) -> DataFrame:
@@ -64,40 +64,48 @@ def decide(edits: DataFrame, key_col: str, score_col: str, seed_words: DataFrame
     if tiebreak is None:
         # Positions are hashed before the copies are collapsed, so the aggregate's
         # shuffle output (hashes included) is shared by every branch that reads it.
-        d = collapse_copies(hashed, [*cols, "_pos"]).withColumn("_ord", F.col("seq"))
-        seed_ord = F.lit(SEED_ORDER).cast("bigint")
+        d = collapse_copies(hashed, [*cols, "_pos"]).withColumn("_prior", F.array().cast("array<bigint>"))
     else:
+        # Rows sharing ``seq`` are ordered by the tiebreak; positions set by earlier such rows
+        # that score above the threshold are collected from those few rows alone.
+        w = (Window.partitionBy("seq").orderBy(tiebreak)
+             .rowsBetween(Window.unboundedPreceding, -1))
+        setting = F.when(F.col(score_col) > F.lit(threshold), F.col("_pos")).otherwise(
+            F.array().cast("array<bigint>"))
         d = (hashed.repartition("seq").withColumn("copies", F.lit(1).cast("bigint"))
-             .withColumn("_ord", F.struct("seq", F.col(tiebreak).cast("bigint").alias("t"))).drop(tiebreak))
-        seed_ord = F.struct(F.lit(SEED_ORDER).cast("bigint").alias("seq"), F.lit(0).cast("bigint").alias("t"))
+             .withColumn("_prior", F.flatten(F.collect_list(setting).over(w))).drop(tiebreak))
     cand = (d.filter(F.col(score_col) > F.lit(threshold))
-            .select("_ord", *first_extra, F.explode_outer("_pos").alias("pos")))
-    first_aggs = [F.min("_ord").alias("first_ord"), *[F.min_by(c, "_ord").alias(c) for c in first_extra]]
+            .select("seq", *first_extra, F.explode_outer("_pos").alias("pos")))
+    first_aggs = [F.min("seq").alias("first_seq"), *[F.min_by(c, "seq").alias(c) for c in first_extra]]
     fs = cand.groupBy("pos").agg(*first_aggs)
     if seed_words is not None:
         seeds = set_bit_positions(seed_words).select(
-            F.col("bit_index").alias("pos"), seed_ord.alias("_ord"), *[F.lit(None).alias(c) for c in first_extra])
-        fs = (cand.unionByName(seeds).groupBy("pos")
-              .agg(F.min("_ord").alias("first_ord"), *[F.min_by(c, "_ord").alias(c) for c in first_extra]))
-    fs = fs.withColumn("first_seq", F.col("first_ord") if tiebreak is None else F.col("first_ord.seq"))
+            F.col("bit_index").alias("pos"), F.lit(SEED_ORDER).cast("bigint").alias("seq"),
+            *[F.lit(None).alias(c) for c in first_extra])
+        fs = cand.unionByName(seeds).groupBy("pos").agg(*first_aggs)
+
+    def set_before(first: Column, pos: Column) -> Column:
+        earlier_copy = (first == F.col("seq")) & F.array_contains("_prior", pos)
+        return F.coalesce((first < F.col("seq")) | earlier_copy, F.lit(False))
+
     if shape.m <= DENSE_MAX_POSITIONS:
         dense = dense_first_set(fs, shape)
         blocked = F.lit(True)
         for j in range(shape.k):
-            first = F.element_at(dense, (F.element_at("_pos", j + 1) + 1).cast("int"))
-            blocked = blocked & F.coalesce(first < F.col("_ord"), F.lit(False))
+            pos = F.element_at("_pos", j + 1)
+            blocked = blocked & set_before(F.element_at(dense, (pos + 1).cast("int")), pos)
         drop = []
     else:
-        look = fs.select("pos", "first_ord")
+        look = fs.select("pos", "first_seq")
         blocked = F.lit(True)
         for j in range(shape.k):
-            fj = look.select(F.col("pos").alias(f"_q{j}"), F.col("first_ord").alias(f"_s{j}"))
+            fj = look.select(F.col("pos").alias(f"_q{j}"), F.col("first_seq").alias(f"_s{j}"))
             d = d.join(fj, F.element_at("_pos", j + 1) == F.col(f"_q{j}"), "left")
-            blocked = blocked & F.coalesce(F.col(f"_s{j}") < F.col("_ord"), F.lit(False))
+            blocked = blocked & set_before(F.col(f"_s{j}"), F.element_at("_pos", j + 1))
         drop = [*[f"_q{j}" for j in range(shape.k)], *[f"_s{j}" for j in range(shape.k)]]
     d = d.withColumn("first_decision", F.when(blocked, F.lit(BLOCKED))
                      .when(F.col(score_col) > F.lit(threshold), F.lit(BOT)).otherwise(F.lit(HUMAN)))
-    d = d.drop("_pos", "_ord", *drop)
+    d = d.drop("_pos", "_prior", *drop)
     d = d.withColumn("copy_decision", F.when(F.col("first_decision") == BOT, F.lit(BLOCKED))
                      .otherwise(F.col("first_decision")))
     return d, fs

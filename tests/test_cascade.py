@@ -61,3 +61,34 @@ def test_equals_sequential_loop_with_collisions(spark):
         want = sequential(rows, seed, m, k)
         assert run(spark, rows, seed, BloomShape(m, k)) == want
         assert run(spark, rows, seed, BloomShape(m, k), dense=False) == want
+
+
+def test_tiebreak_orders_rows_sharing_seq(spark):
+    rnd = random.Random(17)
+    for m, k in [(13, 2), (61, 3)]:
+        rows, seq = [], 0
+        for _ in range(150):
+            seq += rnd.randint(0, 1)  # about half of the rows share their seq with the previous one
+            rows.append((seq, rnd.choice([f"u{i}" for i in range(12)]), rnd.choice([0.05, 0.9, 0.9])))
+        ranked = [(s, u, sc, i, i) for i, (s, u, sc) in enumerate(rows)]
+        want = []
+        bits = set()
+        for s, u, sc, i, _ in ranked:
+            ps = positions(u, m, k)
+            if all(p in bits for p in ps):
+                want.append((i, "blocked"))
+            elif sc > 0.2:
+                want.append((i, "bot"))
+                bits.update(ps)
+            else:
+                want.append((i, "human"))
+        df = spark.createDataFrame(ranked, SCHEMA + ", rank bigint, row_id bigint")
+        for dense in (True, False):
+            old = cascade_module.DENSE_MAX_POSITIONS
+            cascade_module.DENSE_MAX_POSITIONS = old if dense else 0
+            try:
+                got = cascade_decisions(df, "username", "score", None, BloomShape(m, k), tiebreak="rank",
+                                        carry=("row_id",)).collect()
+            finally:
+                cascade_module.DENSE_MAX_POSITIONS = old
+            assert sorted((r["row_id"], r["decision"]) for r in got) == want
