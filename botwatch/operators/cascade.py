@@ -6,10 +6,15 @@ added to the filter. A blocked edit's bits are all set already, so adding it
 too would change nothing; hence the filter before edit ``e`` is the seed plus
 the bits of every earlier edit scoring above the threshold, blocked or not.
 So each bit gets the arrival position (``seq``) of the first such edit that
-sets it (seed bits count as set from the start), and an edit is blocked
-exactly when each of its k bits was first set before it. Copies share ``seq``:
-the first is decided as above and each further copy repeats that decision,
+sets it (a hash aggregate; seed bits count as set from the start), and an edit
+is blocked exactly when each of its k bits was first set before it.
+
+Rows sharing ``seq`` need an order among themselves. Whole copies are
+collapsed and the first copy decides; each further copy repeats that decision,
 except that after a 'bot' the copy hits the bits just set and is blocked.
+When such rows differ (their derived keys do), a tiebreak column orders them
+and a bit first set at the same ``seq`` counts as set only if one of the
+earlier rows of that ``seq`` set it, which is worked out among those rows alone.
 """
 
 from __future__ import annotations
