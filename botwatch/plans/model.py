@@ -42,9 +42,14 @@ def keyword_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trained(spark: SparkSession, folder: str, params: BoostingParams = BoostingParams(),
-            path: str | None = None):
-    """(edits frame, fitted pipeline, saved path): fit on the train split and save with its features."""
+            path: str | None = None, model_path: str | None = None):
+    """(edits frame, fitted pipeline, saved path): fit on the train split and save with its features.
+
+    With ``model_path``, the pipeline saved there is loaded instead of fitting a new one.
+    """
     e = model_frame(spark, folder)
+    if model_path is not None:
+        return e, load_model(model_path), model_path
     train = e.filter(F.col("split") == "train")
     model = fit_classifier(train, train_vocabulary(train), params)
     target = path or work_dir(spark, "bot-classifier")
@@ -59,16 +64,16 @@ def train_classifier(spark: SparkSession, folder: str, path: str | None = None)
     return bot_probability(model, test, "probability").select("seq", "probability")
 
 
-def validation_logloss(spark: SparkSession, folder: str) -> DataFrame:
+def validation_logloss(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Log-loss of the trained classifier on the train and validation splits."""
-    e, model, _ = trained(spark, folder)
+    e, model, _ = trained(spark, folder, model_path=model_path)
     s = bot_probability(model, e.filter(F.col("split").isin("train", "validation")), "q")
     return s.groupBy("split").agg(log_loss(F.col("label"), F.col("q")).alias("logloss"))
 
 
-def score_edits(spark: SparkSession, folder: str) -> DataFrame:
+def score_edits(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Bot probability of every valid edit from the classifier trained on the train split."""
-    e, model, _ = trained(spark, folder)
+    e, model, _ = trained(spark, folder, model_path=model_path)
     return bot_probability(model, e, "probability").select("seq", "probability")
 
 
@@ -98,9 +103,10 @@ def train_with_early_stopping(spark: SparkSession, folder: str, params: Boosting
                      (offline_bot("q") == F.col("is_bot")).cast("double"))).alias("test_accuracy"))
 
 
-def compare_model_and_filter(spark: SparkSession, folder: str, p: float = DEFAULT_FP_RATE) -> DataFrame:
+def compare_model_and_filter(spark: SparkSession, folder: str, p: float = DEFAULT_FP_RATE,
+                             model_path: str | None = None) -> DataFrame:
     """The trained classifier and the train-bot account filter on the same test edits."""
-    e, model, _ = trained(spark, folder)
+    e, model, _ = trained(spark, folder, model_path=model_path)
     _, shape, words = train_bot_filter(e, "username", p)
     test = probe(e.filter(F.col("split") == "test"), "username", words, shape)
     scored = bot_probability(model, test, "q")
@@ -136,14 +142,14 @@ def train_bot_classifier(spark: SparkSession, folder: str, path: str | None = No
     return r.select(n_test.alias("n_test"), "accuracy", "precision", "recall", "f1")
 
 
-def validation_logloss_curve(spark: SparkSession, folder: str) -> DataFrame:
+def validation_logloss_curve(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Binary log-loss on the train and validation splits after every boosting round.
 
     MLlib reports its logistic loss per round as twice the binary log-loss of
     the model's probabilities, so the values are halved. The curve shows where
     more rounds stop helping on held-out edits.
     """
-    e, model, _ = trained(spark, folder)
+    e, model, _ = trained(spark, folder, model_path=model_path)
     features = PipelineModel(stages=model.stages[:-1])
     trees = model.stages[-1]
     rows = []

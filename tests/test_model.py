@@ -25,3 +25,10 @@ def test_logloss_curve_ends_at_the_final_logloss(spark, sf0001):
     for split, value in final.items():
         last = curve[(curve["split"] == split) & (curve["round"] == 100)]["logloss"].iloc[0]
         assert abs(last - value) < 1e-9
+
+
+def test_saved_model_is_reused(spark, sf0001):
+    _, _, path = model.trained(spark, sf0001)
+    a = model.score_edits(spark, sf0001, model_path=path).orderBy("seq", "probability").collect()
+    b = model.score_edits(spark, sf0001).orderBy("seq", "probability").collect()
+    assert [(r[0], round(r[1], 12)) for r in a] == [(r[0], round(r[1], 12)) for r in b]
