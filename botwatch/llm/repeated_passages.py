@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from botwatch.llm.hashing import Words, character_offsets, mixed, word_batches
 from botwatch.llm.texts import read_documents, small_batches, unused_name
 
-REACH = 4
+REACH = 5
 MIN_WORDS = 6
 
 
