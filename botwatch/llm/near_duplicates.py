@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from botwatch.llm.components import connected_components
 from botwatch.llm.hashing import Words, mixed, word_batches
-from botwatch.llm.texts import read_documents, small_batches, unused_name
+from botwatch.llm.texts import read_documents, sent_if_small, small_batches, unused_name
 from botwatch.session import materialize
 
 SHINGLE = 5
@@ -48,9 +48,6 @@ COMMON, COMMON_SHARE = 64, 1e-4
 
 MIN_HASHES = 3
 
-#: Rows of two numbers that are sent to every executor; beyond, Spark shuffles both sides.
-BROADCAST_ROWS = 1_000_000
-
 _FACTORS = mixed(np.arange(1, SHINGLE + 2, dtype=np.uint64)) | np.uint64(1)
 _SEEDS = mixed(np.arange(100, 100 + MIN_HASHES, dtype=np.uint64))
 
@@ -219,10 +216,6 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def _sent_if_small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Similar pairs ``a``, ``b`` between the sets to look up (``probe``) and the others of each ``part``."""
     blocks = members.groupBy("part").agg(
@@ -234,7 +227,7 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
         .select("part", "set", "probe", F.when(F.col("probe"), F.col("other")).otherwise(F.col("own")).alias("row"),
                 F.when(F.col("probe"), F.col("own")).otherwise(F.col("other")).alias("col")))
     keys = ["part", "row", "col"]
-    return (sets.select("set", "elements").join(_sent_if_small(placed), "set")
+    return (sets.select("set", "elements").join(sent_if_small(placed), "set")
             .repartition(*keys).sortWithinPartitions(*keys, "probe").mapInArrow(_look_up, "a long, b long"))
 
 
@@ -251,7 +244,7 @@ def _candidate_sets(docs: DataFrame, classes: DataFrame, text_col: str) -> DataF
     wanted = F.greatest(F.floor(F.floor((3 * F.col("n") + 3) / 4) / 10), F.lit(1))
     likely = (held.filter("set IS NOT NULL").groupBy("set").agg(F.sum(F.when(F.col("element").isNull(), F.col("n")).otherwise(1)).alias("matches"))
               .join(classes, "set").filter(F.col("matches") >= wanted).select("key"))
-    chosen = docs.join(_sent_if_small(materialize(likely)), "key", "left_semi").select(text_col)
+    chosen = docs.join(sent_if_small(materialize(likely)), "key", "left_semi").select(text_col)
     return materialize(chosen.mapInArrow(_full_sets(np.sort(common["element"].to_numpy(dtype=np.int64).view(np.uint64))),
                                          "set long, elements array<long>, prefix array<long>, least array<long>"))
 
@@ -307,7 +300,7 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     kept = found.filter("n > 0").groupBy("component").agg(F.min_by("key", F.struct(F.col("id").isNull(), "id", "key")).alias("key"))
     kept = materialize(kept.select("key").unionByName(found.filter("n = 0").select("key")).distinct())
     keyed = docs.withColumn(key, F.xxhash64(id_col, text_col))
-    chosen = keyed.join(_sent_if_small(kept.withColumnRenamed("key", extra)), F.col(key) == F.col(extra), "left_semi")
+    chosen = keyed.join(sent_if_small(kept.withColumnRenamed("key", extra)), F.col(key) == F.col(extra), "left_semi")
     return chosen.select(*docs.columns)
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botwatch.llm.hashing import Words, character_offsets, mixed, word_batches
+from botwatch.llm.spans import replace_spans
 from botwatch.llm.texts import read_documents, small_batches, unused_name
 
 REACH = 5
@@ -109,14 +110,9 @@ def passage_spans(passages: DataFrame) -> DataFrame:
 def without_passages(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the spans cut out of their texts."""
     own, cut = unused_name(docs, "id"), unused_name(docs, "spans")
-    text = F.col(text_col)
-    kept = F.aggregate(
-        F.col(cut), F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at")),
-        lambda a, s: F.struct(F.concat(a["text"], F.substr(text, (a["at"] + 1).cast("int"), (s["start"] - a["at"]).cast("int"))).alias("text"),
-                              s["end"].alias("at")),
-        lambda a: F.concat(a["text"], F.substr(text, (a["at"] + 1).cast("int"))))
     joined = docs.join(spans.select(F.col("id").alias(own), F.col("spans").alias(cut)), docs[id_col].eqNullSafe(F.col(own)), "left")
-    return joined.withColumn(text_col, F.when(F.col(cut).isNull(), text).otherwise(kept)).select(*docs.columns)
+    return joined.withColumn(text_col, F.when(F.col(cut).isNull(), F.col(text_col)).otherwise(
+        replace_spans(F.col(text_col), F.col(cut)))).select(*docs.columns)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

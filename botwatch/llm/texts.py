@@ -17,6 +17,9 @@ SPACES = r"[\x20\x09-\x0D]+"
 #: 10,000 rows could fill a Python worker.
 TEXT_BATCH_ROWS = 500
 
+#: Rows of a few short columns that are sent to every executor; beyond, Spark shuffles both sides of a join.
+BROADCAST_ROWS = 1_000_000
+
 _BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
@@ -45,6 +48,11 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def sent_if_small(df: DataFrame) -> DataFrame:
+    """``df``, marked for broadcast if it has at most ``BROADCAST_ROWS`` rows; counted, so best materialized before."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def utf8_slices(texts: pa.Array):
     """The UTF-8 bytes of each text of an Arrow string array; None for null."""
     if isinstance(texts, pa.ChunkedArray):
