@@ -22,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from botwatch.llm.texts import SPACES, read_documents, unused_name
+from botwatch.llm.texts import SPACES, read_documents, sent_if_small, unused_name
 from botwatch.session import materialize
 from botwatch.sources.tables import read_table
 
@@ -160,10 +160,14 @@ def judge(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", stratu
     return joined.withColumn(out_col, ~fails_basics(m) & ~_rejected(rule_values(m), F.col(name))).drop(name, stratum)
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame, text_col: str = "text") -> DataFrame:
-    """The documents that pass, with their own columns."""
-    m, kept = unused_name(docs, "measures"), unused_name(docs, "kept")
-    return judge(docs.withColumn(m, text_measures(F.col(text_col))), labels, measures_col=m, out_col=kept).filter(kept).select(*docs.columns)
+def keep_good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", stratum_col: str = "lang",
+                        text_col: str = "text") -> DataFrame:
+    """The documents that pass, with their own columns. Each text is measured once; only the keys of rejected ones return to it."""
+    key = unused_name(docs, "key")
+    keyed = docs.withColumn(key, F.xxhash64(id_col, text_col))
+    measured = materialize(keyed.select(key, F.col(id_col).alias("id"), F.col(stratum_col).alias("lang"), text_measures(F.col(text_col)).alias("m")))
+    rejected = judge(measured, labels.withColumnRenamed(id_col, "id"), "id").filter("NOT kept").select(key).distinct()
+    return keyed.join(sent_if_small(materialize(rejected)), key, "left_anti").drop(key)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
