@@ -11,8 +11,9 @@ with equal sets are one class from then on.
 2. *Join the obvious pairs.* Classes that agree on a minimum hash are compared with the
    group's first class, and linked ones are merged into components.
 3. *Find the rest.* Similar sets share an element of their prefix (common elements
-   ordered last). Where a class of one component shares one with another component, it
-   is compared with all sets of the larger one.
+   ordered last). Where a class of one component shares one with a larger component, it
+   is compared with all sets of that. Classes of small components meet at the first
+   element they share, so a set is sent to a few places, however many it is compared with.
 
 Sets are compared through prefix trees. A block of sets, most frequent elements first,
 forms a tree whose branches share what the sets have in common; a set is looked up by
@@ -48,6 +49,9 @@ COMMON, COMMON_SHARE = 64, 1e-4
 
 MIN_HASHES = 3
 
+#: Components of at most so many sets are compared set by set, where two sets first agree.
+SMALL = 8
+
 _FACTORS = mixed(np.arange(1, SHINGLE + 2, dtype=np.uint64)) | np.uint64(1)
 _SEEDS = mixed(np.arange(100, 100 + MIN_HASHES, dtype=np.uint64))
 
@@ -185,7 +189,8 @@ class PrefixTree:
             if 4 * len(s) < 3 * smallest or 4 * largest < 3 * len(s):
                 continue
             common += int(np.count_nonzero(held[part]))
-            if not similar(min(common + largest - end, len(s)), len(s), largest) and not similar(common, len(s), end):
+            best = max(smallest, min(largest, len(s) + end - common))  # the size below at which most could agree
+            if not similar(min(common + best - end, len(s)), len(s), best):
                 continue
             if ends and similar(common, len(s), end):
                 found += ends
@@ -266,13 +271,19 @@ def _similar_sets(sets: DataFrame) -> DataFrame:
     held = sets.select("set", F.explode("prefix").alias("element")).join(parts.join(sizes, "part"), "set")
     mixed_elements = held.groupBy("element").agg(F.min("part").alias("p"), F.max("part").alias("q")).filter("p <> q").select("element")
     held = materialize(held.join(mixed_elements, "element", "left_semi"))
-    there = held.select("element", F.col("part").alias("other"), F.col("size").alias("other_size")).distinct()
-    probes = (held.join(there, "element").filter("struct(other_size, other) > struct(size, part)")
-              .select(F.col("other").alias("part"), "set").distinct())
-    probes = materialize(probes)
+    ahead = F.expr("struct(other_size, other) > struct(size, part)")
+    there = held.select("element", F.col("part").alias("other"), F.col("size").alias("other_size"), F.col("set").alias("other_set"))
+
+    large = there.filter(F.col("other_size") > SMALL).drop("other_set").distinct()
+    probes = materialize(held.join(large, "element").filter(ahead).select(F.col("other").alias("part"), "set").distinct())
     index = parts.join(probes.select("part").distinct(), "part", "left_semi")
     rest = _links(probes.withColumn("probe", F.lit(True)).unionByName(index.select("part", "set", F.lit(False).alias("probe"))), sets)
-    return connected_components(near.unionByName(rest))
+
+    meetings = materialize(held.join(there.filter(F.col("other_size") <= SMALL), "element").filter(ahead)
+                           .groupBy("set", "other_set").agg(F.min("element").alias("part")))
+    met = _links(meetings.select("part", "set", F.lit(True).alias("probe")).unionByName(
+        meetings.select("part", F.col("other_set").alias("set"), F.lit(False).alias("probe"))).distinct(), sets)
+    return connected_components(near.unionByName(rest).unionByName(met))
 
 
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
