@@ -139,7 +139,7 @@ def train_bot_filter(edits: DataFrame, key_col: str = "username", p: float = DEF
 
 def _holdout_report(test: DataFrame, n: int, shape, pred_col: str = "hit") -> DataFrame:
     r = classification_report(test, F.col(pred_col), F.col("is_bot"))
-    return r.select(F.lit(n).cast("bigint").alias("n"), F.lit(shape.m).cast("bigint").alias("m"),
+    return r.select(F.lit(max(n, 1)).cast("bigint").alias("n"), F.lit(shape.m).cast("bigint").alias("m"),
                     F.lit(shape.k).cast("int").alias("k"), *METRIC_COLUMNS)
 
 

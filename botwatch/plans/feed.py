@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from botwatch.session import work_dir
 from botwatch.sources.feed import (EDIT_FIELDS, parse_edits as parse_op, payload_lines,
                                    quarantine as quarantine_op, sample_lines)
 from botwatch.sources.tables import read_table
@@ -26,9 +27,11 @@ def parse_edits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Payload lines that fail validation, with the reason, instead of dropping them silently."""
+    """Payload lines that fail validation, with the reason, written to a quarantine table and read back."""
     p = payload_lines(read_table(spark, folder, "change_lines"))
-    return quarantine_op(p).select("line_id", "payload", "reason")
+    path = work_dir(spark, "quarantine")
+    quarantine_op(p).select("line_id", "payload", "reason").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def sample_edits(spark: SparkSession, folder: str, seed: int = 42, fraction: float = 0.2) -> DataFrame:

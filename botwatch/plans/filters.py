@@ -149,6 +149,9 @@ def probe_saved_filters(spark: SparkSession, folder: str, names: DataFrame, key_
         one = hashed.select(F.lit(r["filter_id"]).cast("bigint").alias("filter_id"), *names.columns,
                             all_bits_set(dense_words(words, shape), pos, shape.k).alias("hit"))
         out = one if out is None else out.unionByName(one)
+    if out is None:
+        none = names.filter(F.lit(False))
+        return none.select(F.lit(None).cast("bigint").alias("filter_id"), *names.columns, F.lit(None).cast("boolean").alias("hit"))
     return out
 
 

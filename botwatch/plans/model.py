@@ -6,7 +6,7 @@ import json
 import logging
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botwatch.functions import comment_keywords, offline_bot
@@ -26,8 +26,14 @@ log = logging.getLogger(__name__)
 
 
 def model_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid edits with interval, keywords, size, the 0/1 label and the chronological split."""
-    e = split_edits(spark, folder, interval=True).withColumn("label", F.col("is_bot").cast("int"))
+    """Valid edits with interval, keywords, size, the 0/1 label and the chronological split.
+
+    Copies of a row share ``seq``. The first has the gap to the edit before and the others 0, so their sum is
+    the gap that all of them get here, and with it the same features.
+    """
+    copies, gap = Window.partitionBy("seq"), F.col("time_interval")
+    e = (split_edits(spark, folder, interval=True).withColumn("label", F.col("is_bot").cast("int"))
+         .withColumn("time_interval", F.when(F.count("*").over(copies) == F.count(gap).over(copies), F.sum(gap).over(copies))))
     return materialize(e.select("seq", "username", "is_bot", "label", "split", "time_interval", "edit_size",
                                 "keywords", "score"))
 

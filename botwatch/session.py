@@ -49,11 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of ``name``.
 
-    When the session names no checkpoint folder (a local session), a fresh
-    temporary folder is created and set as the checkpoint folder first; on a
-    cluster, set ``spark.checkpoint.dir`` to shared storage instead.
+    When a local session names no checkpoint folder, a fresh temporary folder is
+    created and set as the checkpoint folder first. On a cluster, executors would
+    not see it, so ``spark.checkpoint.dir`` must name shared storage.
     """
     if not _has_checkpoint(spark):
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         fallback = tempfile.mkdtemp(prefix="botwatch-")
         log.warning("spark.checkpoint.dir is not set; using %s", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
@@ -84,7 +86,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     for k, v in RECOMMENDED_CONF.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
-    if checkpoint_dir and not _has_checkpoint(spark):
+    if checkpoint_dir:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 

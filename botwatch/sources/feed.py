@@ -25,7 +25,7 @@ INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 def payload_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Lines starting exactly with ``data: `` with ``payload`` = the rest of the line, unchanged."""
     return (lines.filter(F.col(value_col).startswith(PAYLOAD_PREFIX))
-            .withColumn("payload", F.substring(F.col(value_col), len(PAYLOAD_PREFIX) + 1, 1 << 30)))
+            .withColumn("payload", F.substr(F.col(value_col), F.lit(len(PAYLOAD_PREFIX) + 1))))
 
 
 def keep_fraction(fraction: float, seed: int, *cols: str) -> Column:
@@ -86,12 +86,17 @@ def parse_payloads(payloads: DataFrame, payload_col: str = "payload") -> DataFra
     The payload is parsed once per row: the parsed value is bound to a lambda
     variable and the fields come out of an ``inline`` generator, so the
     optimizer cannot copy the parse into each predicate or field that uses it.
+
+    The parser ignores text after a complete value. So the payload is parsed as the
+    first of two array elements, and counts only if the second, its own hash, follows.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(payload_col), F.lit("]")))
+    mark = F.xxhash64(payload_col)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(payload_col), F.lit(","), mark.cast("string"), F.lit("]")))
 
     def first_value(w: Column) -> Column:
         one = (w.isNotNull() & F.try_variant_get(w, "$[0]", "variant").isNotNull()
-               & F.try_variant_get(w, "$[1]", "variant").isNull())
+               & (F.try_variant_get(w, "$[1]", "bigint") == mark)
+               & F.try_variant_get(w, "$[2]", "variant").isNull())
         return F.when(one, F.try_variant_get(w, "$[0]", "variant"))
 
     parsed = F.transform(F.array(wrapped),
