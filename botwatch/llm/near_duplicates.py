@@ -10,10 +10,11 @@ with equal sets are one class from then on.
    found everywhere doesn't gather in one task.
 2. *Join the obvious pairs.* Classes that agree on a minimum hash are compared with the
    group's first class, and linked ones are merged into components.
-3. *Find the rest.* Similar sets share an element of their prefix (common elements
-   ordered last). Where a class of one component shares one with a larger component, it
-   is compared with all sets of that. Classes of small components meet at the first
-   element they share, so a set is sent to a few places, however many it is compared with.
+3. *Find the rest.* Similar sets share elements of their prefixes (common elements
+   ordered last), and the nearer their sizes, the more. Where a class of one component
+   shares enough with a larger component, it is compared with all sets of that. Classes
+   of small components meet at the first element they share, so a set is sent to a few
+   places, however many it is compared with.
 
 Sets are compared through prefix trees. A block of sets, most frequent elements first,
 forms a tree whose branches share what the sets have in common; a set is looked up by
@@ -31,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botwatch.llm.components import connected_components
@@ -66,6 +67,18 @@ def prefix_size(n: int) -> int:
     return n - (3 * n + 3) // 4 + 1
 
 
+def least_shared(n: Column, low: Column, high: Column) -> Column:
+    """How many prefix elements a set of ``n`` shares at least with a similar one of ``low`` to ``high``; null if none is similar.
+
+    Sets with ``c`` elements in common share ``prefix - n + c`` of the prefix of either, or more. That is least
+    for the smallest partner on one side and for the largest on the other.
+    """
+    low, high = F.greatest(low, F.ceil(n * 3 / 4)), F.least(high, F.floor(n * 4 / 3))
+    own = F.ceil((n + low) * 3 / 7) - F.ceil(n * 3 / 4)
+    other = F.ceil((n + high) * 3 / 7) - F.ceil(high * 3 / 4)
+    return F.when(low <= high, F.greatest(F.least(own, other), F.lit(1)))
+
+
 def wanted_matches(n: int) -> int:
     """How many more first elements than the prefix are compared, so that as many must agree."""
     return max(1, n // 10)
@@ -266,21 +279,29 @@ def _similar_sets(sets: DataFrame) -> DataFrame:
     merged = connected_components(near)
 
     part = F.coalesce("root", "set")
-    parts = materialize(sets.select("set").distinct().join(merged, F.col("set") == F.col("node"), "left").select("set", part.alias("part")))
-    sizes = parts.groupBy("part").agg(F.count("*").alias("size"))
+    parts = materialize(sets.select("set", F.size("elements").alias("n")).distinct().join(merged, F.col("set") == F.col("node"), "left")
+                        .select("set", "n", part.alias("part")))
+    sizes = parts.groupBy("part").agg(F.count("*").alias("size"), F.min("n").alias("low"), F.max("n").alias("high"))
     held = sets.select("set", F.explode("prefix").alias("element")).join(parts.join(sizes, "part"), "set")
     mixed_elements = held.groupBy("element").agg(F.min("part").alias("p"), F.max("part").alias("q")).filter("p <> q").select("element")
     held = materialize(held.join(mixed_elements, "element", "left_semi"))
     ahead = F.expr("struct(other_size, other) > struct(size, part)")
-    there = held.select("element", F.col("part").alias("other"), F.col("size").alias("other_size"), F.col("set").alias("other_set"))
-
-    large = there.filter(F.col("other_size") > SMALL).drop("other_set").distinct()
-    probes = materialize(held.join(large, "element").filter(ahead).select(F.col("other").alias("part"), "set").distinct())
-    index = parts.join(probes.select("part").distinct(), "part", "left_semi")
+    mine = held.select("element", "set", "n", "part", "size")
+    there = held.select("element", F.col("part").alias("other"), F.col("size").alias("other_size"), F.col("set").alias("other_set"),
+                        F.col("n").alias("other_n"), "low", "high")
+
+    large = there.filter(F.col("other_size") > SMALL).drop("other_set", "other_n").distinct()
+    shared = mine.join(large, "element").filter(ahead & least_shared(F.col("n"), F.col("low"), F.col("high")).isNotNull())
+    probes = shared.groupBy("set", "other", "n", "low", "high").agg(F.count("*").alias("shared"))
+    probes = materialize(probes.filter(F.col("shared") >= least_shared(F.col("n"), F.col("low"), F.col("high")))
+                         .select(F.col("other").alias("part"), "set"))
+    index = parts.select("part", "set").join(probes.select("part").distinct(), "part", "left_semi")
     rest = _links(probes.withColumn("probe", F.lit(True)).unionByName(index.select("part", "set", F.lit(False).alias("probe"))), sets)
 
-    meetings = materialize(held.join(there.filter(F.col("other_size") <= SMALL), "element").filter(ahead)
-                           .groupBy("set", "other_set").agg(F.min("element").alias("part")))
+    wanted = least_shared(F.col("n"), F.col("other_n"), F.col("other_n"))
+    meetings = mine.join(there.filter(F.col("other_size") <= SMALL), "element").filter(ahead & wanted.isNotNull())
+    meetings = materialize(meetings.groupBy("set", "other_set", "n", "other_n").agg(F.min("element").alias("part"), F.count("*").alias("shared"))
+                           .filter(F.col("shared") >= wanted).select("part", "set", "other_set"))
     met = _links(meetings.select("part", "set", F.lit(True).alias("probe")).unionByName(
         meetings.select("part", F.col("other_set").alias("set"), F.lit(False).alias("probe"))).distinct(), sets)
     return connected_components(near.unionByName(rest).unionByName(met))
