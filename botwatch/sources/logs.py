@@ -55,10 +55,3 @@ def write_log(df: DataFrame, path: str, schema: T.StructType, mode: str = "appen
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A CSV log read with a declared schema; quoted fields may span lines."""
     return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
-
-
-def csv_stream_writer(df: DataFrame, path: str, checkpoint: str, schema: T.StructType):
-    """A streaming CSV sink in the same dialect; the file sink's log makes retried batches write once."""
-    return (df.select(*[f.name for f in schema.fields]).writeStream.format("csv")
-            .options(**CSV_OPTIONS).option("path", path).option("checkpointLocation", checkpoint)
-            .outputMode("append"))

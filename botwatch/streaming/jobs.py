@@ -1,15 +1,16 @@
-"""Streaming jobs over replayed captures of the archive tables.
+"""Streaming jobs over the feed and the edits, live or replayed.
 
-Each job replays a table as ordered files (``sources.replay``), runs a
-checkpointed Structured Streaming query to the end of the input and returns
-what its sink holds. Sinks are exactly-once: the file sink's commit log, or
+The ``run_`` functions take a streaming DataFrame from any source and a folder
+``root`` for checkpoint and output; a new call with the same folder continues
+where the last one stopped. The functions that take a table folder replay its
+table (``sources.replay``) through them to the end and return what the sink
+holds. Sinks are exactly-once: the file sink's commit log, or
 ``foreachBatch`` writes that overwrite a folder named by the batch id, so a
 retried or restarted batch replaces its own output instead of adding to it.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 
 from pyspark.errors import AnalysisException
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from botwatch.functions import comment_keywords, edit_size, formatted_time, standin_score
 from botwatch.functions.score import ONLINE_THRESHOLD
 from botwatch.models.classifier import bot_probability, load_model
-from botwatch.operators.bloom import probe, set_bit_count, words_from_positions
+from botwatch.operators.bloom import BloomShape, probe, set_bit_count, words_from_positions
 from botwatch.operators.cascade import BLOCKED, BOT, batch_start, decide, expand_copies
 from botwatch.operators.metrics import label_counts
 from botwatch.operators.ranking import running_before
@@ -27,25 +28,22 @@ from botwatch.plans.filters import DEFAULT_FILTER_ID, saved_filter
 from botwatch.plans.model import trained
 from botwatch.session import materialize, work_dir
 from botwatch.sources.feed import EDIT_FIELDS, keep_fraction, parse_payloads, payload_lines
-from botwatch.sources.logs import SCORED_LOG_SCHEMA, TRAINING_LOG_SCHEMA, csv_stream_writer, read_log, write_log
+from botwatch.sources.logs import SCORED_LOG_SCHEMA, TRAINING_LOG_SCHEMA, read_log, write_log
 from botwatch.sources.replay import replay_stream, write_replay
-from botwatch.sources.tables import CHANGE_LINES_SCHEMA, WIKI_EDITS_SCHEMA, flatten_edits, read_table
+from botwatch.sources.tables import CHANGE_LINES_SCHEMA, WIKI_EDITS_SCHEMA, read_table, valid_edits
 from botwatch.streaming.runner import FIVE_SECONDS, run_stream
 from botwatch.streaming.state import stream_title_interval as interval_state
 
 log = logging.getLogger(__name__)
 REPLAY_CHUNKS = 3
+COUNTS = ("total", "bots", "humans")
 
 
 def _replay(spark: SparkSession, folder: str, table: str, root: str, chunks: int = REPLAY_CHUNKS) -> DataFrame:
     order = "line_id" if table == "change_lines" else "seq"
     schema = CHANGE_LINES_SCHEMA if table == "change_lines" else WIKI_EDITS_SCHEMA
-    write_replay(read_table(spark, folder, table), order, f"{root}/capture", chunks)
-    return replay_stream(spark, f"{root}/capture", schema)
-
-
-def _valid(stream: DataFrame) -> DataFrame:
-    return flatten_edits(stream.filter(F.col("is_bot").isNotNull() & F.col("epoch_s").isNotNull()))
+    files = write_replay(read_table(spark, folder, table), order, f"{root}/capture", chunks)
+    return replay_stream(spark, f"{root}/capture", schema, files)
 
 
 def _parquet_sink(df: DataFrame, root: str, name: str = "out"):
@@ -61,15 +59,24 @@ def _batches(spark: SparkSession, path: str) -> DataFrame:
 def stream_edit_lines(spark: SparkSession, folder: str, trigger: dict = FIVE_SECONDS) -> DataFrame:
     """Ingest the raw feed as a stream of lines in 5-second micro-batches, replayed from capture files."""
     root = work_dir(spark, "edit-lines")
-    lines = _replay(spark, folder, "change_lines", root)
+    return run_edit_lines(_replay(spark, folder, "change_lines", root), root, trigger)
+
+
+def run_edit_lines(lines: DataFrame, root: str, trigger: dict = FIVE_SECONDS) -> DataFrame:
+    """Store a stream of feed lines."""
     run_stream(_parquet_sink(lines, root, "lines"), trigger)
-    return spark.read.parquet(f"{root}/lines")
+    return lines.sparkSession.read.schema(lines.schema).parquet(f"{root}/lines")
 
 
 def stream_parse_edits(spark: SparkSession, folder: str, trigger: dict = FIVE_SECONDS) -> DataFrame:
     """Parse and validate the feed as a stream; rejected payloads go to a quarantine sink with a reason."""
     root = work_dir(spark, "parse-stream")
-    parsed = parse_payloads(payload_lines(_replay(spark, folder, "change_lines", root)))
+    return run_parse_edits(_replay(spark, folder, "change_lines", root), root, trigger)
+
+
+def run_parse_edits(lines: DataFrame, root: str, trigger: dict = FIVE_SECONDS) -> DataFrame:
+    """Valid edits of a stream of feed lines; rejected payloads lie under ``root/quarantine``."""
+    parsed = parse_payloads(payload_lines(lines))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -81,40 +88,57 @@ def stream_parse_edits(spark: SparkSession, folder: str, trigger: dict = FIVE_SE
 
     w = parsed.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/checkpoint")
     run_stream(w, trigger)
-    return _batches(spark, f"{root}/edits")
+    return _batches(lines.sparkSession, f"{root}/edits")
 
 
 def stream_title_interval(spark: SparkSession, folder: str, trigger: dict = FIVE_SECONDS,
                           restart_after: int | None = 1) -> DataFrame:
     """Title intervals with each page's last time carried across batches (stopped and resumed once)."""
     root = work_dir(spark, "interval-stream")
-    edits = _valid(_replay(spark, folder, "wiki_edits", root)).select("seq", "title", "epoch_s")
-    out = interval_state(edits).select("seq", "title", "time_interval")
+    edits = _replay(spark, folder, "wiki_edits", root)
     if restart_after:
-        run_stream(_parquet_sink(out, root), trigger, stop_after_batches=restart_after)
-    run_stream(_parquet_sink(out, root), trigger)
-    return spark.read.parquet(f"{root}/out")
+        run_title_interval(edits, root, trigger, stop_after_batches=restart_after)
+    return run_title_interval(edits, root, trigger)
+
+
+def run_title_interval(edits: DataFrame, root: str, trigger: dict = FIVE_SECONDS,
+                       stop_after_batches: int | None = None) -> DataFrame:
+    """Title intervals of a stream of edits."""
+    out = interval_state(valid_edits(edits).select("seq", "title", "epoch_s")).select("seq", "title", "time_interval")
+    run_stream(_parquet_sink(out, root), trigger, stop_after_batches=stop_after_batches)
+    return edits.sparkSession.read.schema(out.schema).parquet(f"{root}/out")
 
 
 def stream_running_counts(spark: SparkSession, folder: str, trigger: dict = FIVE_SECONDS) -> DataFrame:
     """Running totals of edits, bot edits and human edits, published after every batch."""
     root = work_dir(spark, "running-counts")
-    valid = _valid(_replay(spark, folder, "wiki_edits", root))
-    valid = valid.observe("batch_counts", *label_counts("is_bot"))
-    totals = valid.agg(*label_counts("is_bot"))
+    counts = run_running_counts(_replay(spark, folder, "wiki_edits", root), root, trigger)
+    last = counts.agg(F.max("batch_id")).collect()[0][0]
+    return counts.filter(F.col("batch_id") == F.lit(last)).select("total", "bots", "humans")
+
+
+def run_running_counts(edits: DataFrame, root: str, trigger: dict = FIVE_SECONDS) -> DataFrame:
+    """``total``, ``bots`` and ``humans`` after each ``batch_id`` of a stream of edits, and those of the batch (``new_``)."""
+    totals = valid_edits(edits).agg(*label_counts("is_bot"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/totals/batch_id={batch_id}")
+        spark = batch.sparkSession
+        now = batch.collect()[0]
+        before = spark.read.parquet(f"{root}/totals/batch_id={batch_id - 1}").collect()[0] if batch_id else None
+        new = {c: now[c] - (before[c] if before else 0) for c in COUNTS}
+        _store_counts(batch, f"{root}/totals/batch_id={batch_id}", batch_id, new)
 
     w = (totals.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", f"{root}/checkpoint"))
-    q = run_stream(w, trigger)
-    per_batch = [{"batch_id": p.batchId, **p.observedMetrics["batch_counts"].asDict()}
-                 for p in q.recentProgress if "batch_counts" in (p.observedMetrics or {})]
-    log.info("per-batch counts: %s", json.dumps(per_batch))
-    published = spark.read.parquet(f"{root}/totals")
-    last = published.agg(F.max("batch_id")).collect()[0][0]
-    return published.filter(F.col("batch_id") == F.lit(last)).select("total", "bots", "humans")
+    run_stream(w, trigger)
+    return edits.sparkSession.read.parquet(f"{root}/totals")
+
+
+def _store_counts(totals: DataFrame, path: str, batch_id: int, new: dict[str, int]) -> None:
+    """Write the one row of running ``totals`` with the counts of its batch, and log it."""
+    totals = totals.select(*COUNTS, *[F.lit(new[c]).cast("bigint").alias(f"new_{c}") for c in COUNTS])
+    totals.write.mode("overwrite").parquet(path)
+    log.info("batch %s: %s", batch_id, new)
 
 
 def stream_drop_known_bots(spark: SparkSession, folder: str, filter_id: int = DEFAULT_FILTER_ID,
@@ -123,10 +147,16 @@ def stream_drop_known_bots(spark: SparkSession, folder: str, filter_id: int = DE
     root = work_dir(spark, "drop-bots-stream")
     shape, words, _ = saved_filter(spark, folder, filter_id)
     words = materialize(words)
-    edits = _valid(_replay(spark, folder, "wiki_edits", root)).select("seq", "username")
+    return run_drop_known_bots(_replay(spark, folder, "wiki_edits", root), words, shape, root, trigger)
+
+
+def run_drop_known_bots(edits: DataFrame, words: DataFrame, shape: BloomShape, root: str,
+                        trigger: dict = FIVE_SECONDS) -> DataFrame:
+    """Edits of a stream whose account misses the filter of ``words``."""
+    edits = valid_edits(edits).select("seq", "username")
     kept = probe(edits, "username", words, shape).filter(~F.col("hit")).select("seq", "username")
     run_stream(_parquet_sink(kept, root), trigger)
-    return spark.read.parquet(f"{root}/out")
+    return edits.sparkSession.read.schema(kept.schema).parquet(f"{root}/out")
 
 
 def stream_score_edits(spark: SparkSession, folder: str, trigger: dict = FIVE_SECONDS,
@@ -134,20 +164,34 @@ def stream_score_edits(spark: SparkSession, folder: str, trigger: dict = FIVE_SE
     """Score streamed edits with a saved classifier (loaded once); intervals carry across batches."""
     if model_path is None:
         _, _, model_path = trained(spark, folder)
-    model = load_model(model_path)
     root = work_dir(spark, "score-stream")
-    edits = _valid(_replay(spark, folder, "wiki_edits", root)).select(
+    return run_score_edits(_replay(spark, folder, "wiki_edits", root), model_path, root, trigger)
+
+
+def run_score_edits(edits: DataFrame, model_path: str, root: str, trigger: dict = FIVE_SECONDS) -> DataFrame:
+    """Bot probabilities of a stream of edits by a saved classifier."""
+    model = load_model(model_path)
+    edits = valid_edits(edits).select(
         "seq", "title", "epoch_s", "comment", "length_old", "length_new")
-    feats = (interval_state(edits).withColumn("keywords", comment_keywords("comment"))
+    feats = (interval_state(edits, copies_alike=True).withColumn("keywords", comment_keywords("comment"))
              .withColumn("edit_size", edit_size()))
     scored = bot_probability(model, feats, "probability").select("seq", "probability")
     run_stream(_parquet_sink(scored, root), trigger)
-    return spark.read.parquet(f"{root}/out")
+    return edits.sparkSession.read.schema(scored.schema).parquet(f"{root}/out")
 
 
 def stream_cascade(spark: SparkSession, folder: str, filter_id: int = DEFAULT_FILTER_ID,
                    trigger: dict = FIVE_SECONDS, threshold: float = ONLINE_THRESHOLD) -> DataFrame:
-    """The serving cascade on a stream, with a filter version per batch.
+    """The serving cascade over the replayed edits, starting from a saved filter."""
+    root = work_dir(spark, "cascade-stream")
+    shape, words, row = saved_filter(spark, folder, filter_id)
+    inserted = int(row.select(F.coalesce(F.col("inserted"), F.lit(0))).collect()[0][0])
+    return run_cascade(_replay(spark, folder, "wiki_edits", root), materialize(words), shape, inserted, root, trigger, threshold)
+
+
+def run_cascade(edits: DataFrame, seed_words: DataFrame, shape: BloomShape, saved_inserted: int, root: str,
+                trigger: dict = FIVE_SECONDS, threshold: float = ONLINE_THRESHOLD) -> DataFrame:
+    """The serving cascade on a stream of edits, with a filter version per batch.
 
     Batch ``n`` reads filter version ``n - 1`` (the saved filter before the
     first batch), decides its edits in arrival order, and overwrites filter
@@ -155,11 +199,8 @@ def stream_cascade(spark: SparkSession, folder: str, filter_id: int = DEFAULT_FI
     stats. A retried or restarted batch recomputes the same outputs from the
     same inputs, so nothing is added twice.
     """
-    root = work_dir(spark, "cascade-stream")
-    shape, seed_words, row = saved_filter(spark, folder, filter_id)
-    seed_words = materialize(seed_words)
-    saved_inserted = int(row.select(F.coalesce(F.col("inserted"), F.lit(0))).collect()[0][0])
-    edits = _valid(_replay(spark, folder, "wiki_edits", root)).select(
+    spark = edits.sparkSession
+    edits = valid_edits(edits).select(
         "seq", "username", "title", "epoch_s", "comment", "length_old", "length_new")
     edits = interval_state(edits, rank_col="arrival_rank")
 
@@ -206,7 +247,14 @@ UNTIL_STATE = ("done_batches long, done_total long, done_bots long, done_humans
 
 def stream_until_count(spark: SparkSession, folder: str, limit: int = 40_000, seconds: int = 5,
                        trigger: dict = FIVE_SECONDS) -> DataFrame:
-    """Replay the edits and stop after the first 5-second window that brings valid edits to ``limit``.
+    """Replay the edits and stop after the first 5-second window that brings valid edits to ``limit``."""
+    root = work_dir(spark, "until-count")
+    return run_until_count(_replay(spark, folder, "wiki_edits", root), root, limit, seconds, trigger)
+
+
+def run_until_count(edits: DataFrame, root: str, limit: int = 40_000, seconds: int = 5,
+                    trigger: dict = FIVE_SECONDS) -> DataFrame:
+    """Read a stream of edits until the first window of ``seconds`` that brings valid edits to ``limit``.
 
     Each micro-batch folds its per-window counts into one carried state row:
     totals of the completed windows (a window is complete once a later window
@@ -214,8 +262,8 @@ def stream_until_count(spark: SparkSession, folder: str, limit: int = 40_000, se
     still open. Work per batch depends on the batch, not on the stream's age.
     The query is stopped as soon as the completed windows reach the limit.
     """
-    root = work_dir(spark, "until-count")
-    valid = _valid(_replay(spark, folder, "wiki_edits", root))
+    spark = edits.sparkSession
+    valid = valid_edits(edits)
     flag = {"reached": False}
     empty = (0, 0, 0, 0, None, None, 0, 0, 0, False)
 
@@ -278,39 +326,43 @@ def collect_training_log(spark: SparkSession, folder: str, seed: int = 42, fract
     """Collect the labelled training log from the raw feed stream into a CSV log.
 
     Payload lines are sampled (repeatably, before parsing), parsed and
-    validated; title intervals come from the state store in line order; rows
-    are appended to the CSV log through the exactly-once file sink. Per-batch
-    and cumulative label counts are reported from the query's observed metrics.
+    validated; title intervals come from the state store in line order; each
+    batch overwrites its own part of the CSV log (``root/log``) and its label
+    counts, of the batch and so far (``root/counts``).
     ``stop_after_batches`` stops the query early; running again with the same
     ``root`` resumes from the checkpoint.
     """
     root = root or work_dir(spark, "collect-log")
     lines = _replay(spark, folder, "change_lines", root)
-    return _collect(spark, root, lines, seed, fraction, trigger, stop_after_batches)
+    return run_collect_log(lines, root, seed, fraction, trigger, stop_after_batches)
 
 
-def _collect(spark: SparkSession, root: str, lines: DataFrame, seed: int, fraction: float, trigger: dict,
-             stop_after_batches: int | None) -> DataFrame:
+def run_collect_log(lines: DataFrame, root: str, seed: int = 42, fraction: float = 0.2, trigger: dict = FIVE_SECONDS,
+                    stop_after_batches: int | None = None) -> DataFrame:
+    """The labelled training log of a stream of feed lines."""
     payloads = payload_lines(lines)
     sampled = payloads.filter(keep_fraction(fraction, seed, "line_id", "value"))
     edits = parse_payloads(sampled).filter(F.col("reason").isNull()).select(
         "line_id", "title", "username", "is_bot", "epoch_s", "comment", "length_old", "length_new")
-    edits = edits.observe("collected", *label_counts("is_bot"))
     rows = interval_state(edits, order_col="line_id").select(
         "title", F.nullif(F.col("username"), F.lit("")).alias("username"), F.col("epoch_s").alias("timestamp"),
         F.col("is_bot").alias("bot_ground_truth"), "time_interval",
         F.nullif(F.col("comment"), F.lit("")).alias("comment"), edit_size().cast("bigint").alias("edit_size"),
         formatted_time("epoch_s").alias("formatted_time"))
-    w = csv_stream_writer(rows, f"{root}/log", f"{root}/checkpoint", TRAINING_LOG_SCHEMA)
-    q = run_stream(w, trigger, stop_after_batches=stop_after_batches)
-    cum = {"total": 0, "bots": 0, "humans": 0}
-    for p in q.recentProgress:
-        m = (p.observedMetrics or {}).get("collected")
-        if m is not None:
-            for k in cum:
-                cum[k] += int(m[k])
-            log.info("batch %s: %s (cumulative %s)", p.batchId, m.asDict(), dict(cum))
-    return read_log(spark, f"{root}/log", TRAINING_LOG_SCHEMA)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        write_log(batch, f"{root}/log/batch_id={batch_id}", TRAINING_LOG_SCHEMA, mode="overwrite")
+        new = batch.agg(*label_counts("bot_ground_truth")).collect()[0].asDict()
+        before = spark.read.parquet(f"{root}/counts/batch_id={batch_id - 1}").collect()[0] if batch_id else None
+        totals = spark.range(1).select(*[F.lit(new[c] + (before[c] if before else 0)).cast("bigint").alias(c) for c in COUNTS])
+        _store_counts(totals, f"{root}/counts/batch_id={batch_id}", batch_id, new)
+        batch.unpersist()
+
+    run_stream(rows.writeStream.foreachBatch(append).option("checkpointLocation", f"{root}/checkpoint"), trigger,
+               stop_after_batches=stop_after_batches)
+    return read_log(lines.sparkSession, f"{root}/log", TRAINING_LOG_SCHEMA).drop("batch_id")
 
 
 def resume_collect_after_stop(spark: SparkSession, folder: str, seed: int = 42,
@@ -318,6 +370,5 @@ def resume_collect_after_stop(spark: SparkSession, folder: str, seed: int = 42,
     """Stop the collection stream after its first batch, restart it from the checkpoint, run to the end."""
     root = work_dir(spark, "collect-resume")
     lines = _replay(spark, folder, "change_lines", root)
-    _collect(spark, root, lines, seed, 0.2, trigger, stop_after_batches=1)
-    lines = replay_stream(spark, f"{root}/capture", CHANGE_LINES_SCHEMA)
-    return _collect(spark, root, lines, seed, 0.2, trigger, stop_after_batches=None)
+    run_collect_log(lines, root, seed, trigger=trigger, stop_after_batches=1)
+    return run_collect_log(lines, root, seed, trigger=trigger)

@@ -13,9 +13,11 @@ from botwatch.models.classifier import bot_probability
 from botwatch.operators.intervals import title_interval
 from botwatch.plans import features, feed, filters, model, serving
 from botwatch.sources.feed import keep_fraction, parse_payloads, payload_lines
+from botwatch.sources.replay import replay_stream, write_replay
 from botwatch.sources.tables import read_table
 from botwatch.sources.tables import WIKI_EDITS_SCHEMA
 from botwatch.streaming import jobs
+from botwatch.streaming.runner import run_stream
 from tests.conftest import assert_same_rows
 
 NOW = {"availableNow": True}
@@ -92,6 +94,36 @@ def test_stream_running_counts(spark, tables):
     assert_same_rows(got, want)
 
 
+def test_counts_are_stored_by_batch(spark, tables, tmp_path):
+    edits = read_table(spark, tables, "wiki_edits").orderBy("seq").limit(100)
+    files = write_replay(edits, "seq", f"{tmp_path}/capture", chunks=1, rows_per_file=25)
+    stream = replay_stream(spark, f"{tmp_path}/capture", WIKI_EDITS_SCHEMA)
+    got = jobs.run_running_counts(stream, str(tmp_path), NOW).orderBy("batch_id").collect()
+    valid = edits.filter("is_bot IS NOT NULL AND epoch_s IS NOT NULL")
+    assert len(got) >= files == 4
+    assert sum(r.new_total for r in got) == got[-1].total == valid.count()
+    assert sum(r.new_bots for r in got) == got[-1].bots == valid.filter("is_bot").count()
+
+
+def test_replay_delivers_one_range_per_batch(spark, tables, tmp_path):
+    lines = read_table(spark, tables, "change_lines")
+    files = write_replay(lines, "line_id", f"{tmp_path}/capture", chunks=3, rows_per_file=50)
+    stream = replay_stream(spark, f"{tmp_path}/capture", lines.schema, files)
+    ranges = []
+    run_stream(stream.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint").foreachBatch(
+        lambda b, _: ranges.append(b.agg(F.min("line_id"), F.max("line_id"), F.count("*")).collect()[0])), NOW)
+    assert files == 4 and len(ranges) == 3 and sum(r[2] for r in ranges) == lines.count()
+    assert ranges[0][1] < ranges[1][0] and ranges[1][1] < ranges[2][0]
+
+
+def test_stream_edit_lines_keeps_every_line(spark, tables, tmp_path):
+    lines = read_table(spark, tables, "change_lines")
+    assert_same_rows(jobs.stream_edit_lines(spark, tables, trigger=NOW).toPandas(), lines.toPandas())
+    lines.limit(0).write.parquet(f"{tmp_path}/change_lines.parquet")
+    assert jobs.stream_edit_lines(spark, str(tmp_path), trigger=NOW).count() == 0
+    assert jobs.stream_parse_edits(spark, str(tmp_path), trigger=NOW).count() == 0
+
+
 def test_stream_until_count_stops_at_a_window(spark, tables):
     counts = features.batch_counts(spark, tables).orderBy("batch_start").collect()
     limit = counts[len(counts) // 2]["cum_total"] - 1
