@@ -33,14 +33,15 @@ def arrival_range_width(df: DataFrame, order_col: str = "seq",
 def title_interval(edits: DataFrame, title_col: str = "title", order_col: str = "seq",
                    time_col: str = "epoch_s", out_col: str = "time_interval",
                    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-                   range_width: tuple[int, int] | None = None, rank_col: str | None = None) -> DataFrame:
+                   range_width: tuple[int, int] | None = None, rank_col: str | None = None,
+                   tie_col: str | None = None) -> DataFrame:
     """Add ``out_col`` = time minus the time of the previous row of the same title by ``order_col``.
 
     Null titles form one group. The first row of a title gets null; copies that
     share ``order_col`` get the gap before them and then 0. ``range_width``
     (lowest value, width) overrides the automatic arrival ranges. ``rank_col``,
     when given, receives a number that orders copies of one ``order_col`` value
-    the way the intervals did (the copy with the real gap comes first).
+    the way the intervals did (the copy with the real gap comes first). ``tie_col`` orders rows that share ``order_col``.
     """
     lo, width = range_width or arrival_range_width(edits, order_col, rows_per_range)
     d = edits.withColumn("_tr", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint"))
@@ -51,7 +52,7 @@ def title_interval(edits: DataFrame, title_col: str = "title", order_col: str =
              .withColumn("_mark", F.lit(0)))
     rows = d.withColumn("_mark", F.lit(1))
     both = rows.unionByName(marks, allowMissingColumns=True)
-    w = Window.partitionBy(title_col, "_tr").orderBy("_mark", order_col)
+    w = Window.partitionBy(title_col, "_tr").orderBy("_mark", order_col, *([tie_col] if tie_col else []))
     out = both.withColumn(out_col, F.col(time_col) - F.lag(time_col).over(w))
     if rank_col:
         out = out.withColumn(rank_col, F.row_number().over(w))

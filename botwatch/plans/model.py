@@ -83,6 +83,16 @@ def score_edits(spark: SparkSession, folder: str, model_path: str | None = None)
     return bot_probability(model, e, "probability").select("seq", "probability")
 
 
+def unflagged_bot_accounts(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Accounts that never carry the bot flag, with how bot-like the trained classifier finds their edits."""
+    edits, model, _ = trained(spark, folder, model_path=model_path)
+    scored = bot_probability(model, edits.filter("username IS NOT NULL"), "probability")
+    accounts = scored.groupBy("username").agg(
+        F.count("*").alias("edits"), F.count_if(offline_bot("probability")).alias("bot_like_edits"),
+        F.avg("probability").alias("mean_probability"), F.bool_or("is_bot").alias("flagged"))
+    return accounts.filter("NOT flagged").drop("flagged").withColumn("suspected", offline_bot("mean_probability"))
+
+
 def model_roundtrip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Score test edits with the fitted model and with a copy loaded in a new session."""
     e, model, target = trained(spark, folder, path=path)

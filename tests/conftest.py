@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import duckdb
@@ -55,6 +56,7 @@ def canonical(df: pd.DataFrame) -> pd.DataFrame:
             s = pd.to_datetime(df[c])
             df[c] = s.dt.tz_convert(None) if s.dt.tz is not None else s
     df = df.astype(object).where(df.notna(), None)
+    df = df.map(lambda v: pd.Timestamp(v) if type(v) is dt.date else v)
     df = df.map(lambda v: int(v) if isinstance(v, float) and v.is_integer() else v)
     df = df.map(lambda v: tuple(v) if hasattr(v, "__len__") and not isinstance(v, (str, bytes)) else v)
     return df.sort_values(list(df.columns), key=lambda s: s.astype(str)).reset_index(drop=True)

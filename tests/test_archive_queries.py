@@ -8,7 +8,7 @@ import math
 import pandas as pd
 import pytest
 
-from botwatch.plans import evaluation, filters, serving
+from botwatch.plans import evaluation, filters, reports, serving
 from tests.scalar_hash import positions, shape
 
 KEYWORDS = ["revert", "undo", "fix", "auto", "bot", "updated", "added"]
@@ -171,6 +171,39 @@ def test_adaptive_cascade_and_reports(spark, archive):
     assert int(metrics.tp.sum()) == tp and int(metrics.blocked.sum()) == decisions.count("blocked")
 
 
+def test_locked_out_accounts(spark, archive):
+    v = archive["valid"]
+    m, k, bits, _ = saved(archive)
+    accounts = {}
+    for r, (seq, decision, _) in zip(v.itertuples(), cascade(v, lambda r: r.username, set(bits), m, k), strict=True):
+        accounts.setdefault(r.username or "", []).append((seq, decision, bool(r.is_bot)))
+    want = {}
+    for user, rows in accounts.items():
+        blocked = [s for s, d, _ in rows if d == "blocked"]
+        if blocked and not any(b for _, _, b in rows):
+            want[user] = (len(rows), len(blocked), min(blocked), "score" if any(d == "bot" for _, d, _ in rows) else "filter")
+    got = {r[0]: tuple(r[1:]) for r in reports.locked_out_accounts(spark, archive["folder"]).collect()}
+    assert got == want
+
+
+def test_filter_capacity_plan(spark, archive):
+    v = archive["valid"]
+    days = (v.received_at.max() - v.received_at.min()).total_seconds() / 86400
+    rate = len(archive["bots"]) / days if days else None
+    got = {r["filter_id"]: r for r in reports.filter_capacity_plan(spark, archive["folder"]).collect()}
+    assert len(got) == len(archive["filters"])
+    for _, f in archive["filters"].iterrows():
+        m, k, n = int(f["size"]), int(f["hash_count"]), 0
+        while (1 - (1 - 1 / m) ** (k * n)) ** k <= f["fp_rate"]:
+            n += 1
+        r = got[f["filter_id"]]
+        assert r["capacity"] == n
+        if pd.isna(f["inserted"]) or not rate:
+            assert r["days_left"] is None
+        else:
+            assert r["days_left"] == pytest.approx(max(n - f["inserted"], 0) / rate)
+
+
 def test_signature_cascade(spark, archive):
     v = archive["valid"].copy()
     last, gaps = {}, []

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from botwatch.plans import evaluation, features, feed, filters, logs
+from botwatch.plans import evaluation, features, feed, filters, logs, reports
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -29,6 +29,9 @@ CASES = [
     (logs.coerce_training_columns, logs.COERCE_TRAINING_COLUMNS_SQL),
     (logs.write_training_log, logs.WRITE_TRAINING_LOG_SQL),
     (logs.read_training_log, logs.READ_TRAINING_LOG_SQL),
+    (logs.rebuild_training_log, logs.REBUILD_TRAINING_LOG_SQL),
+    (reports.resent_change_report, reports.RESENT_CHANGE_REPORT_SQL),
+    (reports.late_edit_report, reports.LATE_EDIT_REPORT_SQL),
 ]
 
 
