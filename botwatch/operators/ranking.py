@@ -56,7 +56,8 @@ def running_totals(table: DataFrame, order_col: str, value_cols: Sequence[str],
 
 def exact_segments(df: DataFrame, order_cols: Sequence[str], bucket: Column,
                    cuts: Callable[[dict], dict], group_col: str | None = None,
-                   coarse_width: int = 4096, segment_col: str = "segment") -> DataFrame:
+                   coarse_width: int = 4096, segment_col: str = "segment",
+                   only: int | None = None, value_col: str | None = None) -> DataFrame:
     """Number each row's segment: how many cut positions lie at or before its rank.
 
     Rows are ranked by ``order_cols`` within ``group_col`` (0-based). ``bucket``
@@ -64,6 +65,8 @@ def exact_segments(df: DataFrame, order_cols: Sequence[str], bucket: Column,
     ``cuts`` receives ``{group: row count}`` and returns ``{group: [cut, ...]}``;
     a row at rank ``r`` gets segment ``#{cut <= r}``. Rows that share every
     order column are interchangeable, so their relative order is arbitrary.
+    With ``only``, the rows of that segment alone are returned; ``value_col``, whose
+    floor is the bucket, then bounds the scan. This is for tables without groups.
     """
     g = F.col(group_col) if group_col else F.lit(0)
     d = df.withColumn("_g", g).withColumn("_b", bucket.cast("bigint"))
@@ -92,6 +95,13 @@ def exact_segments(df: DataFrame, order_cols: Sequence[str], bucket: Column,
             row = next(r for r in found if r["_g"] == gv and r["n_before"] <= t < r["n_before"] + r["n"])
             boundaries.append((gv, int(row["_b"]), int(t - row["n_before"])))
 
+    if only is not None and boundaries:
+        if only > 0:
+            low = boundaries[only - 1][1]
+            d = d.filter(F.lit(False) if low is None else F.col(value_col) >= F.lit(float(low)))
+        if only < len(boundaries) and boundaries[only][1] is not None:
+            d = d.filter(F.col(value_col) < F.lit(float(boundaries[only][1] + 1)))
+
     seg = F.lit(0)
     for gv, b, r in boundaries:
         if b is None:
@@ -112,4 +122,5 @@ def exact_segments(df: DataFrame, order_cols: Sequence[str], bucket: Column,
         d = ranked.unionByName(rest)
     else:
         d = d.withColumn("_r", F.lit(None).cast("int"))
-    return d.withColumn(segment_col, seg.cast("int")).drop("_g", "_b", "_r")
+    out = d.withColumn(segment_col, seg.cast("int")).drop("_g", "_b", "_r")
+    return out if only is None else out.filter(F.col(segment_col) == only)

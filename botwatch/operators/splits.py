@@ -17,11 +17,12 @@ SPLIT_NAMES = ("train", "validation", "test")
 
 def chronological_split(df: DataFrame, time_col: str = "epoch_s", tiebreak_col: str = "seq",
                         train_fraction: float = 0.8, validation_fraction: float = 0.1,
-                        split_col: str = "split") -> DataFrame:
+                        split_col: str = "split", only: str | None = None) -> DataFrame:
     """Order rows by (time, tiebreak); the first floor(0.8N) are train, up to floor(0.9N) validation, rest test.
 
     Rows equal in both order columns are whole copies, so which copy falls on
-    which side of a cut does not matter.
+    which side of a cut does not matter. With ``only`` ('train', 'validation' or
+    'test'), just that part is returned, and its time range reaches the scan.
     """
     def cuts(totals: dict) -> dict:
         out = {}
@@ -32,7 +33,8 @@ def chronological_split(df: DataFrame, time_col: str = "epoch_s", tiebreak_col:
         return out
 
     seg = exact_segments(df, [time_col, tiebreak_col], F.floor(F.col(time_col)), cuts,
-                         coarse_width=86400, segment_col="_seg")
+                         coarse_width=86400, segment_col="_seg",
+                         only=SPLIT_NAMES.index(only) if only else None, value_col=time_col)
     names = F.element_at(F.array(*[F.lit(s) for s in SPLIT_NAMES]), F.col("_seg") + 1)
     return seg.withColumn(split_col, names).drop("_seg")
 

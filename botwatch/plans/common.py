@@ -24,10 +24,11 @@ def scored_edits(spark: SparkSession, folder: str, interval: bool = False, extra
             .withColumn("edit_size", edit_size()))
 
 
-def split_edits(spark: SparkSession, folder: str, interval: bool = False, extra: list[str] | None = None) -> DataFrame:
-    """Scored valid edits with the chronological ``split`` column."""
+def split_edits(spark: SparkSession, folder: str, interval: bool = False, extra: list[str] | None = None,
+                only: str | None = None) -> DataFrame:
+    """Scored valid edits with the chronological ``split`` column; with ``only``, those of one split."""
     return chronological_split(scored_edits(spark, folder, interval, extra), "epoch_s", "seq",
-                               *SPLIT_FRACTIONS)
+                               *SPLIT_FRACTIONS, only=only)
 
 
 def keyword_flags(df: DataFrame, comment_col: str = "comment") -> DataFrame:

@@ -14,7 +14,7 @@ from botwatch.plans.features import STANDIN_SCORE_SQL_EXPR
 from botwatch.plans.filters import DEFAULT_FP_RATE, signed_edits
 from botwatch.session import materialize, work_dir
 from botwatch.sources.artifacts import read_artifact, write_artifact
-from botwatch.sources.tables import known_bots, read_table, read_valid_edits
+from botwatch.sources.tables import read_table, read_valid_edits
 
 METRIC_COLUMNS = ["tp", "fp", "tn", "fn", "accuracy", "precision", "recall", "f1"]
 
@@ -41,7 +41,7 @@ def stratified_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFr
 
 
 def _test_edits(spark: SparkSession, folder: str) -> DataFrame:
-    return split_edits(spark, folder).filter(F.col("split") == "test")
+    return split_edits(spark, folder, only="test")
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,8 +105,7 @@ def confirmed_bot_names(edits: DataFrame) -> DataFrame:
 
 def confirmed_bots(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out bot accounts that the detector also called bots; they seed the serving filter."""
-    e = split_edits(spark, folder)
-    return confirmed_bot_names(e).join(known_bots(e), "username", "left_semi")
+    return confirmed_bot_names(_test_edits(spark, folder))
 
 
 CONFIRMED_BOTS_SQL = f"""
@@ -119,7 +118,7 @@ WHERE split = 'test' AND is_bot AND ({STANDIN_SCORE_SQL_EXPR}) >= 0.5 AND userna
 def seed_serving_filter(spark: SparkSession, folder: str, p: float = DEFAULT_FP_RATE,
                         path: str | None = None) -> DataFrame:
     """Filter of the confirmed bots, saved as an artifact and returned as read back."""
-    names = confirmed_bot_names(split_edits(spark, folder))
+    names = materialize(confirmed_bot_names(_test_edits(spark, folder)))
     n = int(names.count())
     shape = bloom_shape(n, p)
     art = artifact_row(spark, build_words(names, "username", shape), shape, p, n)
@@ -130,8 +129,8 @@ def seed_serving_filter(spark: SparkSession, folder: str, p: float = DEFAULT_FP_
 
 def train_bot_filter(edits: DataFrame, key_col: str = "username", p: float = DEFAULT_FP_RATE):
     """(n, shape, words) of a filter of the distinct non-null keys of train bot edits."""
-    keys = (edits.filter((F.col("split") == "train") & F.col("is_bot") & F.col(key_col).isNotNull())
-            .select(key_col).distinct())
+    keys = materialize(edits.filter((F.col("split") == "train") & F.col("is_bot") & F.col(key_col).isNotNull())
+                       .select(key_col).distinct())
     n = int(keys.count())
     shape = bloom_shape(n, p)
     return n, shape, build_words(keys, key_col, shape)
@@ -143,16 +142,10 @@ def _holdout_report(test: DataFrame, n: int, shape, pred_col: str = "hit") -> Da
                     F.lit(shape.k).cast("int").alias("k"), *METRIC_COLUMNS)
 
 
-def _split_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """The narrow split frame the filter evaluations read several times, written once."""
-    return materialize(split_edits(spark, folder).select("seq", "username", "is_bot", "score", "split"))
-
-
 def holdout_filter_evaluation(spark: SparkSession, folder: str, p: float = DEFAULT_FP_RATE) -> DataFrame:
     """How well a filter of the bots seen in the first 80% of edits detects bot edits in the last 10%."""
-    e = _split_accounts(spark, folder)
-    n, shape, words = train_bot_filter(e, "username", p)
-    test = probe(e.filter(F.col("split") == "test"), "username", words, shape)
+    n, shape, words = train_bot_filter(split_edits(spark, folder, only="train"), "username", p)
+    test = probe(_test_edits(spark, folder), "username", words, shape)
     return _holdout_report(test, n, shape)
 
 
@@ -166,9 +159,8 @@ def signature_filter_evaluation(spark: SparkSession, folder: str, p: float = DEF
 
 def compare_detectors(spark: SparkSession, folder: str, p: float = DEFAULT_FP_RATE) -> DataFrame:
     """The train-bot account filter and the score rule side by side on the same test edits."""
-    e = _split_accounts(spark, folder)
-    _, shape, words = train_bot_filter(e, "username", p)
-    test = probe(e.filter(F.col("split") == "test"), "username", words, shape)
+    _, shape, words = train_bot_filter(split_edits(spark, folder, only="train"), "username", p)
+    test = probe(_test_edits(spark, folder), "username", words, shape)
     both = test.select("is_bot", F.col("hit").alias("filter"), offline_bot("score").alias("model"))
     long = both.unpivot("is_bot", ["filter", "model"], "detector", "pred")
     return classification_report(long, F.col("pred"), F.col("is_bot"), ("detector",)).select(

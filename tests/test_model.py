@@ -32,3 +32,12 @@ def test_saved_model_is_reused(spark, sf0001):
     a = model.score_edits(spark, sf0001, model_path=path).orderBy("seq", "probability").collect()
     b = model.score_edits(spark, sf0001).orderBy("seq", "probability").collect()
     assert [(r[0], round(r[1], 12)) for r in a] == [(r[0], round(r[1], 12)) for r in b]
+
+
+def test_unflagged_accounts_sum_up_the_scored_edits(spark, sf0001):
+    edits, fitted, path = model.trained(spark, sf0001)
+    scored = bot_probability(fitted, edits, "q").toPandas().dropna(subset=["username"])
+    want = {u: (len(g), int((g.q >= 0.5).sum()), round(g.q.mean(), 9)) for u, g in scored.groupby("username") if not g.is_bot.any()}
+    got = model.unflagged_bot_accounts(spark, sf0001, model_path=path).collect()
+    assert {r["username"]: (r["edits"], r["bot_like_edits"], round(r["mean_probability"], 9)) for r in got} == want
+    assert all(r["suspected"] == (r["mean_probability"] >= 0.5) for r in got)

@@ -1,6 +1,9 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from botwatch.plans.common import split_edits
 from botwatch.operators.splits import chronological_split, stratified_split
 
 
@@ -57,3 +60,15 @@ def test_stratified_split_keeps_a_null_class(spark):
         n_c = sum(1 for v in labels.values() if v == label)
         t_c = sum(1 for i, s in got.items() if s == "test" and labels[i] == label)
         assert abs(t_c - 0.1 * n_c) <= 1
+
+
+def test_test_split_bounds_the_scan(spark, sf0001):
+    """One split holds the rows of the whole split table, and its time range is a pushed filter."""
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)  # show all pushed filters
+    whole = split_edits(spark, sf0001).groupBy("split").agg(F.count("*"), F.sum(F.col("seq").cast("decimal(38,0)"))).collect()
+    for name, n, seqs in whole:
+        part = split_edits(spark, sf0001, only=name)
+        assert tuple(part.agg(F.count("*"), F.sum(F.col("seq").cast("decimal(38,0)"))).first()) == (n, seqs)
+        plan = part._jdf.queryExecution().executedPlan().toString()
+        assert ("GreaterThanOrEqual(epoch_s" in plan) == (name != "train")
+        assert ("LessThan(epoch_s" in plan) == (name != "test")
