@@ -308,9 +308,10 @@ def _similar_sets(sets: DataFrame) -> DataFrame:
 
 
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``key``, ``id``, ``n`` (shingles) and ``component`` (smallest id reachable by links) for each document.
+    """``key``, ``id``, ``n`` (shingles), ``root`` and ``component`` (smallest id reachable by links) for each document.
 
-    ``key`` is a hash of the id and the text.
+    ``key`` is a hash of the id and the text. ``root`` names the component itself, whatever its ids; it is null for a
+    text without words.
     """
     small_batches(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
@@ -320,16 +321,16 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     linked = _similar_sets(_candidate_sets(docs, classes, "text"))
     roots = classes.select("set", "id").join(linked, F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set"))
     least = roots.groupBy("root").agg(F.min("id").alias("component"))
-    named = roots.select("set", "root").join(least, "root").select(F.col("set").alias("of"), "component")
+    named = roots.select("set", "root").join(least, "root").select(F.col("set").alias("of"), "root", "component")
     return (rows.join(named, (F.col("set") == F.col("of")) & (F.col("n") > 0), "left")
-            .select("key", "id", "n", F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component")))
+            .select("key", "id", "n", "root", F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component")))
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each component, that of its smallest id; texts without words all stay."""
     key, extra = unused_name(docs, "key"), unused_name(docs, "turn")
     found = near_duplicate_components(docs, id_col, text_col)
-    kept = found.filter("n > 0").groupBy("component").agg(F.min_by("key", F.struct(F.col("id").isNull(), "id", "key")).alias("key"))
+    kept = found.filter("n > 0").groupBy("root").agg(F.min_by("key", F.struct(F.col("id").isNull(), "id", "key")).alias("key"))
     kept = materialize(kept.select("key").unionByName(found.filter("n = 0").select("key")).distinct())
     keyed = docs.withColumn(key, F.xxhash64(id_col, text_col))
     chosen = keyed.join(sent_if_small(kept.withColumnRenamed("key", extra)), F.col(key) == F.col(extra), "left_semi")
