@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from botwatch.llm.components import connected_components
 from botwatch.llm.hashing import Words, mixed, word_batches
-from botwatch.llm.texts import read_documents, sent_if_small, small_batches, unused_name
+from botwatch.llm.texts import WORD, read_documents, sent_if_small, small_batches, unused_name
 from botwatch.session import materialize
 
 SHINGLE = 5
@@ -327,14 +327,23 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each component, that of its smallest id; texts without words all stay."""
-    key, extra = unused_name(docs, "key"), unused_name(docs, "turn")
-    found = near_duplicate_components(docs, id_col, text_col)
-    kept = found.filter("n > 0").groupBy("root").agg(F.min_by("key", F.struct(F.col("id").isNull(), "id", "key")).alias("key"))
-    kept = materialize(kept.select("key").unionByName(found.filter("n = 0").select("key")).distinct())
+    """``docs`` with one row of each component, that of its smallest id; texts without words all stay.
+
+    Only where the chosen row is repeated are whole rows shuffled, one from each partition.
+    """
+    key, extra, rows = (unused_name(docs, name) for name in ("key", "turn", "rows"))
+    found = near_duplicate_components(docs, id_col, text_col).filter("n > 0")
+    repeats = found.groupBy("root", "id", "key").agg(F.count("*").alias("rows"))
+    first = F.min_by(F.struct("key", "rows"), F.struct(F.col("id").isNull(), "id", "key"))
+    kept = materialize(repeats.groupBy("root").agg(first.alias("first")).select(F.col("first.key").alias(extra), F.col("first.rows").alias(rows)))
     keyed = docs.withColumn(key, F.xxhash64(id_col, text_col))
-    chosen = keyed.join(sent_if_small(kept.withColumnRenamed("key", extra)), F.col(key) == F.col(extra), "left_semi")
-    return chosen.select(*docs.columns)
+    has_words = F.coalesce(F.col(text_col).rlike(WORD), F.lit(False))
+
+    def chosen(which: DataFrame) -> DataFrame:
+        return keyed.filter(has_words).join(sent_if_small(which), F.col(key) == F.col(extra), "left_semi")
+
+    once, repeated = chosen(kept.filter(F.col(rows) == 1)), chosen(kept.filter(F.col(rows) > 1)).dropDuplicates([key])
+    return once.unionByName(repeated).unionByName(keyed.filter(~has_words)).select(*docs.columns)
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
