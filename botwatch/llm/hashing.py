@@ -42,16 +42,32 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def unspaced(data: np.ndarray) -> np.ndarray:
+    """Whether a character of a script without spaces (Chinese, Japanese, Thai, Lao, Tibetan, Burmese, Khmer) starts at each byte."""
+    after = np.append(data[1:], np.uint8(0))
+    return (((data >= 0xE3) & (data <= 0xE9)) | ((data == 0xE0) & (after >= 0xB8)) | ((data == 0xEF) & ((after == 0xBC) | (after == 0xBD)))
+            | ((data == 0xE1) & (((after >= 0x80) & (after <= 0x82)) | (after == 0x9E) | (after == 0x9F)))
+            | ((data == 0xF0) & (after >= 0xA0) & (after <= 0xB3)))
+
+
 class Words:
     """The words of some texts: ``start``, ``end`` (byte offsets in ``data``), ``hash`` (A-Z as a-z) and, for text
-    ``i``, the range ``first[i]:first[i + 1]`` of words. ``bounds`` are the texts' byte offsets."""
+    ``i``, the range ``first[i]:first[i + 1]`` of words. ``bounds`` are the texts' byte offsets.
+
+    With ``by_character``, each character of a script without spaces is a word."""
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray) -> None:
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, by_character: bool = False) -> None:
         self.data, self.bounds = data, bounds
         letter = ~_WHITE[data]
         begins, ends = letter.copy(), letter.copy()
         begins[1:] &= ~letter[:-1]
         ends[:-1] &= ~letter[1:]
+        if by_character and (data >= 0xE0).any():
+            lone = unspaced(data)
+            leads = np.flatnonzero((data & 0xC0) != 0x80)
+            splits = leads[1:][(lone[leads[1:]] | lone[leads[:-1]]) & letter[leads[1:]]]
+            begins[splits] = True
+            ends[splits - 1] = letter[splits - 1]
         edges = bounds[(bounds > 0) & (bounds < len(data))]  # a word ends with its text
         begins[edges] = letter[edges]
         ends[edges - 1] = letter[edges - 1]
@@ -63,7 +79,15 @@ class Words:
         self.first = np.searchsorted(self.start, bounds)
 
 
-def word_batches(texts: pa.Array) -> Iterator[tuple[int, int, Words]]:
+def run_hashes(hashes: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """One hash for each run ``first:stop`` of words; runs may overlap."""
+    up, down = _power_tables(len(hashes))
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * up[:len(hashes)], out=sums[1:])
+    return mixed((sums[stop] - sums[first]) * down[first])
+
+
+def word_batches(texts: pa.Array, by_character: bool = False) -> Iterator[tuple[int, int, Words]]:
     """(first row, last row + 1, words) for consecutive rows of a string array; null has no words."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -76,7 +100,7 @@ def word_batches(texts: pa.Array) -> Iterator[tuple[int, int, Words]]:
     row = 0
     while row < len(texts):
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1)
-        yield row, stop, Words(data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row])
+        yield row, stop, Words(data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row], by_character)
         row = stop
 
 

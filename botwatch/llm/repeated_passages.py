@@ -7,8 +7,13 @@ so a passage is cut alike wherever it stands in a line. A unit is normalised
 the lowest document id, and then the first in the text, stays; the others are
 removed, and their character offsets in the original text are kept.
 
-Units of fewer than ``MIN_WORDS`` words are left alone, since such short phrases
-repeat by chance.
+Units of fewer than ``MIN_WORDS`` words repeat by chance, so they are compared together
+with their neighbours: from each, across line ends, the shortest run of units with enough
+words is taken in either direction. Lists, verse and tables are found that way. In scripts
+without spaces each character is a word when texts are cut, and ``WORD_CHARS`` of them
+count as one word.
+
+Where a run overlaps an equal one before it, only what lies beyond that one is removed.
 
 A line may occur in a third of all documents. Among the texts of one Arrow batch
 only its first occurrence needs comparing with other batches; the rest are known to
@@ -27,12 +32,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from botwatch.llm.hashing import Words, character_offsets, mixed, word_batches
+from botwatch.llm.hashing import Words, character_offsets, run_hashes, unspaced, word_batches
 from botwatch.llm.spans import replace_spans
 from botwatch.llm.texts import read_documents, small_batches, unused_name
 
 REACH = 5
 MIN_WORDS = 6
+WORD_CHARS = 3
 
 
 def _cuts(hashes: np.ndarray, line: np.ndarray) -> np.ndarray:
@@ -46,44 +52,56 @@ def _cuts(hashes: np.ndarray, line: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(([0], new_line, np.flatnonzero((inner == least) & within) + REACH)))
 
 
+def _runs(sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first unit and the one after the last of each shortest run of size ``least`` that begins or ends with some unit."""
+    sums = np.concatenate(([0], np.cumsum(sizes)))
+    stop = np.searchsorted(sums, sums[:-1] + least)
+    first = np.searchsorted(sums, sums[1:] - least, side="right") - 1
+    places = np.arange(len(sizes))
+    onward, back = stop <= len(sizes), first >= 0
+    runs = np.unique(np.concatenate((places[onward] * len(sums) + stop[onward], first[back] * len(sums) + places[back] + 1)))
+    return runs // len(sums), runs % len(sums)
+
+
 def _units(words: Words, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, start, end) of the units of text ``row`` that are long enough, in characters."""
+    """(hash, start, end) of the long units and the runs of short ones of text ``row``, in characters."""
     a, b = words.first[row], words.first[row + 1]
-    if b - a < MIN_WORDS:
+    if a == b:
         return (np.zeros(0, dtype=np.uint64),) + (np.zeros(0, dtype=np.int64),) * 2
     hashes = words.hash[a:b]
     begin, end = words.bounds[row], words.bounds[row + 1]
     line = np.searchsorted(np.flatnonzero(words.data[begin:end] == 10) + begin, words.start[a:b])
     cuts = _cuts(hashes, line)
-    sizes = np.diff(np.append(cuts, b - a))
-    place = np.arange(b - a, dtype=np.uint64) - np.repeat(cuts, sizes).astype(np.uint64)
-    digests = mixed(np.add.reduceat(mixed(hashes + place * np.uint64(0x9E3779B97F4A7C15)), cuts))
-    long = sizes >= MIN_WORDS
-    places = np.concatenate((words.start[a + cuts[long]], words.end[a + cuts[long] + sizes[long] - 1]))
-    starts, ends = np.split(character_offsets(words, row, places), 2)
-    return digests[long], starts, ends
+    sizes = np.where(unspaced(words.data[begin:end])[words.start[a:b] - begin], 1, WORD_CHARS)
+    first, stop = _runs(np.add.reduceat(sizes, cuts), MIN_WORDS * WORD_CHARS)
+    first, stop = cuts[first], np.append(cuts, b - a)[stop]
+    starts, ends = np.split(character_offsets(words, row, np.concatenate((words.start[a + first], words.end[a + stop - 1]))), 2)
+    return run_hashes(hashes, first, stop), starts, ends
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of ``digest``, ``id``, ``start``, ``end`` and ``again`` (an earlier one is in the same batch)."""
     for batch in batches:
         ids, texts = batch.column(0), batch.column(1)
-        for first, stop, words in word_batches(texts):
+        for first, stop, words in word_batches(texts, by_character=True):
             found = [_units(words, row) for row in range(stop - first)]
             digests, starts, ends = (np.concatenate(x) for x in zip(*found, strict=True))
             owner = np.repeat(np.arange(first, stop), [len(x[0]) for x in found])
             own = ids.take(pa.array(owner))
             rank = pc.rank(own, "ascending", null_placement="at_end", tiebreaker="dense").to_numpy()
-            order = np.lexsort((starts, rank, digests))
+            order = np.lexsort((starts, owner, rank, digests))
+            before, after = order[:-1], order[1:]
             again = np.zeros(len(digests), dtype=bool)
-            again[order[1:]] = digests[order[1:]] == digests[order[:-1]]
+            again[after] = digests[after] == digests[before]
+            overlaps = again[after] & (owner[after] == owner[before]) & (starts[after] < ends[before])
+            starts[after[overlaps]] = ends[before[overlaps]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(digests.view(np.int64)), own, pa.array(starts), pa.array(ends), pa.array(again)],
                 names=["digest", "id", "start", "end", "again"])
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id``, ``start`` and ``end`` (in characters) of each unit that is not the first of its kind."""
+    """``id``, ``start`` and ``end`` (in characters) of each long unit or run of short ones that is not the first of its kind."""
     small_batches(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     units = docs.select(F.col(id_col), F.col(text_col)).mapInArrow(
