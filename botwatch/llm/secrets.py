@@ -1,14 +1,16 @@
 """Find credentials in texts, with a random forest to drop false positives.
 
-Candidates are long strings of letters, digits and a few signs with at least one
-digit. The forest judges each by its length, how often its characters change class,
+Candidates are all values assigned to a name that means a credential (``password = ...``,
+``"api_key": ...``, ``?access_token=...``), and elsewhere long strings of letters, digits
+and a few signs with at least one digit. A name before ``=`` or ``:`` is not part of them. The forest judges each by its length, how often its characters change class,
 how much of it is made of ordinary words (the dictionary: frequent words of the
 documents), the reliability of its path (where the document comes from), and the words
 beside it. It learns from labelled findings, such as those that people have reviewed.
 
 Where none are given, clear cases among the candidates serve as labels: a quoted value
-assigned to a name that means a credential is one; a number, and a string that stands
-free in running text, is none. The forest then judges what no rule decides, too.
+of mixed characters assigned to a name that means a credential is one, and so is a key in
+a provider's format; a number without such a name is none. The forest then judges what no
+rule decides, too.
 
 Only SQL functions and the forest of Spark's own library run here. Null and empty texts
 have no candidates. Repeated rows are searched one by one.
@@ -26,9 +28,20 @@ from botwatch.llm.spans import pattern_matches, replace_spans
 from botwatch.llm.texts import read_documents, sent_if_small, unused_name
 from botwatch.session import materialize
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{16,}+"
-CREDENTIAL_NAMES = r"(?i)(token|secret|passw(or)?d|api[_-]?key|access[_-]?key|private[_-]?key|credential|auth)\w*$"
-ASSIGNED = r"([\p{L}_][\p{L}\p{N}_-]*)\s*[=:]+\s*[\"']?$"
+NAMES = r"(?i:token|secret(?!ar)|passw(?:or)?d|passphrase|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|auth(?!or(?!i[sz])))"
+CREDENTIAL_NAMES = NAMES + r"[\w-]*$"
+
+#: Just behind ``name =``, with or without an opening quote; the short look back spares the long one at most places.
+_VALUE = r"(?<=[=:>][\s\"']{0,4})(?<=" + NAMES + r"[\w-]{0,24}[\"']?\s{0,3}[=:]{1,3}>?\s{0,3}(?i:(?:bearer|basic)\s)?"
+_UNQUOTED = r"(?:[^\s\"'<>&;,)}\]]|[&;,)}\]](?!(?:amp;)?[\w.-]*=|[&;,)}\]\"'<>]*(?:\s|$)))++"
+_LONG = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![\w+/\"'$-]))?+(?!=)"
+CANDIDATE = "|".join([
+    _VALUE + r"\")(?:[^\"\\\n]|\\.)++(?=\")", _VALUE + r"')(?:[^'\\\n]|\\.)++(?=')",
+    _VALUE + r"[\"']?)(?!(?i:bearer|basic)\s)" + _UNQUOTED, _LONG])
+
+#: Keys that their providers mark by a prefix.
+KEY_FORMATS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_live_[A-Za-z0-9]{16,})$"
+ASSIGNED = r"([\p{L}_][\p{L}\p{N}_-]*)[\"']?\s*[=:]+>?\s*(?i:(?:bearer|basic)\s)?[\"']?$"
 BESIDE_CHARS = 40
 
 #: Words of the dictionary, the most frequent ones; findings that the forest is fitted on at most.
@@ -78,8 +91,9 @@ def describe(found: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def clear_cases(described: DataFrame) -> DataFrame:
     """``key``, ``start`` and ``label`` of the candidates that a rule decides."""
-    label = (F.when((F.col("named") == 1) & (F.col("quoted") == 1) & (F.col("digits") < 1), 1.0)
-             .when((F.col("digits") == 1) | ((F.col("assigned") == 0) & (F.col("quoted") == 0)), 0.0))
+    mixed = (F.col("changes") > 0) & ~F.col("value").rlike(r"\s")
+    label = (F.when((F.col("named") == 1) & (F.col("quoted") == 1) & mixed | F.col("value").rlike(KEY_FORMATS), 1.0)
+             .when((F.col("digits") == 1) & (F.col("named") == 0), 0.0))
     return described.select("key", "start", label.alias("label")).filter("label IS NOT NULL")
 
 
@@ -96,12 +110,14 @@ def _rates(described: DataFrame, labelled: DataFrame) -> DataFrame:
 def judge_findings(described: DataFrame, labels: DataFrame) -> DataFrame:
     """``described`` with ``score``, the forest's probability that a candidate is a credential.
 
-    ``labels`` has ``key``, ``start`` and ``label`` (1 or 0). If all are alike, so are the scores.
+    ``labels`` has ``key``, ``start`` and ``label`` (1 or 0). If all are alike, they hold for their own candidates,
+    and the name decides the others.
     """
     labelled = materialize(described.join(labels.distinct(), ["key", "start"]).orderBy(F.xxhash64("key", "start"), "key", "start", "label").limit(MAX_FINDINGS))
     kinds = [r["label"] for r in labelled.select("label").distinct().collect()]
     if len(kinds) < 2:
-        return described.withColumn("score", F.lit(kinds[0] if kinds else 0.0))
+        known = labels.groupBy("key", "start").agg(F.max("label").alias("label"))
+        return described.join(known, ["key", "start"], "left").select(*described.columns, F.coalesce("label", "named").alias("score"))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     train = _rates(labelled, labelled)
     forest = RandomForestClassifier(numTrees=30, maxDepth=5, seed=1, subsamplingRate=0.7).fit(vectors.transform(train))
