@@ -128,8 +128,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     keyed = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     searched = keyed.withColumn("found", known_formats(F.col("text")))
     results = materialize(searched.select("key", "id", "found"))
-    with_digit = keyed.filter(F.col("text").rlike("[0-9]")).withColumn("found", known_formats(F.col("text")))
-    strings = materialize(contextual_strings(with_digit))
+    searchable = keyed.filter(F.col("text").rlike("[0-9@]")).withColumn("found", known_formats(F.col("text")))
+    strings = materialize(contextual_strings(searchable))
     new = bootstrap(strings)
     more = (strings.filter("kind IS NULL").drop("kind").join(new, "value").groupBy("key")
             .agg(F.collect_set(F.struct("kind", "start", "end", "value")).alias("more")))
