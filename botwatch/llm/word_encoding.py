@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,12 @@ from botwatch.session import materialize
 
 VOCABULARY = "word_bpe_49k.json"
 
+#: Bytes of text and distinct words that are encoded at once, to bound a task's memory; a single longer text is encoded alone.
+SLICE_BYTES, SLICE_WORDS = 8_000_000, 4_096
+
+#: Stands between words that are encoded together.
+SEPARATOR = "\0"
+
 #: Most words in the table that every task holds; with their ids they take about 40 MB.
 TABLE_WORDS = 2**18
 
@@ -52,20 +58,60 @@ def read_tokenizer(path: str) -> Tokenizer:
 
 
 def _word_encoder(saved: str, table: dict[str, bytes]) -> Callable[[list[str]], list[bytes]]:
-    """A function from distinct words to their ids, each word's as the bytes of 32-bit numbers."""
+    """A function from distinct words to their ids, each word's as the bytes of 32-bit numbers.
+
+    Words that the table lacks are encoded as one text, since each call costs more than a word.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
     tokenizer = Tokenizer.from_str(saved)
 
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.int32)
+
+    mark, = ids_of(SEPARATOR)
+
     def encode(words: list[str]) -> list[bytes]:
         found = [table.get(word) for word in words]
         rare = [i for i, ids in enumerate(found) if ids is None]
-        for i, encoding in zip(rare, tokenizer.encode_batch_fast([words[i] for i in rare], add_special_tokens=False), strict=True):
-            found[i] = array("i", encoding.ids).tobytes()
+        for i in [i for i in rare if SEPARATOR in words[i]]:
+            found[i] = ids_of(words[i]).tobytes()
+        rare = [i for i in rare if found[i] is None]
+        for first in range(0, len(rare), SLICE_WORDS):
+            some = rare[first:first + SLICE_WORDS]
+            ids = ids_of(f" {SEPARATOR} ".join([words[i] for i in some]))
+            ends = [*np.flatnonzero(ids == mark).tolist(), len(ids)]
+            begin = 0
+            for i, end in zip(some, ends, strict=True):
+                found[i] = ids[begin:end].tobytes()
+                begin = end + 1
         return found
 
     return encode
 
 
+def _sliced(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive rows of about ``SLICE_BYTES``."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    row = 0
+    while row < len(texts):
+        before = ends[row - 1] if row else 0
+        stop = max(row + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+        yield texts.slice(row, stop - row)
+        row = stop
+
+
+def _ids_by_row(texts: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+    """The ids of each text: its words are joined to those of the distinct words, by position."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    each = encode(words.dictionary.to_pylist())
+    ends = np.cumsum([0, *(len(ids) // 4 for ids in each)], dtype=np.int32)
+    of_word = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(each), dtype=np.int32)))
+    before = np.append(0, np.cumsum(np.diff(ends)[words.indices.to_numpy()], dtype=np.int64))
+    rows = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy(), dtype=np.int64))
+    return pa.ListArray.from_arrays(pa.array(before[rows].astype(np.int32)), of_word.take(words.indices).flatten())
+
+
 def _with_ids(texts: DataFrame, tokenizer: Tokenizer, table: dict[str, bytes], text_col: str, out_col: str) -> DataFrame:
     sent = texts.sparkSession.sparkContext.broadcast((tokenizer.to_str(), table))
     encoders: list[Callable] = []  # one for each Python worker
@@ -74,15 +120,7 @@ def _with_ids(texts: DataFrame, tokenizer: Tokenizer, table: dict[str, bytes], t
     def ids_of(text: pa.Array) -> pa.Array:
         if not encoders:
             encoders.append(_word_encoder(*sent.value))
-        split = pc.ascii_split_whitespace(text.fill_null(""))
-        words = split.flatten().dictionary_encode()
-        each = encoders[0](words.dictionary.to_pylist())
-        ends = np.cumsum([0, *(len(ids) // 4 for ids in each)], dtype=np.int32)
-        of_word = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(each), dtype=np.int32)))
-        places = words.indices.to_numpy()
-        before = np.append(0, np.cumsum(np.diff(ends)[places], dtype=np.int64))
-        rows = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy(), dtype=np.int64))
-        return pa.ListArray.from_arrays(pa.array(before[rows].astype(np.int32)), of_word.take(words.indices).flatten())
+        return pa.concat_arrays([_ids_by_row(some, encoders[0]) for some in _sliced(text.fill_null(""))])
 
     return texts.withColumn(out_col, ids_of(text_col))
 

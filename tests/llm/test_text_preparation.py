@@ -18,7 +18,7 @@ from botwatch.llm.boundary_set import ArrayContainer, BitmapContainer, BoundaryS
 
 SCHEMA = "doc_id long, text string, lang string, source string, ids string"
 ODD = [None, "", " \n\t ", "one", "It's ONE, isn't it?", "é€😀 é ñ x\x1cy " * 3, "x" * 70_000, "a b\n" * 40_000, "see <|endoftext|> <|ENDOFTEXT|>a<|startoftext|>",
-       "already <P>marked", " leading and trailing  ", "漢字かな交じり文", "<S", "ends with <"]
+       "already <P>marked", " leading and trailing  ", "漢字かな交じり文", "<S", "ends with <", "a\0b \0 c"]
 
 
 @pytest.fixture(scope="module")
