@@ -28,13 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from botwatch.llm.texts import SPACES, read_documents
+from botwatch.llm.texts import SPACES, read_documents, small_batches
 from botwatch.session import materialize
 
 VOCABULARY = "word_bpe_49k.json"
 
-#: Bytes of text and distinct words that are encoded at once, to bound a task's memory; a single longer text is encoded alone.
-SLICE_BYTES, SLICE_WORDS = 8_000_000, 4_096
+#: Bytes of text or ids in a row slice, and distinct words encoded at once, to bound a task's memory; a single longer text is a
+#: slice of its own.
+SLICE_SIZE, SLICE_WORDS = 3_000_000, 4_096
 
 #: Stands between words that are encoded together.
 SEPARATOR = "\0"
@@ -89,15 +90,16 @@ def _word_encoder(saved: str, table: dict[str, bytes]) -> Callable[[list[str]],
     return encode
 
 
-def _sliced(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive rows of about ``SLICE_BYTES``."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    row = 0
-    while row < len(texts):
+def _by_slices(rows: pa.Array, sizes: pa.Array, change: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """``change`` of consecutive rows whose sizes add up to about ``SLICE_SIZE``."""
+    ends = np.cumsum(sizes.to_numpy(), dtype=np.int64)
+    found, row = [], 0
+    while row < len(rows):
         before = ends[row - 1] if row else 0
-        stop = max(row + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
-        yield texts.slice(row, stop - row)
+        stop = max(row + 1, int(np.searchsorted(ends, before + SLICE_SIZE, side="right")))
+        found.append(change(rows.slice(row, stop - row)))
         row = stop
+    return pa.concat_arrays(found)
 
 
 def _ids_by_row(texts: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
@@ -120,7 +122,8 @@ def _with_ids(texts: DataFrame, tokenizer: Tokenizer, table: dict[str, bytes], t
     def ids_of(text: pa.Array) -> pa.Array:
         if not encoders:
             encoders.append(_word_encoder(*sent.value))
-        return pa.concat_arrays([_ids_by_row(some, encoders[0]) for some in _sliced(text.fill_null(""))])
+        text = text.fill_null("")
+        return _by_slices(text, pc.binary_length(text), lambda some: _ids_by_row(some, encoders[0]))
 
     return texts.withColumn(out_col, ids_of(text_col))
 
@@ -145,11 +148,20 @@ def frequent_words(docs: DataFrame, text_col: str = "text", most: int = TABLE_WO
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text", out_col: str = "ids",
                  table_words: int = TABLE_WORDS) -> DataFrame:
     """``docs`` with the token ids of each text, as the tokenizer gives them for the whole text without special tokens added."""
+    small_batches(docs.sparkSession)
     frequent = _with_ids(frequent_words(docs, text_col, table_words), tokenizer, {}, "word", "ids").select("word", "ids").toArrow()
     table = {word: array("i", ids).tobytes() for word, ids in zip(*(frequent.column(c).to_pylist() for c in ("word", "ids")), strict=True)}
     return _with_ids(docs, tokenizer, table, text_col, out_col)
 
 
+def _joined_pieces(ids: pa.Array, pieces: pa.Array) -> pa.Array:
+    """The pieces of each row's ids in one text; the last piece, null, stands for all ids outside the vocabulary."""
+    flat = ids.flatten().to_numpy()
+    known = np.where((flat >= 0) & (flat < len(pieces)), flat, np.int32(len(pieces) - 1))
+    ends = np.append(np.int32(0), np.cumsum(pc.list_value_length(ids).to_numpy(), dtype=np.int32))
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), pieces.take(pa.array(known))), " ")
+
+
 def decode_ids(encoded: DataFrame, tokenizer: Tokenizer, ids_col: str = "ids", out_col: str = "decoded") -> DataFrame:
     """``encoded`` with the pieces of each row's ids, joined by spaces; null if an id lies outside the vocabulary."""
     pieces = [tokenizer.id_to_token(i) for i in range(max(tokenizer.get_vocab().values(), default=-1) + 1)]
@@ -160,13 +172,10 @@ def decode_ids(encoded: DataFrame, tokenizer: Tokenizer, ids_col: str = "ids", o
     def text_of(ids: pa.Array) -> pa.Array:
         if not tables:
             tables.append(pa.array([*sent.value, None], pa.string()))
-        flat = ids.flatten().to_numpy(zero_copy_only=False)
-        known = np.where((flat >= 0) & (flat < len(tables[0])), flat, len(tables[0]) - 1)
-        ends = np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy(), dtype=np.int64)).astype(np.int32)
-        found = pa.ListArray.from_arrays(pa.array(ends), tables[0].take(pa.array(known)))
-        return pc.binary_join(found, " ")
+        return _by_slices(ids, pc.list_value_length(ids), lambda some: _joined_pieces(some, tables[0]))
 
-    return encoded.withColumn(out_col, text_of(ids_col))
+    # coalesce() keeps Spark from chaining this function to the one behind the ids, which would then run twice
+    return encoded.withColumn(out_col, text_of(F.coalesce(ids_col, F.array().cast("array<int>"))))
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
