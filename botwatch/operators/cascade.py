@@ -1,44 +1,36 @@
-"""The adaptive serving cascade as one aggregate and k lookups.
+"""The adaptive serving cascade, decided once for each distinct key.
 
 Sequentially: an edit whose key hits the filter is blocked; otherwise it is
 emitted, as a bot when its score is above the threshold, and a bot's key is
 added to the filter. A blocked edit's bits are all set already, so adding it
 too would change nothing; hence the filter before edit ``e`` is the seed plus
 the bits of every earlier edit scoring above the threshold, blocked or not.
-So each bit gets the arrival position (``seq``) of the first such edit that
-sets it (a hash aggregate; seed bits count as set from the start), and an edit
-is blocked exactly when each of its k bits was first set before it.
-
-Rows sharing ``seq`` need an order among themselves. Whole copies are
-collapsed and the first copy decides; each further copy repeats that decision,
-except that after a 'bot' the copy hits the bits just set and is blocked.
-When such rows differ (their derived keys do), a tiebreak column orders them
-and a bit first set at the same ``seq`` counts as set only if one of the
-earlier rows of that ``seq`` set it, which is worked out among those rows alone.
+So each bit is first set by the earliest such edit of any key that has it
+(seed bits count as set from the start), and a key is blocked from the moment
+on at which the last of its k bits is set.
+
+Accounts repeat, so keys are hashed and looked up once each, whatever the
+number of their edits and the size of the filter; one join on the key then
+compares each edit with that moment.
+
+Arrivals are ordered by ``seq``. Whole copies of a row share it; they are
+collapsed and the first copy decides. Each further copy repeats that decision,
+except that after a 'bot' the copy hits the bits just set and is blocked. Where
+such rows differ (their derived keys do), a tiebreak column orders them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botwatch.functions.murmur import bloom_positions
 from botwatch.operators.bloom import BloomShape, set_bit_positions
 
 BLOCKED, BOT, HUMAN = "blocked", "bot", "human"
-DENSE_MAX_POSITIONS = 1 << 20  # first-set orders of filters up to 1 Mbit travel as one dense literal
 SEED_ORDER = -(2 ** 63)
 
 
-def dense_first_set(fs: DataFrame, shape: BloomShape) -> Column:
-    """Scalar subquery: for every bit position, the arrival order that first set it (null if never)."""
-    spark = fs.sparkSession
-    full = (spark.range(0, shape.m).withColumnRenamed("id", "pos")
-            .join(fs.select("pos", "first_seq"), "pos", "left"))
-    return full.select(F.transform(F.array_sort(F.collect_list(F.struct("pos", "first_seq"))),
-                                   lambda x: x["first_seq"])).scalar()
-
-
 def collapse_copies(edits: DataFrame, cols: list[str]) -> DataFrame:
     """One row per distinct row with ``copies`` = how many rows repeat it (copies share ``seq``).
 
@@ -53,7 +45,7 @@ def decide(edits: DataFrame, key_col: str, score_col: str, seed_words: DataFrame
            first_extra: tuple = (), tiebreak: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Decide every arrival; returns (decided arrivals, first-set bits).
 
-    ``edits`` holds ``seq``, the key, the score and any ``carry`` columns.
+    ``edits`` holds ``seq``, the key (null read as ''), the score and any ``carry`` columns.
     Arrivals are ordered by (``seq``, ``tiebreak``). Without a tiebreak, rows
     sharing ``seq`` must be whole copies: they are collapsed to one row with
     ``copies``, ``first_decision`` (the first copy) and ``copy_decision``
@@ -64,56 +56,32 @@ def decide(edits: DataFrame, key_col: str, score_col: str, seed_words: DataFrame
     set the bit (null for seed bits).
     """
     cols = ["seq", key_col, score_col, *carry]
-    hashed = edits.select(*cols, *([tiebreak] if tiebreak else [])).withColumn(
-        "_pos", bloom_positions(key_col, shape.m, shape.k))
     if tiebreak is None:
-        # Positions are hashed before the copies are collapsed, so the aggregate's
-        # shuffle output (hashes included) is shared by every branch that reads it.
-        d = collapse_copies(hashed, [*cols, "_pos"]).withColumn("_prior", F.array().cast("array<bigint>"))
+        d = collapse_copies(edits.select(*cols), cols).withColumn("_turn", F.lit(0).cast("bigint"))
     else:
-        # Rows sharing ``seq`` are ordered by the tiebreak; positions set by earlier such rows
-        # that score above the threshold are collected from those few rows alone.
-        w = (Window.partitionBy("seq").orderBy(tiebreak)
-             .rowsBetween(Window.unboundedPreceding, -1))
-        setting = F.when(F.col(score_col) > F.lit(threshold), F.col("_pos")).otherwise(
-            F.array().cast("array<bigint>"))
-        d = (hashed.repartition("seq").withColumn("copies", F.lit(1).cast("bigint"))
-             .withColumn("_prior", F.flatten(F.collect_list(setting).over(w))).drop(tiebreak))
-    cand = (d.filter(F.col(score_col) > F.lit(threshold))
-            .select("seq", *first_extra, F.explode_outer("_pos").alias("pos")))
-    first_aggs = [F.min("seq").alias("first_seq"), *[F.min_by(c, "seq").alias(c) for c in first_extra]]
-    fs = cand.groupBy("pos").agg(*first_aggs)
+        d = edits.select(*cols, F.lit(1).cast("bigint").alias("copies"), F.col(tiebreak).cast("bigint").alias("_turn"))
+    order = F.struct("seq", "_turn")
+    d = d.withColumn("_key", F.coalesce(key_col, F.lit("")))
+
+    # One row for each key: the edit that first puts it into the filter, if any does, and its bits.
+    sets = F.when(F.col(score_col) > F.lit(threshold), order)
+    keys = (d.groupBy("_key").agg(F.min(sets).alias("_set"), *[F.min_by(c, sets).alias(c) for c in first_extra])
+            .withColumn("pos", bloom_positions("_key", shape.m, shape.k)))
+    bits = keys.filter(F.col("_set").isNotNull()).select(F.explode("pos").alias("pos"), "_set", *first_extra)
     if seed_words is not None:
-        seeds = set_bit_positions(seed_words).select(
-            F.col("bit_index").alias("pos"), F.lit(SEED_ORDER).cast("bigint").alias("seq"),
-            *[F.lit(None).alias(c) for c in first_extra])
-        fs = cand.unionByName(seeds).groupBy("pos").agg(*first_aggs)
-
-    def set_before(first: Column, pos: Column) -> Column:
-        earlier_copy = (first == F.col("seq")) & F.array_contains("_prior", pos)
-        return F.coalesce((first < F.col("seq")) | earlier_copy, F.lit(False))
-
-    if shape.m <= DENSE_MAX_POSITIONS:
-        dense = dense_first_set(fs, shape)
-        blocked = F.lit(True)
-        for j in range(shape.k):
-            pos = F.element_at("_pos", j + 1)
-            blocked = blocked & set_before(F.element_at(dense, (pos + 1).cast("int")), pos)
-        drop = []
-    else:
-        look = fs.select("pos", "first_seq")
-        blocked = F.lit(True)
-        for j in range(shape.k):
-            fj = look.select(F.col("pos").alias(f"_q{j}"), F.col("first_seq").alias(f"_s{j}"))
-            d = d.join(fj, F.element_at("_pos", j + 1) == F.col(f"_q{j}"), "left")
-            blocked = blocked & set_before(F.col(f"_s{j}"), F.element_at("_pos", j + 1))
-        drop = [*[f"_q{j}" for j in range(shape.k)], *[f"_s{j}" for j in range(shape.k)]]
-    d = d.withColumn("first_decision", F.when(blocked, F.lit(BLOCKED))
+        bits = bits.unionByName(set_bit_positions(seed_words).select(
+            F.col("bit_index").alias("pos"), F.struct(F.lit(SEED_ORDER).alias("seq"), F.lit(0).cast("bigint").alias("_turn")).alias("_set"),
+            *[F.lit(None).alias(c) for c in first_extra]))
+    first_set = bits.groupBy("pos").agg(F.min("_set").alias("_set"), *[F.min_by(c, "_set").alias(c) for c in first_extra])
+
+    wanted = keys.select("_key", F.explode("pos").alias("pos")).join(first_set.select("pos", "_set"), "pos", "left")
+    blocked_from = wanted.groupBy("_key").agg(F.when(F.count("_set") == F.count("*"), F.max("_set")).alias("_from"))
+    d = (d.join(blocked_from, "_key")
+         .withColumn("first_decision", F.when(F.col("_from") < order, F.lit(BLOCKED))
                      .when(F.col(score_col) > F.lit(threshold), F.lit(BOT)).otherwise(F.lit(HUMAN)))
-    d = d.drop("_pos", "_prior", *drop)
-    d = d.withColumn("copy_decision", F.when(F.col("first_decision") == BOT, F.lit(BLOCKED))
-                     .otherwise(F.col("first_decision")))
-    return d, fs
+         .withColumn("copy_decision", F.when(F.col("first_decision") == BOT, F.lit(BLOCKED)).otherwise(F.col("first_decision")))
+         .drop("_key", "_turn", "_from"))
+    return d, first_set.select("pos", F.col("_set.seq").alias("first_seq"), *first_extra)
 
 
 def expand_copies(decided: DataFrame, cols: list[str]) -> DataFrame:

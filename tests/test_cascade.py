@@ -1,7 +1,6 @@
 import random
 
 from botwatch.operators.bloom import BloomShape, build_words
-from botwatch.operators import cascade as cascade_module
 from botwatch.operators.cascade import cascade_decisions
 from tests.scalar_hash import positions
 
@@ -23,15 +22,10 @@ def sequential(rows, seed, m, k, threshold=0.2):
     return sorted(out)
 
 
-def run(spark, rows, seed, shape, dense=True):
+def run(spark, rows, seed, shape):
     seed_words = build_words(spark.createDataFrame([(s,) for s in seed], "u string"), "u", shape) if seed else None
-    old = cascade_module.DENSE_MAX_POSITIONS
-    cascade_module.DENSE_MAX_POSITIONS = old if dense else 0
-    try:
-        df = spark.createDataFrame(rows, SCHEMA)
-        got = cascade_decisions(df, "username", "score", seed_words, shape).collect()
-    finally:
-        cascade_module.DENSE_MAX_POSITIONS = old
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = cascade_decisions(df, "username", "score", seed_words, shape).collect()
     return sorted((r["seq"], r["decision"]) for r in got)
 
 
@@ -60,7 +54,6 @@ def test_equals_sequential_loop_with_collisions(spark):
         seed = rnd.sample(users[:25], 3)
         want = sequential(rows, seed, m, k)
         assert run(spark, rows, seed, BloomShape(m, k)) == want
-        assert run(spark, rows, seed, BloomShape(m, k), dense=False) == want
 
 
 def test_tiebreak_orders_rows_sharing_seq(spark):
@@ -83,12 +76,12 @@ def test_tiebreak_orders_rows_sharing_seq(spark):
             else:
                 want.append((i, "human"))
         df = spark.createDataFrame(ranked, SCHEMA + ", rank bigint, row_id bigint")
-        for dense in (True, False):
-            old = cascade_module.DENSE_MAX_POSITIONS
-            cascade_module.DENSE_MAX_POSITIONS = old if dense else 0
-            try:
-                got = cascade_decisions(df, "username", "score", None, BloomShape(m, k), tiebreak="rank",
-                                        carry=("row_id",)).collect()
-            finally:
-                cascade_module.DENSE_MAX_POSITIONS = old
-            assert sorted((r["row_id"], r["decision"]) for r in got) == want
+        got = cascade_decisions(df, "username", "score", None, BloomShape(m, k), tiebreak="rank", carry=("row_id",)).collect()
+        assert sorted((r["row_id"], r["decision"]) for r in got) == want
+
+
+def test_large_filters_are_decided_alike(spark):
+    """A filter of a billion bits takes no more room than its set bits."""
+    rows = [(0, "u1", 0.9), (1, "u1", 0.1), (2, None, 0.1), (3, "", 0.9), (4, None, 0.1), (5, "seeded", 0.9)]
+    want = ["bot", "blocked", "human", "bot", "blocked", "blocked"]
+    assert [d for _, d in run(spark, rows, ["seeded"], BloomShape(10**9, 7))] == want
