@@ -12,6 +12,7 @@ retried or restarted batch replaces its own output instead of adding to it.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,19 +21,22 @@ from pyspark.sql import functions as F
 from botwatch.functions import comment_keywords, edit_size, formatted_time, standin_score
 from botwatch.functions.score import ONLINE_THRESHOLD
 from botwatch.models.classifier import bot_probability, load_model
-from botwatch.operators.bloom import BloomShape, probe, set_bit_count, words_from_positions
-from botwatch.operators.cascade import BLOCKED, BOT, batch_start, decide, expand_copies
+from botwatch.operators.bloom import BloomShape, merge_words, probe, set_bit_count, words_from_bit_array, words_from_positions
+from botwatch.operators.cascade import BLOCKED, BOT, HUMAN, SEED_ORDER, batch_start, decide, expand_copies
 from botwatch.operators.metrics import label_counts
 from botwatch.operators.ranking import running_before
+from botwatch.plans.common import bot_filter_row
 from botwatch.plans.filters import DEFAULT_FILTER_ID, saved_filter
-from botwatch.plans.model import trained
+from botwatch.plans.model import train_bot_classifier, trained
 from botwatch.session import materialize, work_dir
-from botwatch.sources.feed import EDIT_FIELDS, keep_fraction, parse_payloads, payload_lines
+from botwatch.sources.artifacts import read_artifact, write_artifact
+from botwatch.sources.feed import EDIT_FIELDS, keep_fraction, parse_edits, parse_payloads, payload_lines
 from botwatch.sources.logs import SCORED_LOG_SCHEMA, TRAINING_LOG_SCHEMA, read_log, write_log
 from botwatch.sources.replay import replay_stream, write_replay
 from botwatch.sources.tables import CHANGE_LINES_SCHEMA, WIKI_EDITS_SCHEMA, read_table, valid_edits
 from botwatch.streaming.runner import FIVE_SECONDS, run_stream
 from botwatch.streaming.state import stream_title_interval as interval_state
+from botwatch.streaming.versions import GrowingTable
 
 log = logging.getLogger(__name__)
 REPLAY_CHUNKS = 3
@@ -56,6 +60,14 @@ def _batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
+def _batches_done(spark: SparkSession, path: str) -> int:
+    """How many batches have written under ``path``."""
+    try:
+        return int(spark.read.parquet(path).agg(F.max("batch_id")).collect()[0][0]) + 1
+    except AnalysisException:
+        return 0
+
+
 def stream_edit_lines(spark: SparkSession, folder: str, trigger: dict = FIVE_SECONDS) -> DataFrame:
     """Ingest the raw feed as a stream of lines in 5-second micro-batches, replayed from capture files."""
     root = work_dir(spark, "edit-lines")
@@ -191,56 +203,149 @@ def stream_cascade(spark: SparkSession, folder: str, filter_id: int = DEFAULT_FI
 
 def run_cascade(edits: DataFrame, seed_words: DataFrame, shape: BloomShape, saved_inserted: int, root: str,
                 trigger: dict = FIVE_SECONDS, threshold: float = ONLINE_THRESHOLD) -> DataFrame:
-    """The serving cascade on a stream of edits, with a filter version per batch.
+    """The serving cascade on a stream of edits with the score that follows from comments."""
+    edits = valid_edits(edits).select("seq", "username", "title", "epoch_s", "comment", "length_old", "length_new")
+    return serve_edits(edits, lambda batch: batch.withColumn("score", standin_score("comment")), seed_words, shape,
+                       saved_inserted, root, trigger, threshold).select("seq", "username", "score", "decision")
+
+
+def serve_edits(edits: DataFrame, add_score: Callable[[DataFrame], DataFrame], seed_words: DataFrame, shape: BloomShape,
+                saved_inserted: int, root: str, trigger: dict = FIVE_SECONDS, threshold: float = ONLINE_THRESHOLD,
+                stop_after_batches: int | None = None) -> DataFrame:
+    """Serve a stream of edits in order of ``seq``: gate on the filter, score, and add the accounts of bots to the filter.
 
-    Batch ``n`` reads filter version ``n - 1`` (the saved filter before the
-    first batch), decides its edits in arrival order, and overwrites filter
-    version ``n``, its decisions, its scored-log part and its insert/fill
-    stats. A retried or restarted batch recomputes the same outputs from the
-    same inputs, so nothing is added twice.
+    ``add_score`` adds the column ``score`` to a batch that has ``time_interval``, comment and lengths. Every edit comes
+    back with its score and decision, from ``root/decisions``. Each batch also writes the edits that it lets through to
+    ``root/scored-log`` (CSV with a header), the filter's inserts and fill to ``root/stats``, and its decisions and those
+    so far to ``root/counts``.
+
+    The filter is a ``GrowingTable`` of set bits: a batch starts from what the last one left and stores what it adds. A
+    retried or restarted batch recomputes the same outputs from the same inputs, so nothing is added twice.
     """
     spark = edits.sparkSession
-    edits = valid_edits(edits).select(
-        "seq", "username", "title", "epoch_s", "comment", "length_old", "length_new")
     edits = interval_state(edits, rank_col="arrival_rank")
+    filter_words = GrowingTable(spark, f"{root}/filter", "word_idx long, bits long", merge_words, seed_words)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         # The micro-batch is written once and read back: the cascade's several jobs then run as an
         # ordinary batch plan (adaptive partition coalescing applies) from a cut lineage.
         batch.write.mode("overwrite").parquet(f"{root}/input/batch_id={batch_id}")
-        batch = spark.read.parquet(f"{root}/input/batch_id={batch_id}")
-        if batch_id == 0:
-            words, inserted = seed_words, saved_inserted
-        else:
-            words = spark.read.parquet(f"{root}/filter/version={batch_id - 1}")
-            inserted = int(spark.read.parquet(f"{root}/stats/batch_id={batch_id - 1}").collect()[0]["inserted"])
-        scored = batch.withColumn("score", standin_score("comment"))
+        scored = add_score(spark.read.parquet(f"{root}/input/batch_id={batch_id}"))
+        before = spark.read.parquet(f"{root}/stats/batch_id={batch_id - 1}").collect()[0] if batch_id else None
+        inserted = before["inserted"] if before else saved_inserted
         carry = ("title", "epoch_s", "time_interval", "comment", "length_old", "length_new")
-        d, fs = decide(scored, "username", "score", words, shape, threshold, carry, tiebreak="arrival_rank")
-        d = d.persist()
+        d, fs = decide(scored, "username", "score", filter_words.before(batch_id), shape, threshold, carry, tiebreak="arrival_rank")
         rows = expand_copies(d, ["seq", "username", "score", *carry])
-        rows.select("seq", "username", "score", "decision").write.mode("overwrite").parquet(
-            f"{root}/decisions/batch_id={batch_id}")
-        new_words = words_from_positions(fs.select("pos"))
-        new_words.write.mode("overwrite").parquet(f"{root}/filter/version={batch_id}")
+        rows.write.mode("overwrite").parquet(f"{root}/decisions/batch_id={batch_id}")
+        rows = spark.read.parquet(f"{root}/decisions/batch_id={batch_id}")
+        filter_words.add(batch_id, words_from_positions(fs.filter(F.col("first_seq") != F.lit(SEED_ORDER)).select("pos")))
         emitted = rows.filter(F.col("decision") != BLOCKED).select(
             "title", F.col("epoch_s").alias("timestamp"), F.col("score").alias("is_bot_predicted"),
             "time_interval", "comment",
             edit_size().cast("bigint").alias("edit_size"), formatted_time("epoch_s").alias("formatted_time"))
         write_log(emitted, f"{root}/scored-log/batch_id={batch_id}", SCORED_LOG_SCHEMA, mode="overwrite")
-        added = rows.filter(F.col("decision") == BOT).count()
-        stored = spark.read.parquet(f"{root}/filter/version={batch_id}")
-        bits = stored.agg(set_bit_count(stored)).collect()[0][0]
-        spark.createDataFrame([(batch_id, inserted + added, bits / shape.m)],
+        new = rows.agg(F.count("*").alias("total"), F.count_if(F.col("decision") == BOT).alias("bots"),
+                       F.count_if(F.col("decision") == HUMAN).alias("humans")).collect()[0].asDict()
+        earlier = spark.read.parquet(f"{root}/counts/batch_id={batch_id - 1}").collect()[0] if batch_id else None
+        totals = spark.range(1).select(*[F.lit(new[c] + (earlier[c] if earlier else 0)).cast("bigint").alias(c) for c in COUNTS])
+        _store_counts(totals, f"{root}/counts/batch_id={batch_id}", batch_id, new)
+        words = filter_words.before(batch_id + 1)
+        bits = words.agg(set_bit_count(words)).collect()[0][0]
+        spark.createDataFrame([(batch_id, inserted + new["bots"], bits / shape.m)],
                               "batch_id long, inserted long, fill_ratio double").write.mode("overwrite").parquet(
             f"{root}/stats/batch_id={batch_id}")
-        d.unpersist()
 
     w = edits.writeStream.foreachBatch(step).option("checkpointLocation", f"{root}/checkpoint")
-    run_stream(w, trigger)
+    run_stream(w, trigger, stop_after_batches=stop_after_batches)
     return _batches(spark, f"{root}/decisions")
 
 
+def serve_raw_feed(spark: SparkSession, folder: str, filter_id: int = DEFAULT_FILTER_ID, trigger: dict = FIVE_SECONDS,
+                   model_path: str | None = None, restart_after: int | None = 1) -> DataFrame:
+    """Serve the replayed feed with a saved filter and the classifier of the training log (stopped and resumed once).
+
+    The classifier is trained first, unless ``model_path`` names a saved one.
+    """
+    root = work_dir(spark, "serve-feed")
+    if model_path is None:
+        train_bot_classifier(spark, folder, f"{root}/training")
+        model_path = f"{root}/training/model"
+    write_artifact(bot_filter_row(spark, folder, filter_id), f"{root}/artifact")
+    lines = _replay(spark, folder, "change_lines", root)
+    if restart_after:
+        run_serve_feed(lines, f"{root}/artifact", model_path, root, trigger, stop_after_batches=restart_after)
+    return run_serve_feed(lines, f"{root}/artifact", model_path, root, trigger)
+
+
+def run_serve_feed(lines: DataFrame, artifact_path: str, model_path: str, root: str, trigger: dict = FIVE_SECONDS,
+                   threshold: float = ONLINE_THRESHOLD, stop_after_batches: int | None = None) -> DataFrame:
+    """Serve a stream of feed lines: parse, gate on the filter, score with the saved classifier, grow the filter.
+
+    The filter starts from a saved JSON artifact. Every parsed edit comes back, by ``line_id``, with its interval, its bot
+    probability (null if it was blocked) and its decision. ``serve_edits`` says what else lies under ``root``.
+    """
+    artifact = read_artifact(lines.sparkSession, artifact_path)
+    saved = artifact.select("size", "hash_count", F.coalesce("inserted", F.lit(0)).alias("inserted")).collect()[0]
+    words, classifier = materialize(words_from_bit_array(artifact, ())), load_model(model_path)
+    edits = parse_edits(payload_lines(lines)).select(
+        F.col("line_id").alias("seq"), "username", "title", "epoch_s", "comment", "length_old", "length_new")
+
+    def add_probability(batch: DataFrame) -> DataFrame:
+        features = batch.withColumn("keywords", comment_keywords("comment")).withColumn("edit_size", edit_size())
+        return bot_probability(classifier, features, "score").select(*batch.columns, "score")
+
+    served = serve_edits(edits, add_probability, words, BloomShape(saved["size"], saved["hash_count"]), saved["inserted"], root,
+                         trigger, threshold, stop_after_batches)
+    return served.select(F.col("seq").alias("line_id"), "username", "time_interval",
+                         F.when(F.col("decision") != BLOCKED, F.col("score")).alias("probability"), "decision")
+
+
+def stream_hourly_activity(spark: SparkSession, folder: str, trigger: dict = FIVE_SECONDS, restart_after: int | None = 1) -> DataFrame:
+    """Edits per wiki and event hour of the replayed archive, each change once (stopped and resumed once)."""
+    root = work_dir(spark, "hourly-activity")
+    edits = _replay(spark, folder, "wiki_edits", root)
+    if restart_after:
+        run_hourly_activity(edits, root, trigger, stop_after_batches=restart_after)
+    return run_hourly_activity(edits, root, trigger)
+
+
+def run_hourly_activity(edits: DataFrame, root: str, trigger: dict = FIVE_SECONDS,
+                        stop_after_batches: int | None = None) -> DataFrame:
+    """``edits``, ``bot_edits`` and ``human_edits`` per ``wiki`` and ``hour_start`` of a stream of edits in order of ``seq``.
+
+    The state store keeps each change's first valid edit, so later deliveries of it change nothing. A batch brings the
+    changes that it touches; those first delivered after all earlier batches are new. Their hours, however old, get new
+    totals, which every batch publishes under ``root/updates``.
+    """
+    spark = edits.sparkSession
+    counts = ("edits", "bot_edits", "human_edits")
+    first = (valid_edits(edits).groupBy("rc_id")
+             .agg(F.min_by(F.struct("seq", "wiki", "epoch_s", "is_bot"), "seq").alias("first")).select("first.*"))
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("wiki", "hour_start").agg(*[F.sum(c).alias(c) for c in counts])
+
+    schema = "wiki string, hour_start timestamp, " + ", ".join(f"{c} long" for c in counts)
+    hours = GrowingTable(spark, f"{root}/hours", schema, summed)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        seen = spark.read.parquet(f"{root}/seen/batch_id={batch_id - 1}").collect()[0][0] if batch_id else None
+        new = batch if seen is None else batch.filter(F.col("seq") > F.lit(seen))
+        hour = F.timestamp_seconds(F.floor(F.col("epoch_s") / 3600) * 3600)
+        hours.add(batch_id, new.groupBy("wiki", hour.alias("hour_start")).agg(
+            F.count("*").alias("edits"), F.count_if("is_bot").alias("bot_edits"), F.count_if(~F.col("is_bot")).alias("human_edits")))
+        touched = new.select("wiki", hour.alias("hour_start")).distinct()
+        hours.before(batch_id + 1).join(touched, ["wiki", "hour_start"], "left_semi").write.mode("overwrite").parquet(
+            f"{root}/updates/batch_id={batch_id}")
+        batch.agg(F.greatest(F.max("seq"), F.lit(seen).cast("long")).alias("seq")).write.mode("overwrite").parquet(f"{root}/seen/batch_id={batch_id}")
+        batch.unpersist()
+
+    w = first.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", f"{root}/checkpoint")
+    run_stream(w, trigger, stop_after_batches=stop_after_batches)
+    return hours.before(_batches_done(spark, f"{root}/seen"))
+
+
 UNTIL_STATE = ("done_batches long, done_total long, done_bots long, done_humans long, last_done timestamp, "
                "open_start timestamp, open_total long, open_bots long, open_humans long, reached boolean")
 
@@ -309,11 +414,7 @@ def run_until_count(edits: DataFrame, root: str, limit: int = 40_000, seconds: i
 
     w = valid.writeStream.foreachBatch(step).option("checkpointLocation", f"{root}/checkpoint")
     run_stream(w, trigger, stop_when=lambda: flag["reached"])
-    try:
-        last_id = spark.read.parquet(f"{root}/state").agg(F.max("batch_id")).collect()[0][0]
-    except AnalysisException:
-        last_id = None
-    state = empty if last_id is None else previous(int(last_id) + 1)
+    state = previous(_batches_done(spark, f"{root}/state"))
     no_rows = spark.createDataFrame([], "batch_start timestamp, total long, bots long, humans long")
     state = fold(state, no_rows, final=True)
     return spark.createDataFrame([state[:5]], "batches long, total long, bots long, humans long, "

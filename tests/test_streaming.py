@@ -8,17 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from botwatch.operators.bloom import BloomShape, artifact_row, build_words
-from botwatch.functions import edit_size, formatted_time
-from botwatch.models.classifier import bot_probability
+from botwatch.functions import comment_keywords, edit_size, formatted_time
+from botwatch.models.classifier import BoostingParams, bot_probability, fit_classifier, load_model, save_model, train_vocabulary
 from botwatch.operators.intervals import title_interval
 from botwatch.plans import features, feed, filters, model, serving
+from botwatch.sources.artifacts import write_artifact
 from botwatch.sources.feed import keep_fraction, parse_payloads, payload_lines
+from botwatch.sources.logs import SCORED_LOG_SCHEMA, read_log
 from botwatch.sources.replay import replay_stream, write_replay
 from botwatch.sources.tables import read_table
 from botwatch.sources.tables import WIKI_EDITS_SCHEMA
 from botwatch.streaming import jobs
 from botwatch.streaming.runner import run_stream
+from botwatch.streaming.versions import GrowingTable
 from tests.conftest import assert_same_rows
+from tests.scalar_hash import positions
 
 NOW = {"availableNow": True}
 
@@ -159,3 +163,90 @@ def test_stream_scores_equal_batch_scores(spark, tables):
     got = jobs.stream_score_edits(spark, tables, trigger=NOW, model_path=path).toPandas()
     want = bot_probability(fitted, frame, "probability").select("seq", "probability").toPandas()
     assert_same_rows(got, want)
+
+
+def served_in_order(spark, tables, model_path):
+    """Every parsed edit with its decision by a plain loop over batch scores."""
+    e = title_interval(feed.parse_edits(spark, tables), order_col="line_id").withColumn("edit_size", edit_size())
+    e = bot_probability(load_model(model_path), e.withColumn("keywords", comment_keywords("comment")), "p")
+    bits, out = set(positions("LinkBot", 64, 2)), []
+    for r in e.orderBy("line_id").collect():
+        own = positions(r.username, 64, 2)
+        decision = "blocked" if bits.issuperset(own) else "bot" if r.p > 0.2 else "human"
+        if decision == "bot":
+            bits.update(own)
+        out.append((r.line_id, r.username, r.time_interval, None if decision == "blocked" else r.p, decision))
+    return out
+
+
+def test_served_feed_equals_a_plain_loop(spark, tables, tmp_path):
+    path, frame = f"{tmp_path}/model", model.model_frame(spark, tables)
+    frame = frame.withColumn("label", (F.col("keywords") != "generic_edit").cast("int"))
+    save_model(fit_classifier(frame, train_vocabulary(frame), BoostingParams(rounds=4, learning_rate=0.5)), path)
+    want = served_in_order(spark, tables, path)
+    assert {r[-1] for r in want} == {"blocked", "bot", "human"}
+    for restart in (None, 1):
+        got = jobs.serve_raw_feed(spark, tables, trigger=NOW, model_path=path, restart_after=restart)
+        assert got.columns == ["line_id", "username", "time_interval", "probability", "decision"]
+        assert sorted(map(tuple, got.collect())) == want
+
+    art = tmp_path / "artifact"
+    write_artifact(read_table(spark, tables, "bot_filters"), str(art))
+    lines = read_table(spark, tables, "change_lines")
+    files = write_replay(lines, "line_id", f"{tmp_path}/capture", chunks=3)
+    jobs.run_serve_feed(replay_stream(spark, f"{tmp_path}/capture", lines.schema, files), str(art), path, f"{tmp_path}/run", NOW)
+    counts = spark.read.parquet(f"{tmp_path}/run/counts").orderBy("batch_id").collect()
+    assert len(counts) == 3 and counts[-1].total == len(want) == sum(r.new_total for r in counts)
+    assert counts[-1].bots == sum(r[-1] == "bot" for r in want) and counts[-1].humans == sum(r[-1] == "human" for r in want)
+    logged = read_log(spark, f"{tmp_path}/run/scored-log", SCORED_LOG_SCHEMA)
+    assert logged.count() == sum(r[-1] != "blocked" for r in want)
+
+
+@pytest.mark.parametrize("chunks", [1, 4])
+def test_hourly_activity_counts_each_change_once(spark, tables, tmp_path, chunks):
+    """Made-up archive in which changes come again, some with another hour and label."""
+    edits = read_table(spark, tables, "wiki_edits")
+    again = edits.filter("rc_id % 3 = 0").withColumns({
+        "seq": F.col("seq") + 150_000_001, "epoch_s": F.col("epoch_s") - 7_200, "is_bot": ~F.col("is_bot")})
+    archive = edits.unionByName(again).withColumn("wiki", F.when(F.col("rc_id") % 2 == 0, "a").otherwise("b"))
+    first, want = {}, {}
+    for r in archive.orderBy("seq").collect():
+        if r.is_bot is not None and r.epoch_s is not None:
+            first.setdefault(r.rc_id, r)
+    for r in first.values():
+        row = want.setdefault((r.wiki, int(r.epoch_s // 3600)), [0, 0, 0])
+        for i, add in enumerate((1, r.is_bot, not r.is_bot)):
+            row[i] += add
+    files = write_replay(archive, "seq", f"{tmp_path}/capture", chunks=chunks)
+    stream = replay_stream(spark, f"{tmp_path}/capture", archive.schema, files)
+    if chunks > 1:
+        jobs.run_hourly_activity(stream, f"{tmp_path}/run", NOW, stop_after_batches=1)
+    got = jobs.run_hourly_activity(stream, f"{tmp_path}/run", NOW)
+    assert got.columns == ["wiki", "hour_start", "edits", "bot_edits", "human_edits"]
+    rows = got.withColumn("hour_start", F.unix_seconds("hour_start") / 3600).collect()
+    assert {(r.wiki, int(r.hour_start)): [r.edits, r.bot_edits, r.human_edits] for r in rows} == want
+    updates = spark.read.parquet(f"{tmp_path}/run/updates").collect()
+    latest = {(r.wiki, r.hour_start): r.edits for r in sorted(updates, key=lambda r: r.batch_id)}
+    assert latest == {(r.wiki, r.hour_start): r.edits for r in got.collect()}
+
+
+def test_growing_table_stays_small_and_repeats_batches(spark, tmp_path):
+    def summed(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    def addition(i):
+        return spark.createDataFrame([(i % 3, i)], "k long, n long")
+
+    table = GrowingTable(spark, str(tmp_path), "k long, n long", summed, addition(2), every=4)
+    total = {2: 2}
+    for i in range(18):
+        assert {r.k: r.n for r in table.before(i).collect()} == total
+        table.add(i, addition(i))
+        if i % 5 == 0:  # as after a failure
+            assert {r.k: r.n for r in table.before(i).collect()} == total
+            table.add(i, addition(i))
+        total[i % 3] = total.get(i % 3, 0) + i
+        if i == 9:  # as after a restart
+            table = GrowingTable(spark, str(tmp_path), "k long, n long", summed, addition(2), every=4)
+    assert {r.k: r.n for r in table.before(18).collect()} == total
+    assert len([*tmp_path.glob("*/batch_id=*")]) < 12
