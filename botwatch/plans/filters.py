@@ -175,7 +175,7 @@ def filter_fp_vs_theory(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("hit") & ~F.col("is_known_bot")).cast("bigint").alias("humans_hit"),
         F.count_if(~F.col("is_known_bot")).cast("bigint").alias("humans"))
     meta = read_table(spark, folder, "bot_filters").select("filter_id", "size", "hash_count", "inserted")
-    return counts.join(meta, "filter_id").select(
+    return meta.join(counts, "filter_id", "left").fillna(0, ["bots_hit", "bots", "humans_hit", "humans"]).select(
         "filter_id",
         false_positive_probability(F.col("size"), F.col("hash_count"), F.col("inserted")).alias("predicted_fp"),
         "bots_hit", "bots", "humans_hit", "humans",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 from botwatch.functions import comment_keywords, offline_bot
 from botwatch.models.classifier import (BoostingParams, bot_probability, fit_classifier, load_model, log_loss,
                                         rounds_used, save_model, token_column, train_vocabulary)
-from botwatch.operators.bloom import probe
-from botwatch.operators.metrics import classification_report
+from botwatch.operators.bloom import bloom_shape, build_words, probe
+from botwatch.operators.metrics import classification_report, confusion_counts, with_scores
 from botwatch.operators.splits import chronological_split
-from botwatch.plans.common import split_edits
+from botwatch.plans.common import scored_edits, split_edits
 from botwatch.plans.evaluation import METRIC_COLUMNS, train_bot_filter
 from botwatch.plans.filters import DEFAULT_FP_RATE
 from botwatch.session import materialize, work_dir
@@ -24,16 +25,24 @@ from botwatch.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+#: Days of a backtest whose classifiers are trained at the same time.
+DAYS_AT_ONCE = 4
 
-def model_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid edits with interval, keywords, size, the 0/1 label and the chronological split.
 
-    Copies of a row share ``seq``. The first has the gap to the edit before and the others 0, so their sum is
+def _model_inputs(edits: DataFrame) -> DataFrame:
+    """Scored edits with the 0/1 label and one interval for all copies of a row.
+
+    Copies share ``seq``. The first has the gap to the edit before and the others 0, so their sum is
     the gap that all of them get here, and with it the same features.
     """
     copies, gap = Window.partitionBy("seq"), F.col("time_interval")
-    e = (split_edits(spark, folder, interval=True).withColumn("label", F.col("is_bot").cast("int"))
-         .withColumn("time_interval", F.when(F.count("*").over(copies) == F.count(gap).over(copies), F.sum(gap).over(copies))))
+    return (edits.withColumn("label", F.col("is_bot").cast("int"))
+            .withColumn("time_interval", F.when(F.count("*").over(copies) == F.count(gap).over(copies), F.sum(gap).over(copies))))
+
+
+def model_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid edits with interval, keywords, size, the 0/1 label and the chronological split."""
+    e = _model_inputs(split_edits(spark, folder, interval=True))
     return materialize(e.select("seq", "username", "is_bot", "label", "split", "time_interval", "edit_size",
                                 "keywords", "score"))
 
@@ -132,6 +141,35 @@ def compare_model_and_filter(spark: SparkSession, folder: str, p: float = DEFAUL
         "detector", *METRIC_COLUMNS)
 
 
+def daily_retrain_backtest(spark: SparkSession, folder: str, params: BoostingParams = BoostingParams(),
+                           p: float = DEFAULT_FP_RATE, days_at_once: int = DAYS_AT_ONCE) -> DataFrame:
+    """What daily retraining would have caught: each day's edits judged by a classifier and an account filter of earlier days.
+
+    Each account's first day with a bot-labelled edit says from when on it is in the filter. Days are worked on side by
+    side, since the boosting rounds of one day leave most of a cluster idle; only their few counts reach the driver.
+    """
+    edits = _model_inputs(scored_edits(spark, folder, interval=True)).withColumn(
+        "day", F.date_from_unix_date(F.floor(F.col("epoch_s") / 86400).cast("int")))
+    edits = materialize(edits.select("username", "is_bot", "label", "day", "time_interval", "edit_size", "keywords"))
+    bots = materialize(edits.filter(F.col("is_bot") & F.col("username").isNotNull()).groupBy("username").agg(F.min("day").alias("since")))
+    sizes = edits.groupBy("day").agg(F.count("*").alias("edits")).orderBy("day").collect()
+
+    def judge(i: int) -> list[tuple]:
+        day = sizes[i].day
+        train, known = edits.filter(F.col("day") < F.lit(day)), bots.filter(F.col("since") < F.lit(day))
+        shape = bloom_shape(known.count(), p)
+        test = probe(edits.filter(F.col("day") == F.lit(day)), "username", build_words(known, "username", shape), shape)
+        scored = bot_probability(fit_classifier(train, train_vocabulary(train), params), test, "q")
+        both = scored.select("is_bot", offline_bot("q").alias("model"), F.col("hit").alias("filter"))
+        counts = both.unpivot("is_bot", ["model", "filter"], "detector", "pred").groupBy("detector").agg(
+            *confusion_counts("pred", "is_bot")).collect()
+        return [(day, r.detector, sum(s.edits for s in sizes[:i]), r.tp, r.fp, r.tn, r.fn) for r in counts]
+
+    with ThreadPoolExecutor(days_at_once) as pool:
+        rows = [row for found in pool.map(judge, range(1, len(sizes))) for row in found]
+    return with_scores(spark.createDataFrame(rows, "day date, detector string, train_edits long, tp long, fp long, tn long, fn long"))
+
+
 def train_bot_classifier(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Train from the CSV training log, report log-loss, save the model and return test metrics."""
     root = path or work_dir(spark, "training-run")

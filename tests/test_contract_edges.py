@@ -30,6 +30,13 @@ def test_filter_without_bots_reports_one_key(spark, sf0001, tmp_path):
     assert evaluation.holdout_filter_evaluation(spark, str(tmp_path)).first().n == 1
 
 
+def test_filters_are_listed_without_any_names(spark, sf0001, tmp_path):
+    spark.read.parquet(f"{sf0001}/bot_filters.parquet").write.parquet(f"{tmp_path}/bot_filters.parquet")
+    spark.read.parquet(f"{sf0001}/wiki_edits.parquet").filter("username IS NULL").write.parquet(f"{tmp_path}/wiki_edits.parquet")
+    rows = filters.filter_fp_vs_theory(spark, str(tmp_path)).collect()
+    assert len(rows) == 5 and all((r.bots, r.humans, r.observed_fp) == (0, 0, None) for r in rows)
+
+
 def test_a_cluster_needs_a_shared_folder(monkeypatch):
     monkeypatch.setattr(session, "_has_checkpoint", lambda spark: False)
     with pytest.raises(ValueError, match="share"):

@@ -2,8 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from botwatch.models.classifier import bot_probability, load_model
+from botwatch.models.classifier import BoostingParams, bot_probability, load_model
+from botwatch.operators.bloom import bloom_shape
 from botwatch.plans import model
+from botwatch.sources.tables import read_table
+from tests.scalar_hash import positions
 
 
 def test_classifier_quality_and_round_trip(spark, sf001):
@@ -41,3 +44,39 @@ def test_unflagged_accounts_sum_up_the_scored_edits(spark, sf0001):
     got = model.unflagged_bot_accounts(spark, sf0001, model_path=path).collect()
     assert {r["username"]: (r["edits"], r["bot_like_edits"], round(r["mean_probability"], 9)) for r in got} == want
     assert all(r["suspected"] == (r["mean_probability"] >= 0.5) for r in got)
+
+
+def filter_by_day(edits):
+    """Counts of a filter of all bots of earlier days, for each day but the first, in plain Python."""
+    by_day = {}
+    for r in edits:
+        if r.is_bot is not None and r.epoch_s is not None:
+            by_day.setdefault(int(r.epoch_s // 86400), []).append(r)
+    bots, seen, out = set(), 0, {}
+    for day, rows in sorted(by_day.items()):
+        if seen:
+            shape = bloom_shape(len(bots), 0.1)
+            bits = {p for name in bots for p in positions(name, shape.m, shape.k)}
+            pairs = [(bits.issuperset(positions(r.username or "", shape.m, shape.k)), r.is_bot) for r in rows]
+            out[day] = (seen, *(pairs.count(x) for x in ((True, True), (True, False), (False, False), (False, True))))
+        seen += len(rows)
+        bots |= {r.username for r in rows if r.is_bot and r.username is not None}
+    return out
+
+
+def test_backtest_judges_each_day_by_earlier_ones(spark, sf0001, tmp_path):
+    edits = read_table(spark, sf0001, "wiki_edits")
+    cut = edits.filter("epoch_s < 1772755200 OR epoch_s IS NULL")  # without the last days
+    cut.write.parquet(f"{tmp_path}/wiki_edits.parquet")
+    found = {}
+    for folder in (sf0001, str(tmp_path)):
+        rows = model.daily_retrain_backtest(spark, folder, BoostingParams(rounds=2)).withColumn("day", F.unix_date("day")).collect()
+        want = filter_by_day(read_table(spark, folder, "wiki_edits").collect())
+        found[folder] = {r.day: (r.train_edits, r.tp, r.fp, r.tn, r.fn) for r in rows if r.detector == "filter"}
+        assert found[folder] == want and len(rows) == 2 * len(want)
+        models = [r for r in rows if r.detector == "model"]
+        right, total = sum(r.tp + r.tn for r in models), sum(r.tp + r.tn + r.fp + r.fn for r in models)
+        bots = sum(r.tp + r.fn for r in models)
+        assert right > max(bots, total - bots)
+    assert 0 < len(found[str(tmp_path)]) < len(found[sf0001])
+    assert found[str(tmp_path)].items() <= found[sf0001].items()
