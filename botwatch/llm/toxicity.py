@@ -7,10 +7,11 @@ forms of a toxic word still resemble those seen. A word's evidence is how much
 likelier the toxic model finds it, beyond a margin that ordinary words stay
 under; a document's is the mean over its words.
 
-Labelled documents fall into folds. A document is scored by a model that has not
-seen its fold, and the point where evidence counts as toxic is chosen on such
-scores. The labels are sampled down to ``MAX_LABELS`` rows if there are more; every
-n-gram of their words is counted.
+One model scores all documents, so equal texts score alike whatever their ids. Folds
+only serve to choose the point where evidence counts as toxic: there, labelled documents
+are scored by a model that has not seen their fold. The labels are sampled down to
+``MAX_LABELS`` rows if there are more, which bounds the model; every n-gram of their words
+is counted.
 
 Null and empty texts, and those without letters, score 0. Null labels are left
 out; repeated label rows count once.
@@ -28,7 +29,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botwatch.llm.texts import read_documents, small_batches
-from botwatch.session import materialize
 from botwatch.sources.tables import read_table
 
 ORDER = 4
@@ -37,9 +37,8 @@ MARGIN = 2.0
 FOLDS = 4
 HELD_OUT = 2
 
-#: Labelled rows used at most (the lowest by a hash of their id), and n-grams kept at most (the most frequent).
-MAX_LABELS = 1_000_000
-MAX_GRAMS = 1_000_000
+#: Labelled rows used at most, the lowest by a hash of their id.
+MAX_LABELS = 250_000
 
 #: A document with evidence at the chosen point scores this.
 TOXIC_SCORE = 0.3
@@ -66,11 +65,9 @@ def gram_counts(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS
     return words.select("toxic", "fold", "n", F.explode(grams).alias("gram")).groupBy("gram", "toxic", "fold").agg(F.sum("n").alias("n"))
 
 
-def collect_counts(counts: DataFrame, max_grams: int = MAX_GRAMS) -> list:
-    """The counts of at most ``max_grams`` n-grams as rows; rarer ones are left to the backoff."""
-    wide = counts.groupBy("gram").agg(
-        F.sum("n").alias("total"), F.collect_list(F.struct("toxic", "fold", "n")).alias("by"))
-    return wide.orderBy(F.desc("total"), "gram").limit(max_grams).select("gram", "by").collect()
+def collect_counts(counts: DataFrame) -> list:
+    """The counts of all n-grams as rows (``gram``, ``by``); the sample of labels bounds them."""
+    return counts.groupBy("gram").agg(F.collect_list(F.struct("toxic", "fold", "n")).alias("by")).orderBy("gram").collect()
 
 
 class SharedBackoff:
@@ -145,10 +142,10 @@ class WordEvidence(dict):
         return found
 
 
-def evidence(docs: DataFrame, rows: list, text: Column, fold: Column) -> Column:
-    """Mean evidence of a text's words under the model that has not seen ``fold`` (null: all folds)."""
+def evidence(docs: DataFrame, rows: list, text: Column, fold: Column | None = None) -> Column:
+    """Mean evidence of a text's words under the model of all folds, or under that which has not seen ``fold``."""
     small_batches(docs.sparkSession)
-    folds = [None, *(f for f in range(FOLDS) if f != HELD_OUT)]
+    folds = [None] if fold is None else [f for f in range(FOLDS) if f != HELD_OUT]
     sent = docs.sparkSession.sparkContext.broadcast({f: log_ratios(rows, f) for f in folds})
     known: dict[int | None, WordEvidence] = {}  # for each Python worker
 
@@ -162,7 +159,7 @@ def evidence(docs: DataFrame, rows: list, text: Column, fold: Column) -> Column:
             out.append(sum(map(known[f].__getitem__, words)) / len(words) if words else 0.0)
         return pa.array(out, type=pa.float64())
 
-    return mean(text, fold)
+    return mean(text, F.lit(None).cast("int") if fold is None else fold)
 
 
 def toxic_point(scored: DataFrame) -> float:
@@ -187,11 +184,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` for each document."""
     rows = collect_counts(gram_counts(docs, labels))
     fold = fold_of(F.col("doc_id"))
-    seen_fold = F.when(fold != HELD_OUT, fold).cast("int")
-    scored = materialize(docs.select("doc_id", F.coalesce(fold == HELD_OUT, F.lit(False)).alias("held_out"),
-                                     evidence(docs, rows, F.col("text"), seen_fold).alias("evidence")))
+    scored = docs.select("doc_id", F.coalesce(fold == HELD_OUT, F.lit(False)).alias("held_out"),
+                         evidence(docs, rows, F.col("text")).alias("evidence"))
     known = labels.filter("toxic IS NOT NULL").select("doc_id", "toxic").distinct()
-    point = toxic_point(scored.filter("NOT held_out").join(known, "doc_id"))
+    unseen = docs.select("doc_id", "text").join(known, "doc_id").filter(fold != HELD_OUT)
+    point = toxic_point(unseen.select("toxic", evidence(docs, rows, F.col("text"), fold.cast("int")).alias("evidence")))
     score = F.col("evidence") / (F.col("evidence") + point * (1 - TOXIC_SCORE) / TOXIC_SCORE)
     return (scored.withColumn("score", score)
             .select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")))
