@@ -15,12 +15,18 @@ with equal sets are one class from then on.
    shares enough with a larger component, it is compared with all sets of that. Classes
    of small components meet at the first element they share, so a set is sent to a few
    places, however many it is compared with.
+4. *Families.* An element that many components hold (``HOT``) would bring together all
+   their classes once for each such element. Hot elements that occur in one prefix form a
+   family instead, so each class belongs to one family at most, and is compared there with
+   all others once.
 
 Sets are compared through prefix trees. A block of sets, most frequent elements first,
 forms a tree whose branches share what the sets have in common; a set is looked up by
 walking the tree, summing the overlap once for each shared part, and leaving a branch as
-soon as the elements that remain can't reach the similarity any more. Blocks have a
-fixed size, and large groups take a grid of blocks.
+soon as the elements that remain can't reach the similarity any more. All sets to look up
+in a block walk its tree together. Blocks have a fixed size, and large groups take a grid
+of blocks. A block reports which sets belong together, at most one link for each set,
+however many of them are similar.
 
 A text of fewer words than a shingle is one shingle of its own. Null texts and those
 without words have an empty set and no links. Repeated rows and equal ids are allowed.
@@ -53,11 +59,17 @@ MIN_HASHES = 3
 #: Components of at most so many sets are compared set by set, where two sets first agree.
 SMALL = 8
 
+#: Elements that more components hold are left to the families.
+HOT = 16
+
+#: Bytes of the table that says which of the sets looked up hold which elements of a tree.
+HELD_BYTES = 32_000_000
+
 _FACTORS = mixed(np.arange(1, SHINGLE + 2, dtype=np.uint64)) | np.uint64(1)
 _SEEDS = mixed(np.arange(100, 100 + MIN_HASHES, dtype=np.uint64))
 
 
-def similar(common: int, a: int, b: int) -> bool:
+def similar(common: int | np.ndarray, a: int | np.ndarray, b: int | np.ndarray) -> bool | np.ndarray:
     """Whether sets of ``a`` and ``b`` elements with so many in common reach the similarity."""
     return 100 * common >= 75 * (a + b - common)
 
@@ -191,51 +203,80 @@ class PrefixTree:
             at = stop
         return first[depth:end], end, min(sizes), max(sizes), ends, branches
 
-    def similar_to(self, s: np.ndarray) -> list[int]:
-        """Names of the tree's sets that are similar to ``s``."""
-        held = np.zeros(len(self.elements), dtype=bool)
-        place = np.minimum(np.searchsorted(self.elements, s), len(self.elements) - 1)
-        held[self.rank[place[self.elements[place] == s]]] = True
-        found, todo = [], [(self.root, 0)]
+    def similar_to(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Every similar pair: the index of one of ``sets``, and the name of a set in the tree."""
+        at_once = max(1, HELD_BYTES // len(self.elements))
+        found = [self._walk(sets[i:i + at_once], i) for i in range(0, len(sets), at_once)]
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+    def _walk(self, sets: list[np.ndarray], offset: int) -> tuple[np.ndarray, np.ndarray]:
+        held = np.zeros((len(self.elements), len(sets)), dtype=bool)
+        for i, s in enumerate(sets):
+            place = np.minimum(np.searchsorted(self.elements, s), len(self.elements) - 1)
+            held[self.rank[place[self.elements[place] == s]], i] = True
+        sizes = np.array([len(s) for s in sets], dtype=np.int64)
+        probes, names = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+        todo = [(self.root, np.arange(len(sets)), np.zeros(len(sets), dtype=np.int64))]
         while todo:
-            (part, end, smallest, largest, ends, branches), common = todo.pop()
-            if 4 * len(s) < 3 * smallest or 4 * largest < 3 * len(s):
+            (part, end, smallest, largest, ends, branches), active, common = todo.pop()
+            n = sizes[active]
+            common = common + np.count_nonzero(held[part] if len(active) == len(sets) else held[part[:, None], active], axis=0)
+            best = np.maximum(smallest, np.minimum(largest, n + end - common))  # the size below at which most could agree
+            likely = (4 * n >= 3 * smallest) & (4 * largest >= 3 * n) & similar(np.minimum(common + best - end, n), n, best)
+            active, common, n = active[likely], common[likely], n[likely]
+            if not len(active):
                 continue
-            common += int(np.count_nonzero(held[part]))
-            best = max(smallest, min(largest, len(s) + end - common))  # the size below at which most could agree
-            if not similar(min(common + best - end, len(s)), len(s), best):
-                continue
-            if ends and similar(common, len(s), end):
-                found += ends
-            todo += [(b, common) for b in branches]
-        return found
+            if ends:
+                hits = active[similar(common, n, end)] + offset
+                probes.append(np.repeat(hits, len(ends)))
+                names.append(np.tile(np.array(ends, dtype=np.int64), len(hits)))
+            todo += [(branch, active, common) for branch in branches]
+        return np.concatenate(probes), np.concatenate(names)
+
+
+def _together(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The links ``a``-``b`` with at most one for each node: to the smallest node that it is connected with."""
+    nodes, place = np.unique(np.concatenate((a, b)), return_inverse=True)
+    a, b = np.split(place, 2)
+    least = np.arange(len(nodes))
+    while True:
+        before, lower = least, np.minimum(least[a], least[b])
+        least = least.copy()
+        np.minimum.at(least, a, lower)
+        np.minimum.at(least, b, lower)
+        least = least[least]
+        if (least == before).all():
+            break
+    linked = least != np.arange(len(nodes))
+    return nodes[linked], nodes[least[linked]]
 
 
 def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links from rows sorted by block, each block's tree before the sets to look up in it."""
-    block, names, sets, tree = None, [], [], None
+    block, tree, probes = None, ([], []), ([], [])
+
+    def links() -> Iterator[pa.RecordBatch]:
+        if tree[0] and probes[0]:
+            found, names = PrefixTree(*tree).similar_to(probes[1])
+            a, b = _together(np.array(probes[0], dtype=np.int64)[found], names)
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
     for batch in batches:
         keys = list(zip(*(batch.column(c).to_pylist() for c in ("part", "row", "col")), strict=True))
         lists = batch.column("elements")
         bounds, values = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint64)
-        a, b = [], []
         for i, (key, probe, name) in enumerate(zip(keys, batch.column("probe").to_pylist(), batch.column("set").to_pylist(), strict=True)):
-            s = values[bounds[i]:bounds[i + 1]]
             if key != block:
-                block, names, sets, tree = key, [], [], None
-            if not probe:
-                names.append(name)
-                sets.append(s.copy())
-            elif names:
-                tree = tree or PrefixTree(names, sets)
-                found = tree.similar_to(s)
-                a += [name] * len(found)
-                b += found
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+                yield from links()
+                block, tree, probes = key, ([], []), ([], [])
+            names, sets = probes if probe else tree
+            names.append(name)
+            sets.append(values[bounds[i]:bounds[i + 1]].copy())
+    yield from links()
 
 
 def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Similar pairs ``a``, ``b`` between the sets to look up (``probe``) and the others of each ``part``."""
+    """Links ``a``, ``b`` that connect what is similar between the sets to look up (``probe``) and the others of each ``part``."""
     blocks = members.groupBy("part").agg(
         F.ceil(F.count_if(~F.col("probe")) / BLOCK).alias("rows"), F.ceil(F.count_if("probe") / BLOCK).alias("cols"))
     own = F.pmod(F.xxhash64("set"), F.when(F.col("probe"), F.col("cols")).otherwise(F.col("rows")))
@@ -267,6 +308,13 @@ def _candidate_sets(docs: DataFrame, classes: DataFrame, text_col: str) -> DataF
                                          "set long, elements array<long>, prefix array<long>, least array<long>"))
 
 
+def _families(held: DataFrame) -> DataFrame:
+    """``set`` and ``part``, the same for all sets connected by elements that they hold."""
+    least = materialize(held.groupBy("set").agg(F.min("element").alias("least")))
+    merged = connected_components(held.join(least, "set").select(F.col("element").alias("a"), F.col("least").alias("b")).distinct())
+    return least.join(merged, F.col("least") == F.col("node"), "left").select("set", F.coalesce("root", "least").alias("part"))
+
+
 def _similar_sets(sets: DataFrame) -> DataFrame:
     """``node`` and ``root`` for each set with a similar one."""
     keyed = sets.select("set", F.posexplode("least").alias("nth", "least"))
@@ -283,8 +331,11 @@ def _similar_sets(sets: DataFrame) -> DataFrame:
                         .select("set", "n", part.alias("part")))
     sizes = parts.groupBy("part").agg(F.count("*").alias("size"), F.min("n").alias("low"), F.max("n").alias("high"))
     held = sets.select("set", F.explode("prefix").alias("element")).join(parts.join(sizes, "part"), "set")
-    mixed_elements = held.groupBy("element").agg(F.min("part").alias("p"), F.max("part").alias("q")).filter("p <> q").select("element")
-    held = materialize(held.join(mixed_elements, "element", "left_semi"))
+    holders = held.select("element", "part").distinct().groupBy("element").agg(F.count("*").alias("parts")).filter("parts > 1")
+    held = materialize(held.join(holders, "element"))
+    families = _families(held.filter(F.col("parts") > HOT).select("set", "element"))
+    within = _links(families.withColumn("probe", F.explode(F.array(F.lit(True), F.lit(False)))), sets)
+    held = held.filter(F.col("parts") <= HOT)
     ahead = F.expr("struct(other_size, other) > struct(size, part)")
     mine = held.select("element", "set", "n", "part", "size")
     there = held.select("element", F.col("part").alias("other"), F.col("size").alias("other_size"), F.col("set").alias("other_set"),
@@ -304,7 +355,7 @@ def _similar_sets(sets: DataFrame) -> DataFrame:
                            .filter(F.col("shared") >= wanted).select("part", "set", "other_set"))
     met = _links(meetings.select("part", "set", F.lit(True).alias("probe")).unionByName(
         meetings.select("part", F.col("other_set").alias("set"), F.lit(False).alias("probe"))).distinct(), sets)
-    return connected_components(near.unionByName(rest).unionByName(met))
+    return connected_components(near.unionByName(rest).unionByName(met).unionByName(within))
 
 
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
