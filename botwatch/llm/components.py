@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botwatch.session import materialize
 
+#: Links that one task takes in a pass. Most graphs shrink to few links soon, and each task writes files of its own.
+LINKS_PER_TASK = 200_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the smallest node reachable) for each node of the links ``a``-``b``.
@@ -16,8 +21,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     when every node hangs on its root; their number grows with the logarithm of the longest chain.
     """
     edges = materialize(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
+    before, n = None, edges.count()
     while True:
+        edges = edges.coalesce(max(1, math.ceil(n / LINKS_PER_TASK)))
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -28,6 +34,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
-        before = state
+        before, n = state, state[0]
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
