@@ -57,6 +57,12 @@ def false_positive_probability(m: Column, k: Column, inserted: Column) -> Column
     return F.pow(1 - F.pow(1 - 1 / md, k.cast("double") * inserted.cast("double")), k.cast("double"))
 
 
+def estimated_keys(m: Column, k: Column, set_bits: Column) -> Column:
+    """How many distinct keys set so many bits, on average: ln(1 - set_bits/m) / (k ln(1 - 1/m)); null for a full filter."""
+    fill = set_bits.cast("double") / m
+    return F.when(set_bits == 0, F.lit(0)).when(set_bits < m, F.round(F.log1p(-fill) / (k * F.log1p(-1 / m)))).cast("bigint")
+
+
 def _bit(pos: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), (pos % 64).cast("int"))
 

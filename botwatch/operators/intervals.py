@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_RANGE = 2_000_000
+BEFORE_ALL = -(1 << 62)  # the range of times from before the first row
 
 
 def arrival_range_width(df: DataFrame, order_col: str = "seq",
@@ -34,7 +35,7 @@ def title_interval(edits: DataFrame, title_col: str = "title", order_col: str =
                    time_col: str = "epoch_s", out_col: str = "time_interval",
                    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
                    range_width: tuple[int, int] | None = None, rank_col: str | None = None,
-                   tie_col: str | None = None) -> DataFrame:
+                   tie_col: str | None = None, before: DataFrame | None = None) -> DataFrame:
     """Add ``out_col`` = time minus the time of the previous row of the same title by ``order_col``.
 
     Null titles form one group. The first row of a title gets null; copies that
@@ -42,10 +43,13 @@ def title_interval(edits: DataFrame, title_col: str = "title", order_col: str =
     (lowest value, width) overrides the automatic arrival ranges. ``rank_col``,
     when given, receives a number that orders copies of one ``order_col`` value
     the way the intervals did (the copy with the real gap comes first). ``tie_col`` orders rows that share ``order_col``.
+    ``before`` holds the last time (``time_col``) of titles that had edits earlier than all of these.
     """
     lo, width = range_width or arrival_range_width(edits, order_col, rows_per_range)
     d = edits.withColumn("_tr", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint"))
     last = d.groupBy(title_col, "_tr").agg(F.max_by(time_col, order_col).alias("_last"))
+    if before is not None:
+        last = last.unionByName(before.select(title_col, F.lit(BEFORE_ALL).alias("_tr"), F.col(time_col).alias("_last")))
     wt = Window.partitionBy(title_col).orderBy("_tr")
     marks = (last.select(title_col, "_tr", F.lag("_last").over(wt).alias(time_col))
              .filter(F.col(time_col).isNotNull())

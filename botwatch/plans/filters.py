@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from botwatch.functions import comment_keywords, edit_size, signature
 from botwatch.functions.murmur import murmur3_hashes, positions_from_hashes
 from botwatch.operators.bloom import (BloomShape, all_bits_set, artifact_row, bloom_shape, bloom_shape_columns,
-                                      build_words, dense_words, false_positive_probability, merge_words, probe,
+                                      build_words, dense_words, estimated_keys, false_positive_probability, merge_words, probe,
                                       set_bit_count, set_bit_positions, words_from_bit_array)
 from botwatch.operators.intervals import title_interval
 from botwatch.operators.metrics import one_row
@@ -182,6 +182,21 @@ def filter_fp_vs_theory(spark: SparkSession, folder: str) -> DataFrame:
         F.try_divide(F.col("humans_hit").cast("double"), F.col("humans").cast("double")).alias("observed_fp"))
 
 
+def filter_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """What each saved filter holds: its saved insert count, the keys its set bits stand for, and the archive's bots that hit.
+
+    Filters saved without a count still get the estimate. Where it is far above ``bots_hit``, the filter holds accounts
+    that the archive doesn't know as bots.
+    """
+    bots = probe_saved_filters(spark, folder, known_bots(read_valid_edits(spark, folder)))
+    hits = bots.groupBy("filter_id").agg(F.count_if("hit").alias("bots_hit"))
+    set_bits = F.aggregate("bit_array", F.lit(0).cast("bigint"), lambda n, bit: n + bit)
+    saved = read_table(spark, folder, "bot_filters").withColumn("set_bits", set_bits)
+    return saved.join(hits, "filter_id", "left").fillna(0, ["bots_hit"]).select(
+        "filter_id", F.col("inserted").cast("bigint").alias("inserted"), "set_bits",
+        estimated_keys(F.col("size"), F.col("hash_count"), F.col("set_bits")).alias("estimated_keys"), "bots_hit")
+
+
 def export_filter_artifact(spark: SparkSession, folder: str, p: float = DEFAULT_FP_RATE,
                            path: str | None = None) -> DataFrame:
     """Build the known-bot filter, save it as a JSON artifact with its insert count, read it back."""

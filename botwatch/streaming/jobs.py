@@ -2,7 +2,9 @@
 
 The ``run_`` functions take a streaming DataFrame from any source and a folder
 ``root`` for checkpoint and output; a new call with the same folder continues
-where the last one stopped. The functions that take a table folder replay its
+where the last one stopped. They end when the input is used up, unless ``live``
+is set: then they wait for more until their stop rule or another thread stops
+the query. The functions that take a table folder replay its
 table (``sources.replay``) through them to the end and return what the sink
 holds. Sinks are exactly-once: the file sink's commit log, or
 ``foreachBatch`` writes that overwrite a folder named by the batch id, so a
@@ -35,7 +37,7 @@ from botwatch.sources.logs import SCORED_LOG_SCHEMA, TRAINING_LOG_SCHEMA, read_l
 from botwatch.sources.replay import replay_stream, write_replay
 from botwatch.sources.tables import CHANGE_LINES_SCHEMA, WIKI_EDITS_SCHEMA, read_table, valid_edits
 from botwatch.streaming.runner import FIVE_SECONDS, run_stream
-from botwatch.streaming.state import stream_title_interval as interval_state
+from botwatch.streaming.state import batch_intervals, with_last_times
 from botwatch.streaming.versions import GrowingTable
 
 log = logging.getLogger(__name__)
@@ -60,6 +62,16 @@ def _batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
+def _interval_sink(edits: DataFrame, root: str, finish: Callable[[DataFrame], DataFrame], copies_alike: bool = False):
+    """Writer of a stream of edits that stores what ``finish`` makes of each batch with its title intervals."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        finish(batch_intervals(batch, copies_alike=copies_alike)).write.mode("overwrite").parquet(f"{root}/out/batch_id={batch_id}")
+        batch.unpersist()
+
+    return with_last_times(edits).writeStream.foreachBatch(store).option("checkpointLocation", f"{root}/checkpoint-out")
+
+
 def _batches_done(spark: SparkSession, path: str) -> int:
     """How many batches have written under ``path``."""
     try:
@@ -74,9 +86,9 @@ def stream_edit_lines(spark: SparkSession, folder: str, trigger: dict = FIVE_SEC
     return run_edit_lines(_replay(spark, folder, "change_lines", root), root, trigger)
 
 
-def run_edit_lines(lines: DataFrame, root: str, trigger: dict = FIVE_SECONDS) -> DataFrame:
+def run_edit_lines(lines: DataFrame, root: str, trigger: dict = FIVE_SECONDS, live: bool = False) -> DataFrame:
     """Store a stream of feed lines."""
-    run_stream(_parquet_sink(lines, root, "lines"), trigger)
+    run_stream(_parquet_sink(lines, root, "lines"), trigger, live=live)
     return lines.sparkSession.read.schema(lines.schema).parquet(f"{root}/lines")
 
 
@@ -86,7 +98,7 @@ def stream_parse_edits(spark: SparkSession, folder: str, trigger: dict = FIVE_SE
     return run_parse_edits(_replay(spark, folder, "change_lines", root), root, trigger)
 
 
-def run_parse_edits(lines: DataFrame, root: str, trigger: dict = FIVE_SECONDS) -> DataFrame:
+def run_parse_edits(lines: DataFrame, root: str, trigger: dict = FIVE_SECONDS, live: bool = False) -> DataFrame:
     """Valid edits of a stream of feed lines; rejected payloads lie under ``root/quarantine``."""
     parsed = parse_payloads(payload_lines(lines))
 
@@ -99,7 +111,7 @@ def run_parse_edits(lines: DataFrame, root: str, trigger: dict = FIVE_SECONDS) -
         batch.unpersist()
 
     w = parsed.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/checkpoint")
-    run_stream(w, trigger)
+    run_stream(w, trigger, live=live)
     return _batches(lines.sparkSession, f"{root}/edits")
 
 
@@ -114,11 +126,12 @@ def stream_title_interval(spark: SparkSession, folder: str, trigger: dict = FIVE
 
 
 def run_title_interval(edits: DataFrame, root: str, trigger: dict = FIVE_SECONDS,
-                       stop_after_batches: int | None = None) -> DataFrame:
+                       stop_after_batches: int | None = None, live: bool = False) -> DataFrame:
     """Title intervals of a stream of edits."""
-    out = interval_state(valid_edits(edits).select("seq", "title", "epoch_s")).select("seq", "title", "time_interval")
-    run_stream(_parquet_sink(out, root), trigger, stop_after_batches=stop_after_batches)
-    return edits.sparkSession.read.schema(out.schema).parquet(f"{root}/out")
+    w = _interval_sink(valid_edits(edits).select("seq", "title", "epoch_s"), root,
+                       lambda batch: batch.select("seq", "title", "time_interval"))
+    run_stream(w, trigger, stop_after_batches=stop_after_batches, live=live)
+    return _batches(edits.sparkSession, f"{root}/out")
 
 
 def stream_running_counts(spark: SparkSession, folder: str, trigger: dict = FIVE_SECONDS) -> DataFrame:
@@ -129,7 +142,7 @@ def stream_running_counts(spark: SparkSession, folder: str, trigger: dict = FIVE
     return counts.filter(F.col("batch_id") == F.lit(last)).select("total", "bots", "humans")
 
 
-def run_running_counts(edits: DataFrame, root: str, trigger: dict = FIVE_SECONDS) -> DataFrame:
+def run_running_counts(edits: DataFrame, root: str, trigger: dict = FIVE_SECONDS, live: bool = False) -> DataFrame:
     """``total``, ``bots`` and ``humans`` after each ``batch_id`` of a stream of edits, and those of the batch (``new_``)."""
     totals = valid_edits(edits).agg(*label_counts("is_bot"))
 
@@ -142,7 +155,7 @@ def run_running_counts(edits: DataFrame, root: str, trigger: dict = FIVE_SECONDS
 
     w = (totals.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", f"{root}/checkpoint"))
-    run_stream(w, trigger)
+    run_stream(w, trigger, live=live)
     return edits.sparkSession.read.parquet(f"{root}/totals")
 
 
@@ -163,11 +176,11 @@ def stream_drop_known_bots(spark: SparkSession, folder: str, filter_id: int = DE
 
 
 def run_drop_known_bots(edits: DataFrame, words: DataFrame, shape: BloomShape, root: str,
-                        trigger: dict = FIVE_SECONDS) -> DataFrame:
+                        trigger: dict = FIVE_SECONDS, live: bool = False) -> DataFrame:
     """Edits of a stream whose account misses the filter of ``words``."""
     edits = valid_edits(edits).select("seq", "username")
     kept = probe(edits, "username", words, shape).filter(~F.col("hit")).select("seq", "username")
-    run_stream(_parquet_sink(kept, root), trigger)
+    run_stream(_parquet_sink(kept, root), trigger, live=live)
     return edits.sparkSession.read.schema(kept.schema).parquet(f"{root}/out")
 
 
@@ -180,16 +193,18 @@ def stream_score_edits(spark: SparkSession, folder: str, trigger: dict = FIVE_SE
     return run_score_edits(_replay(spark, folder, "wiki_edits", root), model_path, root, trigger)
 
 
-def run_score_edits(edits: DataFrame, model_path: str, root: str, trigger: dict = FIVE_SECONDS) -> DataFrame:
+def run_score_edits(edits: DataFrame, model_path: str, root: str, trigger: dict = FIVE_SECONDS, live: bool = False) -> DataFrame:
     """Bot probabilities of a stream of edits by a saved classifier."""
     model = load_model(model_path)
     edits = valid_edits(edits).select(
         "seq", "title", "epoch_s", "comment", "length_old", "length_new")
-    feats = (interval_state(edits, copies_alike=True).withColumn("keywords", comment_keywords("comment"))
-             .withColumn("edit_size", edit_size()))
-    scored = bot_probability(model, feats, "probability").select("seq", "probability")
-    run_stream(_parquet_sink(scored, root), trigger)
-    return edits.sparkSession.read.schema(scored.schema).parquet(f"{root}/out")
+
+    def scored(batch: DataFrame) -> DataFrame:
+        features = batch.withColumn("keywords", comment_keywords("comment")).withColumn("edit_size", edit_size())
+        return bot_probability(model, features, "probability").select("seq", "probability")
+
+    run_stream(_interval_sink(edits, root, scored, copies_alike=True), trigger, live=live)
+    return _batches(edits.sparkSession, f"{root}/out")
 
 
 def stream_cascade(spark: SparkSession, folder: str, filter_id: int = DEFAULT_FILTER_ID,
@@ -202,16 +217,16 @@ def stream_cascade(spark: SparkSession, folder: str, filter_id: int = DEFAULT_FI
 
 
 def run_cascade(edits: DataFrame, seed_words: DataFrame, shape: BloomShape, saved_inserted: int, root: str,
-                trigger: dict = FIVE_SECONDS, threshold: float = ONLINE_THRESHOLD) -> DataFrame:
+                trigger: dict = FIVE_SECONDS, threshold: float = ONLINE_THRESHOLD, live: bool = False) -> DataFrame:
     """The serving cascade on a stream of edits with the score that follows from comments."""
     edits = valid_edits(edits).select("seq", "username", "title", "epoch_s", "comment", "length_old", "length_new")
     return serve_edits(edits, lambda batch: batch.withColumn("score", standin_score("comment")), seed_words, shape,
-                       saved_inserted, root, trigger, threshold).select("seq", "username", "score", "decision")
+                       saved_inserted, root, trigger, threshold, live=live).select("seq", "username", "score", "decision")
 
 
 def serve_edits(edits: DataFrame, add_score: Callable[[DataFrame], DataFrame], seed_words: DataFrame, shape: BloomShape,
                 saved_inserted: int, root: str, trigger: dict = FIVE_SECONDS, threshold: float = ONLINE_THRESHOLD,
-                stop_after_batches: int | None = None) -> DataFrame:
+                stop_after_batches: int | None = None, live: bool = False) -> DataFrame:
     """Serve a stream of edits in order of ``seq``: gate on the filter, score, and add the accounts of bots to the filter.
 
     ``add_score`` adds the column ``score`` to a batch that has ``time_interval``, comment and lengths. Every edit comes
@@ -223,13 +238,15 @@ def serve_edits(edits: DataFrame, add_score: Callable[[DataFrame], DataFrame], s
     retried or restarted batch recomputes the same outputs from the same inputs, so nothing is added twice.
     """
     spark = edits.sparkSession
-    edits = interval_state(edits, rank_col="arrival_rank")
+    edits = with_last_times(edits)
     filter_words = GrowingTable(spark, f"{root}/filter", "word_idx long, bits long", merge_words, seed_words)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         # The micro-batch is written once and read back: the cascade's several jobs then run as an
         # ordinary batch plan (adaptive partition coalescing applies) from a cut lineage.
-        batch.write.mode("overwrite").parquet(f"{root}/input/batch_id={batch_id}")
+        batch.persist()
+        batch_intervals(batch, rank_col="arrival_rank").write.mode("overwrite").parquet(f"{root}/input/batch_id={batch_id}")
+        batch.unpersist()
         scored = add_score(spark.read.parquet(f"{root}/input/batch_id={batch_id}"))
         before = spark.read.parquet(f"{root}/stats/batch_id={batch_id - 1}").collect()[0] if batch_id else None
         inserted = before["inserted"] if before else saved_inserted
@@ -256,7 +273,7 @@ def serve_edits(edits: DataFrame, add_score: Callable[[DataFrame], DataFrame], s
             f"{root}/stats/batch_id={batch_id}")
 
     w = edits.writeStream.foreachBatch(step).option("checkpointLocation", f"{root}/checkpoint")
-    run_stream(w, trigger, stop_after_batches=stop_after_batches)
+    run_stream(w, trigger, stop_after_batches=stop_after_batches, live=live)
     return _batches(spark, f"{root}/decisions")
 
 
@@ -278,7 +295,7 @@ def serve_raw_feed(spark: SparkSession, folder: str, filter_id: int = DEFAULT_FI
 
 
 def run_serve_feed(lines: DataFrame, artifact_path: str, model_path: str, root: str, trigger: dict = FIVE_SECONDS,
-                   threshold: float = ONLINE_THRESHOLD, stop_after_batches: int | None = None) -> DataFrame:
+                   threshold: float = ONLINE_THRESHOLD, stop_after_batches: int | None = None, live: bool = False) -> DataFrame:
     """Serve a stream of feed lines: parse, gate on the filter, score with the saved classifier, grow the filter.
 
     The filter starts from a saved JSON artifact. Every parsed edit comes back, by ``line_id``, with its interval, its bot
@@ -295,7 +312,7 @@ def run_serve_feed(lines: DataFrame, artifact_path: str, model_path: str, root:
         return bot_probability(classifier, features, "score").select(*batch.columns, "score")
 
     served = serve_edits(edits, add_probability, words, BloomShape(saved["size"], saved["hash_count"]), saved["inserted"], root,
-                         trigger, threshold, stop_after_batches)
+                         trigger, threshold, stop_after_batches, live)
     return served.select(F.col("seq").alias("line_id"), "username", "time_interval",
                          F.when(F.col("decision") != BLOCKED, F.col("score")).alias("probability"), "decision")
 
@@ -310,7 +327,7 @@ def stream_hourly_activity(spark: SparkSession, folder: str, trigger: dict = FIV
 
 
 def run_hourly_activity(edits: DataFrame, root: str, trigger: dict = FIVE_SECONDS,
-                        stop_after_batches: int | None = None) -> DataFrame:
+                        stop_after_batches: int | None = None, live: bool = False) -> DataFrame:
     """``edits``, ``bot_edits`` and ``human_edits`` per ``wiki`` and ``hour_start`` of a stream of edits in order of ``seq``.
 
     The state store keeps each change's first valid edit, so later deliveries of it change nothing. A batch brings the
@@ -342,7 +359,7 @@ def run_hourly_activity(edits: DataFrame, root: str, trigger: dict = FIVE_SECOND
         batch.unpersist()
 
     w = first.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", f"{root}/checkpoint")
-    run_stream(w, trigger, stop_after_batches=stop_after_batches)
+    run_stream(w, trigger, stop_after_batches=stop_after_batches, live=live)
     return hours.before(_batches_done(spark, f"{root}/seen"))
 
 
@@ -358,18 +375,18 @@ def stream_until_count(spark: SparkSession, folder: str, limit: int = 40_000, se
 
 
 def run_until_count(edits: DataFrame, root: str, limit: int = 40_000, seconds: int = 5,
-                    trigger: dict = FIVE_SECONDS) -> DataFrame:
+                    trigger: dict = FIVE_SECONDS, live: bool = False) -> DataFrame:
     """Read a stream of edits until the first window of ``seconds`` that brings valid edits to ``limit``.
 
     Each micro-batch folds its per-window counts into one carried state row:
     totals of the completed windows (a window is complete once a later window
     has arrived, since arrival time only grows) and the counts of the window
     still open. Work per batch depends on the batch, not on the stream's age.
-    The query is stopped as soon as the completed windows reach the limit.
+    The query is stopped as soon as the completed windows reach the limit. A ``live`` feed may fall silent before: the
+    query then waits.
     """
     spark = edits.sparkSession
     valid = valid_edits(edits)
-    flag = {"reached": False}
     empty = (0, 0, 0, 0, None, None, 0, 0, 0, False)
 
     def previous(batch_id: int):
@@ -412,8 +429,9 @@ def run_until_count(edits: DataFrame, root: str, limit: int = 40_000, seconds: i
         spark.createDataFrame([state], UNTIL_STATE).write.mode("overwrite").parquet(f"{root}/state/batch_id={batch_id}")
         flag["reached"] = state[-1]
 
+    flag = {"reached": previous(_batches_done(spark, f"{root}/state"))[-1]}
     w = valid.writeStream.foreachBatch(step).option("checkpointLocation", f"{root}/checkpoint")
-    run_stream(w, trigger, stop_when=lambda: flag["reached"])
+    run_stream(w, trigger, stop_when=lambda: flag["reached"], live=live)
     state = previous(_batches_done(spark, f"{root}/state"))
     no_rows = spark.createDataFrame([], "batch_start timestamp, total long, bots long, humans long")
     state = fold(state, no_rows, final=True)
@@ -439,30 +457,31 @@ def collect_training_log(spark: SparkSession, folder: str, seed: int = 42, fract
 
 
 def run_collect_log(lines: DataFrame, root: str, seed: int = 42, fraction: float = 0.2, trigger: dict = FIVE_SECONDS,
-                    stop_after_batches: int | None = None) -> DataFrame:
+                    stop_after_batches: int | None = None, live: bool = False) -> DataFrame:
     """The labelled training log of a stream of feed lines."""
     payloads = payload_lines(lines)
     sampled = payloads.filter(keep_fraction(fraction, seed, "line_id", "value"))
     edits = parse_payloads(sampled).filter(F.col("reason").isNull()).select(
         "line_id", "title", "username", "is_bot", "epoch_s", "comment", "length_old", "length_new")
-    rows = interval_state(edits, order_col="line_id").select(
-        "title", F.nullif(F.col("username"), F.lit("")).alias("username"), F.col("epoch_s").alias("timestamp"),
-        F.col("is_bot").alias("bot_ground_truth"), "time_interval",
-        F.nullif(F.col("comment"), F.lit("")).alias("comment"), edit_size().cast("bigint").alias("edit_size"),
-        formatted_time("epoch_s").alias("formatted_time"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
-        write_log(batch, f"{root}/log/batch_id={batch_id}", TRAINING_LOG_SCHEMA, mode="overwrite")
-        new = batch.agg(*label_counts("bot_ground_truth")).collect()[0].asDict()
+        rows = batch_intervals(batch, order_col="line_id").select(
+            "title", F.nullif(F.col("username"), F.lit("")).alias("username"), F.col("epoch_s").alias("timestamp"),
+            F.col("is_bot").alias("bot_ground_truth"), "time_interval",
+            F.nullif(F.col("comment"), F.lit("")).alias("comment"), edit_size().cast("bigint").alias("edit_size"),
+            formatted_time("epoch_s").alias("formatted_time"))
+        write_log(rows, f"{root}/log/batch_id={batch_id}", TRAINING_LOG_SCHEMA, mode="overwrite")
+        new = batch.filter(~F.col("_carried")).agg(*label_counts("is_bot")).collect()[0].asDict()
         before = spark.read.parquet(f"{root}/counts/batch_id={batch_id - 1}").collect()[0] if batch_id else None
         totals = spark.range(1).select(*[F.lit(new[c] + (before[c] if before else 0)).cast("bigint").alias(c) for c in COUNTS])
         _store_counts(totals, f"{root}/counts/batch_id={batch_id}", batch_id, new)
         batch.unpersist()
 
-    run_stream(rows.writeStream.foreachBatch(append).option("checkpointLocation", f"{root}/checkpoint"), trigger,
-               stop_after_batches=stop_after_batches)
+    w = with_last_times(edits, order_col="line_id").writeStream.foreachBatch(append)
+    run_stream(w.option("checkpointLocation", f"{root}/checkpoint"), trigger,
+               stop_after_batches=stop_after_batches, live=live)
     return read_log(lines.sparkSession, f"{root}/log", TRAINING_LOG_SCHEMA).drop("batch_id")
 
 

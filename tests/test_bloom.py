@@ -1,10 +1,13 @@
 import random
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from botwatch.operators.bloom import (BloomShape, artifact_row, bloom_shape, build_words, merge_words, probe,
                                       set_bit_positions, words_from_bit_array)
+from botwatch.plans.filters import filter_contents
 from botwatch.sources.artifacts import read_artifact, write_artifact
+from botwatch.sources.tables import WIKI_EDITS_SCHEMA
 from tests.scalar_hash import positions
 
 # Account names made up for the tests, with case, spaces, Unicode and the empty name.
@@ -62,3 +65,22 @@ def test_empty_filter_hits_nothing(spark):
     empty = spark.createDataFrame([], "word_idx bigint, bits bigint")
     df = spark.createDataFrame([(n,) for n in NAMES], "k string")
     assert not any(r["hit"] for r in probe(df, "k", empty, shape).collect())
+
+
+def test_filter_contents_estimates_keys(spark, tmp_path):
+    """Made-up filters: one of 500 keys without a saved count, one empty, one full."""
+    shape = bloom_shape(500, 0.05)
+    keys = spark.range(500).select(F.concat(F.lit("Bot"), "id").alias("username"))
+    rows = [artifact_row(spark, build_words(keys, "username", shape), shape, 0.05, None),
+            artifact_row(spark, build_words(keys.limit(0), "username", shape), shape, 0.05, 0),
+            artifact_row(spark, build_words(keys, "username", BloomShape(8, 3)), BloomShape(8, 3), 0.05, 500)]
+    saved = [r.select(F.lit(i).cast("bigint").alias("filter_id"), F.current_timestamp().alias("created_at"), "*") for i, r in enumerate(rows)]
+    saved[0].unionByName(saved[1]).unionByName(saved[2]).write.parquet(f"{tmp_path}/bot_filters.parquet")
+    edits = [(i, f"Bot{i % 40}", i % 2 == 0, 1.0) for i in range(80)]
+    schema = T.StructType([f for f in WIKI_EDITS_SCHEMA.fields if f.name in ("seq", "username", "is_bot", "epoch_s")])
+    edits = spark.createDataFrame([], WIKI_EDITS_SCHEMA).unionByName(spark.createDataFrame(edits, schema), allowMissingColumns=True)
+    edits.write.parquet(f"{tmp_path}/wiki_edits.parquet")
+    got = {r["filter_id"]: r for r in filter_contents(spark, str(tmp_path)).collect()}
+    assert got[0]["inserted"] is None and abs(got[0]["estimated_keys"] - 500) < 25 and got[0]["bots_hit"] == 20
+    assert (got[1]["set_bits"], got[1]["estimated_keys"], got[1]["bots_hit"]) == (0, 0, 0)
+    assert (got[2]["set_bits"], got[2]["estimated_keys"], got[2]["bots_hit"]) == (8, None, 20)

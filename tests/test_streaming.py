@@ -3,7 +3,10 @@
 import datetime as dt
 import json
 import random
+import threading
+import time
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from botwatch.sources.tables import read_table
 from botwatch.sources.tables import WIKI_EDITS_SCHEMA
 from botwatch.streaming import jobs
 from botwatch.streaming.runner import run_stream
+from botwatch.streaming.state import batch_intervals, with_last_times
 from botwatch.streaming.versions import GrowingTable
 from tests.conftest import assert_same_rows
 from tests.scalar_hash import positions
@@ -81,6 +85,40 @@ def test_stream_title_interval_survives_restart(spark, tables):
     assert_same_rows(got.toPandas(), features.title_interval(spark, tables).toPandas())
 
 
+@pytest.mark.parametrize("rows_per_range", [5, 200_000])
+def test_hot_page_is_split_within_a_batch(spark, tables, tmp_path, rows_per_range):
+    edits = read_table(spark, tables, "wiki_edits").filter("is_bot IS NOT NULL AND epoch_s IS NOT NULL").select("seq", "title", "epoch_s")
+    edits = edits.withColumn("title", F.when(F.col("seq") % 7 > 0, "Hot").otherwise(F.col("title")))
+    files, out = write_replay(edits, "seq", f"{tmp_path}/capture", rows_per_file=60), []
+    stream = with_last_times(replay_stream(spark, f"{tmp_path}/capture", edits.schema, files))
+    run_stream(stream.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint").foreachBatch(
+        lambda b, _: out.append(batch_intervals(b, rows_per_range=rows_per_range).toPandas())), NOW)
+    assert len(out) == 3
+    assert_same_rows(pd.concat(out, ignore_index=True), title_interval(edits).toPandas())
+
+
+def test_live_stream_waits_through_a_pause(spark, tables, tmp_path):
+    edits = read_table(spark, tables, "wiki_edits").withColumn("received_at", F.timestamp_micros("seq"))
+    windows = sorted(r.seq // 5_000_000 for r in edits.filter("is_bot IS NOT NULL AND epoch_s IS NOT NULL").collect())
+    cut, last = F.timestamp_micros(F.lit(windows[200] * 5_000_000)), windows[300]
+    limit = sum(w <= last for w in windows)
+    edits.filter(F.col("received_at") < cut).coalesce(1).write.parquet(f"{tmp_path}/feed")
+
+    def go_on():
+        while not (tmp_path / "run/state/batch_id=0/_SUCCESS").exists():
+            time.sleep(0.2)
+        time.sleep(3)
+        edits.filter(F.col("received_at") >= cut).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+
+    writer = threading.Thread(target=go_on)
+    writer.start()
+    stream, often = replay_stream(spark, f"{tmp_path}/feed", WIKI_EDITS_SCHEMA), {"processingTime": "0.5 seconds"}
+    got = jobs.run_until_count(stream, f"{tmp_path}/run", limit, trigger=often, live=True).collect()[0]
+    writer.join()
+    assert got["total"] == limit
+    assert jobs.run_until_count(stream, f"{tmp_path}/run", limit, trigger=often, live=True).collect()[0] == got
+
+
 def test_stream_cascade_equals_batch(spark, tables):
     got = jobs.stream_cascade(spark, tables, trigger=NOW)
     assert_same_rows(got.toPandas(), serving.adaptive_cascade(spark, tables).toPandas())
