@@ -8,7 +8,7 @@ the mix is near the target weights. Time 1 is where the budget is spent: what a
 source would deliver later is cut off, within a document if need be.
 
 A target may exceed what a source has; the source is then read again from its
-start, up to ``max_passes`` times. What a source can't deliver even so goes to
+start, up to ``max_passes`` times, and each reading has a finish time of its own. What a source can't deliver even so goes to
 the others by weight.
 
 A source may hold a third of all rows, so no task sees a whole source: its
@@ -99,12 +99,34 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def readings(mix: Column, max_passes: int = MAX_PASSES) -> Column:
+    """When the mix reads a document, and how many of its words: an array of (``finish``, ``words``), one for each pass.
+
+    Every reading takes the whole document, but for the last one, which ends with the source's target at time 1.
+    """
+    done = F.filter(F.sequence(F.lit(0), F.lit(max_passes - 1)), lambda i: mix["taken"] > i * mix["size"])
+    return F.transform(done, lambda i: F.struct(
+        F.least(mix["finish"] + i * F.try_divide(mix["source_size"], mix["target"]), F.lit(1.0)).alias("finish"),
+        F.least(mix["size"], mix["taken"] - i * mix["size"]).alias("words")))
+
+
+def training_order(mixed: DataFrame, readings_col: str = "readings") -> DataFrame:
+    """One row for each reading of ``mixed_documents``, in order of ``finish``, with the number of its ``words``.
+
+    Any prefix is near the target weights, also where a source is read more than once.
+    """
+    return mixed.select("*", F.inline(readings_col)).drop(readings_col).orderBy("finish")
+
+
 def mixed_documents(docs: DataFrame, source_col: str = "source", text_col: str = "text") -> DataFrame:
-    """The documents that the mix takes, in its order, with ``taken`` (words taken, repeats counted)."""
-    name, taken = unused_name(docs, "mix"), unused_name(docs, "taken")
+    """The documents that the mix takes, in the order of their first reading.
+
+    Adds ``taken`` (words taken, repeats counted) and ``readings``, which ``training_order`` turns into rows.
+    """
+    name, taken, times = unused_name(docs, "mix"), unused_name(docs, "taken"), unused_name(docs, "readings")
     mixed = fair_mix(docs, cyclic_weights(docs, source_col), word_count(F.col(text_col)), source_col=source_col, out_col=name)
     return (mixed.filter(F.col(f"{name}.taken") > 0).orderBy(f"{name}.finish")
-            .select(*docs.columns, F.col(f"{name}.taken").alias(taken)))
+            .select(*docs.columns, F.col(f"{name}.taken").alias(taken), readings(F.col(name)).alias(times)))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
