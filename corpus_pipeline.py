@@ -1,7 +1,7 @@
 """From raw documents to a training mix: five stages, each reading what the last has written.
 
 Each stage takes (spark, docs, folder) and returns documents; ``folder`` holds the tables
-``labels`` and ``benchmark``. The last stage adds how many words the mix takes of each document.
+``labels`` and ``benchmark``. The last stage adds how many words the mix takes of each document, and when it reads them.
 """
 
 from __future__ import annotations
