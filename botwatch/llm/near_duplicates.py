@@ -16,9 +16,10 @@ with equal sets are one class from then on.
    of small components meet at the first element they share, so a set is sent to a few
    places, however many it is compared with.
 4. *Families.* An element that many components hold (``HOT``) would bring together all
-   their classes once for each such element. Hot elements that occur in one prefix form a
-   family instead, so each class belongs to one family at most, and is compared there with
-   all others once.
+   their classes once for each such element. So hot elements are put last, too, and the
+   prefixes are taken anew. Only sets that consist mostly of hot elements still have some
+   in their prefix. Those that occur in one prefix form a family, so each class belongs to
+   one family at most, and is compared there with all others once.
 
 Sets are compared through prefix trees. A block of sets, most frequent elements first,
 forms a tree whose branches share what the sets have in common; a set is looked up by
@@ -59,9 +60,12 @@ MIN_HASHES = 3
 #: Components of at most so many sets are compared set by set, where two sets first agree.
 SMALL = 8
 
-#: Elements that more components hold are left to the families.
+#: Elements that more components hold come last in the common order; where that doesn't help, they are left to the families.
 HOT = 16
 
+#: How often prefixes are taken anew at most, and how many elements are put last.
+REORDERINGS, LATE = 2, 4_000_000
+
 #: Bytes of the table that says which of the sets looked up hold which elements of a tree.
 HELD_BYTES = 32_000_000
 
@@ -150,6 +154,12 @@ def _first_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([elements, owners, pa.array(counts)], names=["element", "set", "n"])
 
 
+def _prefix(s: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The first elements of a set, with those in ``common`` (sorted) after all others."""
+    late = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s if len(common) else np.zeros(len(s), bool)
+    return np.concatenate((s[~late], s[late]))[:prefix_size(len(s))]
+
+
 def _full_sets(common: np.ndarray):
     """Each text's set with its prefix (common elements last) and its minimum hashes."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,17 +167,24 @@ def _full_sets(common: np.ndarray):
             sets = [s for _, _, words in word_batches(batch.column(0)) for s in shingle_sets(words) if len(s)]
             if not sets:
                 continue
-            prefixes = []
-            for s in sets:
-                late = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s if len(common) else np.zeros(len(s), bool)
-                prefixes.append(np.concatenate((s[~late], s[late]))[:prefix_size(len(s))])
             least = [[mixed(s ^ seed).min() for seed in _SEEDS] for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [_longs([_class_of(s) for s in sets]), _lists(sets), _lists(prefixes), _lists([np.array(x) for x in least])],
+                [_longs([_class_of(s) for s in sets]), _lists(sets), _lists([_prefix(s, common) for s in sets]), _lists([np.array(x) for x in least])],
                 names=["set", "elements", "prefix", "least"])
     return rows
 
 
+def _prefixes(common: np.ndarray):
+    """The prefix of each set, for other common elements."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds, values = batch.column(1).offsets.to_numpy(), batch.column(1).values.to_numpy().view(np.uint64)
+            prefixes = [_prefix(values[a:b], common) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            if prefixes:
+                yield pa.RecordBatch.from_arrays([batch.column(0), _lists(prefixes)], names=["set", "prefix"])
+    return rows
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), _longs(np.concatenate(arrays)))
 
@@ -290,8 +307,8 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
             .repartition(*keys).sortWithinPartitions(*keys, "probe").mapInArrow(_look_up, "a long, b long"))
 
 
-def _candidate_sets(docs: DataFrame, classes: DataFrame, text_col: str) -> DataFrame:
-    """The full sets of classes of which others hold enough first elements."""
+def _candidate_sets(docs: DataFrame, classes: DataFrame, text_col: str) -> tuple[DataFrame, np.ndarray]:
+    """The full sets of classes of which others hold enough first elements, and the common elements."""
     firsts = docs.select(text_col).mapInArrow(_first_elements, "element long, set long, n int")
     same = Window.partitionBy("element", F.when(F.col("element").isNull(), F.col("set")))
     held = firsts.select("element", "set", "n", F.sum("n").over(same).alias("holders"),
@@ -299,13 +316,32 @@ def _candidate_sets(docs: DataFrame, classes: DataFrame, text_col: str) -> DataF
                          F.count_if(F.col("set").isNull()).over(same).alias("settled"))
     held = materialize(held.filter("element IS NULL OR differ OR settled > 0"))
     limit = max(COMMON, COMMON_SHARE * classes.count())
-    common = held.filter(F.col("element").isNotNull() & (F.col("holders") >= limit)).select("element").distinct().toPandas()
+    common = _sorted_elements(held.filter(F.col("element").isNotNull() & (F.col("holders") >= limit)).select("element").distinct())
     wanted = F.greatest(F.floor(F.floor((3 * F.col("n") + 3) / 4) / 10), F.lit(1))
     likely = (held.filter("set IS NOT NULL").groupBy("set").agg(F.sum(F.when(F.col("element").isNull(), F.col("n")).otherwise(1)).alias("matches"))
               .join(classes, "set").filter(F.col("matches") >= wanted).select("key"))
     chosen = docs.join(sent_if_small(materialize(likely)), "key", "left_semi").select(text_col)
-    return materialize(chosen.mapInArrow(_full_sets(np.sort(common["element"].to_numpy(dtype=np.int64).view(np.uint64))),
-                                         "set long, elements array<long>, prefix array<long>, least array<long>"))
+    sets = chosen.mapInArrow(_full_sets(common), "set long, elements array<long>, prefix array<long>, least array<long>")
+    return materialize(sets), common
+
+
+def _sorted_elements(elements: DataFrame) -> np.ndarray:
+    return np.sort(elements.toPandas()["element"].to_numpy(dtype=np.int64).view(np.uint64))
+
+
+def _reordered(sets: DataFrame, parts: DataFrame, common: np.ndarray) -> DataFrame:
+    """``set`` and ``prefix``, with elements last that many components hold in their prefixes."""
+    prefixes = sets.select("set", "prefix")
+    for _ in range(REORDERINGS):
+        held = prefixes.select("set", F.explode("prefix").alias("element")).join(parts.select("set", "part"), "set")
+        holders = held.select("element", "part").distinct().groupBy("element").agg(F.count("*").alias("parts"))
+        hot = holders.filter(F.col("parts") > HOT).orderBy(F.desc("parts"), "element").select("element").limit(LATE)
+        fresh = np.setdiff1d(_sorted_elements(hot), common)
+        if not len(fresh) or len(common) + len(fresh) > LATE:
+            break
+        common = np.union1d(common, fresh)
+        prefixes = materialize(sets.select("set", "elements").mapInArrow(_prefixes(common), "set long, prefix array<long>"))
+    return prefixes
 
 
 def _families(held: DataFrame) -> DataFrame:
@@ -315,7 +351,7 @@ def _families(held: DataFrame) -> DataFrame:
     return least.join(merged, F.col("least") == F.col("node"), "left").select("set", F.coalesce("root", "least").alias("part"))
 
 
-def _similar_sets(sets: DataFrame) -> DataFrame:
+def _similar_sets(sets: DataFrame, common: np.ndarray) -> DataFrame:
     """``node`` and ``root`` for each set with a similar one."""
     keyed = sets.select("set", F.posexplode("least").alias("nth", "least"))
     firsts = keyed.groupBy("nth", "least").agg(F.min("set").alias("part"))
@@ -330,7 +366,8 @@ def _similar_sets(sets: DataFrame) -> DataFrame:
     parts = materialize(sets.select("set", F.size("elements").alias("n")).distinct().join(merged, F.col("set") == F.col("node"), "left")
                         .select("set", "n", part.alias("part")))
     sizes = parts.groupBy("part").agg(F.count("*").alias("size"), F.min("n").alias("low"), F.max("n").alias("high"))
-    held = sets.select("set", F.explode("prefix").alias("element")).join(parts.join(sizes, "part"), "set")
+    prefixes = _reordered(sets, parts, common)
+    held = prefixes.select("set", F.explode("prefix").alias("element")).join(parts.join(sizes, "part"), "set")
     holders = held.select("element", "part").distinct().groupBy("element").agg(F.count("*").alias("parts")).filter("parts > 1")
     held = materialize(held.join(holders, "element"))
     families = _families(held.filter(F.col("parts") > HOT).select("set", "element"))
@@ -369,7 +406,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     docs = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = materialize(docs.mapInArrow(_classes, f"key long, id {kind}, set long, n long"))
     classes = materialize(rows.filter("n > 0").groupBy("set").agg(F.min("id").alias("id"), F.min("key").alias("key"), F.min("n").alias("n")))
-    linked = _similar_sets(_candidate_sets(docs, classes, "text"))
+    linked = _similar_sets(*_candidate_sets(docs, classes, "text"))
     roots = classes.select("set", "id").join(linked, F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set"))
     least = roots.groupBy("root").agg(F.min("id").alias("component"))
     named = roots.select("set", "root").join(least, "root").select(F.col("set").alias("of"), "root", "component")
