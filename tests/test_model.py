@@ -1,8 +1,9 @@
 """The classifier beats the majority class and scores identically after a save and load."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from botwatch.models.classifier import BoostingParams, bot_probability, load_model
+from botwatch.models.classifier import BoostingParams, bot_probability, counted, fit_classifier, load_model
 from botwatch.operators.bloom import bloom_shape
 from botwatch.plans import model
 from botwatch.sources.tables import read_table
@@ -21,6 +22,17 @@ def test_classifier_quality_and_round_trip(spark, sf001):
     assert diff < 1e-12
 
 
+def test_trees_grow_on_counted_features(spark):
+    """Ten times the edits with the same features leave as many rows to train on, with ten times the weight."""
+    rows = spark.range(200).selectExpr("CAST(id % 3 = 0 AS INT) AS label", "id % 7 AS edit_size", "nullif(id % 5, 0) AS time_interval",
+                                       "IF(id % 3 = 0, 'bot fix', 'generic_edit') AS keywords", "id % 4 = 0 AS later")
+    fitted = fit_classifier(rows, ["bot", "fix", "generic_edit"], BoostingParams(rounds=2), validation_col="later")
+    features = PipelineModel(stages=fitted.stages[:-1])
+    once, often = (counted(features, r, "label").agg(F.count("*"), F.sum("weight")).first() for r in (rows, rows.crossJoin(spark.range(10))))
+    assert once[0] == often[0] <= 70 and (once[1], often[1]) == (200, 2000)
+    assert all((r.q >= 0.5) == (r.label == 1) for r in bot_probability(fitted, rows, "q").collect())
+
+
 def test_logloss_curve_ends_at_the_final_logloss(spark, sf0001):
     curve = model.validation_logloss_curve(spark, sf0001).toPandas()
     final = {r["split"]: r["logloss"] for r in model.validation_logloss(spark, sf0001).collect()}
