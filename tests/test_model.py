@@ -3,7 +3,7 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from botwatch.models.classifier import BoostingParams, bot_probability, counted, fit_classifier, load_model
+from botwatch.models.classifier import BoostingParams, bot_probability, bot_probability_by_features, counted, fit_classifier, load_model
 from botwatch.operators.bloom import bloom_shape
 from botwatch.plans import model
 from botwatch.sources.tables import read_table
@@ -92,3 +92,11 @@ def test_backtest_judges_each_day_by_earlier_ones(spark, sf0001, tmp_path):
         assert right > max(bots, total - bots)
     assert 0 < len(found[str(tmp_path)]) < len(found[sf0001])
     assert found[str(tmp_path)].items() <= found[sf0001].items()
+
+
+def test_features_scored_once_give_the_same_probabilities(spark):
+    rows = [(i, None if i % 5 == 0 else float(i % 7), i % 11, "bot fix" if i % 3 == 0 else "generic_edit", int(i % 3 == 0)) for i in range(300)]
+    edits = spark.createDataFrame(rows, "seq long, time_interval double, edit_size long, keywords string, label int")
+    fitted = fit_classifier(edits, ["bot", "fix", "generic_edit"], BoostingParams(rounds=3))
+    one, each = (sorted(map(tuple, f(fitted, edits, "p").collect())) for f in (bot_probability_by_features, bot_probability))
+    assert len(one) == 300 and [r[0] for r in one] == [r[0] for r in each] and [r[-1] for r in one] == [r[-1] for r in each]
