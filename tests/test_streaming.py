@@ -288,3 +288,9 @@ def test_growing_table_stays_small_and_repeats_batches(spark, tmp_path):
             table = GrowingTable(spark, str(tmp_path), "k long, n long", summed, addition(2), every=4)
     assert {r.k: r.n for r in table.before(18).collect()} == total
     assert len([*tmp_path.glob("*/batch_id=*")]) < 12
+
+
+def test_titles_that_share_a_state_group_keep_their_own_times(spark, tables, monkeypatch):
+    monkeypatch.setattr("botwatch.streaming.state.BUCKETS", 3)
+    got = jobs.stream_title_interval(spark, tables, NOW)
+    assert_same_rows(got.toPandas(), features.title_interval(spark, tables).toPandas())
