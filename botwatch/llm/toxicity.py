@@ -28,7 +28,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botwatch.llm.texts import read_documents, small_batches
+from botwatch.llm.texts import BROADCAST_ROWS, read_documents, small_batches
+from botwatch.session import materialize
 from botwatch.sources.tables import read_table
 
 ORDER = 4
@@ -180,15 +181,27 @@ def toxic_point(scored: DataFrame) -> float:
     return float(np.exp((min(places) + lower) / 20))
 
 
+def unseen_evidence(docs: DataFrame, labels: DataFrame, rows: list, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``toxic`` and ``evidence`` of each labelled document outside the held-out fold, by a model that has not seen its fold.
+
+    Texts are never shuffled: few labels go to the texts, and many meet the evidence of all documents.
+    """
+    fold = fold_of(F.col("doc_id"))
+    known = materialize(labels.filter("toxic IS NOT NULL").select("doc_id", "toxic").distinct())
+    texts = docs.select("doc_id", "text").filter(fold != HELD_OUT)
+    if known.count() <= broadcast_rows:
+        texts = texts.join(F.broadcast(known), "doc_id", "left_semi")
+    found = texts.select("doc_id", evidence(docs, rows, F.col("text"), fold.cast("int")).alias("evidence"))
+    return found.join(known, "doc_id").select("toxic", "evidence")
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` for each document."""
     rows = collect_counts(gram_counts(docs, labels))
     fold = fold_of(F.col("doc_id"))
     scored = docs.select("doc_id", F.coalesce(fold == HELD_OUT, F.lit(False)).alias("held_out"),
                          evidence(docs, rows, F.col("text")).alias("evidence"))
-    known = labels.filter("toxic IS NOT NULL").select("doc_id", "toxic").distinct()
-    unseen = docs.select("doc_id", "text").join(known, "doc_id").filter(fold != HELD_OUT)
-    point = toxic_point(unseen.select("toxic", evidence(docs, rows, F.col("text"), fold.cast("int")).alias("evidence")))
+    point = toxic_point(unseen_evidence(docs, labels, rows))
     score = F.col("evidence") / (F.col("evidence") + point * (1 - TOXIC_SCORE) / TOXIC_SCORE)
     return (scored.withColumn("score", score)
             .select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")))
