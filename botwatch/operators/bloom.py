@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from botwatch.functions.murmur import bloom_positions
 
-BROADCAST_MAX_WORDS = 1 << 17  # filters up to 8 Mbit (1 MiB of words) travel as one dense literal
+BROADCAST_MAX_WORDS = 1 << 22  # filters up to 268 Mbit (32 MiB of words, 56 million keys at a rate of 0.1) travel as one dense literal
 WORD_SCHEMA = T.StructType([T.StructField("word_idx", T.LongType()), T.StructField("bits", T.LongType())])
 
 

@@ -96,15 +96,21 @@ def drop_known_bots(spark: SparkSession, folder: str, filter_id: int = DEFAULT_F
 
 def signed_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Valid edits with their title interval and user-free ``signature``."""
-    e = title_interval(read_valid_edits(spark, folder))
-    return e.withColumn("signature", signature("time_interval", comment_keywords("comment"), "title", edit_size()))
+    return with_signatures(read_valid_edits(spark, folder))
+
+
+def with_signatures(edits: DataFrame, rank_col: str | None = None) -> DataFrame:
+    """Edits with title interval and ``signature``; keywords are taken first, so that comments needn't be shuffled."""
+    e = edits.withColumn("_keywords", comment_keywords("comment")).withColumn("_size", edit_size())
+    e = title_interval(e, rank_col=rank_col)
+    return e.withColumn("signature", signature("time_interval", "_keywords", "title", "_size")).drop("_keywords", "_size")
 
 
 def signature_bloom(spark: SparkSession, folder: str, p: float = DEFAULT_FP_RATE) -> DataFrame:
     """Filter of bot-edit signatures; every valid edit flagged by whether its signature hits."""
     e = materialize(signed_edits(spark, folder).select("seq", "signature", "is_bot"))
-    keys = e.filter(F.col("is_bot")).select("signature").distinct()
-    shape = bloom_shape(_count(keys), p)
+    keys = e.filter(F.col("is_bot")).select("signature")
+    shape = bloom_shape(_count(keys.select(F.unhex("signature")).distinct()), p)
     words = build_words(keys, "signature", shape)
     return probe(e, "signature", words, shape).select("seq", "signature", "hit")
 

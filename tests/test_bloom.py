@@ -84,3 +84,11 @@ def test_filter_contents_estimates_keys(spark, tmp_path):
     assert got[0]["inserted"] is None and abs(got[0]["estimated_keys"] - 500) < 25 and got[0]["bots_hit"] == 20
     assert (got[1]["set_bits"], got[1]["estimated_keys"], got[1]["bots_hit"]) == (0, 0, 0)
     assert (got[2]["set_bits"], got[2]["estimated_keys"], got[2]["bots_hit"]) == (8, None, 20)
+
+
+def test_filter_of_millions_of_keys_is_probed_in_place(spark):
+    keys = spark.createDataFrame([("a",), ("b",)], "key string")
+    shape = bloom_shape(5_000_000, 0.1)
+    found = probe(keys, "key", build_words(keys.filter("key = 'a'"), "key", shape), shape)
+    assert "_key" not in found._jdf.queryExecution().optimizedPlan().toString()  # no join on distinct keys
+    assert sorted(map(tuple, found.collect())) == [("a", True), ("b", False)]
