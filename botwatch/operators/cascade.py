@@ -40,6 +40,11 @@ def collapse_copies(edits: DataFrame, cols: list[str]) -> DataFrame:
     return edits.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def _digest(key: str) -> Column:
+    """128 bits of the key's SHA-256: a key travels once for each of its bits, and long ones would weigh."""
+    return F.substring(F.unhex(F.sha2(key, 256)), 1, 16)
+
+
 def decide(edits: DataFrame, key_col: str, score_col: str, seed_words: DataFrame | None,
            shape: BloomShape, threshold: float = 0.2, carry: tuple = (),
            first_extra: tuple = (), tiebreak: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -66,7 +71,7 @@ def decide(edits: DataFrame, key_col: str, score_col: str, seed_words: DataFrame
     # One row for each key: the edit that first puts it into the filter, if any does, and its bits.
     sets = F.when(F.col(score_col) > F.lit(threshold), order)
     keys = (d.groupBy("_key").agg(F.min(sets).alias("_set"), *[F.min_by(c, sets).alias(c) for c in first_extra])
-            .withColumn("pos", bloom_positions("_key", shape.m, shape.k)))
+            .withColumn("pos", bloom_positions("_key", shape.m, shape.k)).withColumn("_id", _digest("_key")))
     bits = keys.filter(F.col("_set").isNotNull()).select(F.explode("pos").alias("pos"), "_set", *first_extra)
     if seed_words is not None:
         bits = bits.unionByName(set_bit_positions(seed_words).select(
@@ -74,13 +79,13 @@ def decide(edits: DataFrame, key_col: str, score_col: str, seed_words: DataFrame
             *[F.lit(None).alias(c) for c in first_extra]))
     first_set = bits.groupBy("pos").agg(F.min("_set").alias("_set"), *[F.min_by(c, "_set").alias(c) for c in first_extra])
 
-    wanted = keys.select("_key", F.explode("pos").alias("pos")).join(first_set.select("pos", "_set"), "pos", "left")
-    blocked_from = wanted.groupBy("_key").agg(F.when(F.count("_set") == F.count("*"), F.max("_set")).alias("_from"))
-    d = (d.join(blocked_from, "_key")
+    wanted = keys.select("_id", F.explode("pos").alias("pos")).join(first_set.select("pos", "_set"), "pos", "left")
+    blocked_from = wanted.groupBy("_id").agg(F.when(F.count("_set") == F.count("*"), F.max("_set")).alias("_from"))
+    d = (d.withColumn("_id", _digest("_key")).join(blocked_from, "_id")
          .withColumn("first_decision", F.when(F.col("_from") < order, F.lit(BLOCKED))
                      .when(F.col(score_col) > F.lit(threshold), F.lit(BOT)).otherwise(F.lit(HUMAN)))
          .withColumn("copy_decision", F.when(F.col("first_decision") == BOT, F.lit(BLOCKED)).otherwise(F.col("first_decision")))
-         .drop("_key", "_turn", "_from"))
+         .drop("_id", "_key", "_turn", "_from"))
     return d, first_set.select("pos", F.col("_set.seq").alias("first_seq"), *first_extra)
 
 

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botwatch.functions import comment_keywords, edit_size, formatted_time, signature, standin_score
+from botwatch.functions import edit_size, formatted_time, standin_score
 from botwatch.functions.score import ONLINE_THRESHOLD
 from botwatch.operators.bloom import bloom_shape, false_positive_probability, set_bit_count
 from botwatch.operators.cascade import BLOCKED, BOT, HUMAN, SEED_ORDER, batch_start, decide, expand_copies
 from botwatch.operators.intervals import title_interval
 from botwatch.operators.metrics import confusion_counts, one_row, percent
 from botwatch.operators.ranking import running_totals
-from botwatch.plans.filters import DEFAULT_FILTER_ID, DEFAULT_FP_RATE, saved_filter
+from botwatch.plans.filters import DEFAULT_FILTER_ID, DEFAULT_FP_RATE, saved_filter, with_signatures
 from botwatch.session import materialize, work_dir
 from botwatch.sources.logs import SCORED_LOG_SCHEMA, read_log, write_log
 from botwatch.sources.tables import read_valid_edits
@@ -110,12 +110,10 @@ def serve_final_report(spark: SparkSession, folder: str, filter_id: int = DEFAUL
 
 def signature_cascade(spark: SparkSession, folder: str, p: float = DEFAULT_FP_RATE) -> DataFrame:
     """The cascade keyed on edit signatures, starting from an empty filter sized for the bot signatures."""
-    e = title_interval(read_valid_edits(spark, folder), rank_col="arrival_rank")
-    e = (e.withColumn("signature", signature("time_interval", comment_keywords("comment"), "title", edit_size()))
-         .withColumn("score", standin_score("comment")))
+    e = with_signatures(_scored(spark, folder), rank_col="arrival_rank")
     # Sizing the filter and running the cascade both read the signed edits: window them once.
     e = materialize(e.select("seq", "signature", "score", "arrival_rank", "is_bot"))
-    n = int(e.filter(F.col("is_bot")).select("signature").distinct().count())
+    n = e.filter(F.col("is_bot")).select(F.unhex("signature")).distinct().count()
     shape = bloom_shape(n, p)
     d, _ = decide(e, "signature", "score", None, shape, ONLINE_THRESHOLD, tiebreak="arrival_rank")
     return expand_copies(d, ["seq", "signature"])
