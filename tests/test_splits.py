@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from botwatch.plans.common import split_edits
 from botwatch.operators.splits import chronological_split, stratified_split
+from botwatch.sources.tables import read_valid_edits
 
 
 def test_ten_rows_give_8_1_1(spark):
@@ -72,3 +73,15 @@ def test_test_split_bounds_the_scan(spark, sf0001):
         plan = part._jdf.queryExecution().executedPlan().toString()
         assert ("GreaterThanOrEqual(epoch_s" in plan) == (name != "train")
         assert ("LessThan(epoch_s" in plan) == (name != "test")
+
+
+def test_split_reads_the_table_once(spark, sf0001):
+    """Rows are compared with those at the cuts, so no row is ranked and the scan isn't repeated."""
+    plan = chronological_split(read_valid_edits(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+
+
+def test_copies_on_both_sides_of_a_cut(spark):
+    df = spark.createDataFrame([(1, 5.0)] * 10 + [(2, None)], "seq bigint, epoch_s double")
+    got = Counter(r["split"] for r in chronological_split(df).collect())
+    assert got == {"train": 8, "validation": 1, "test": 1}
