@@ -100,3 +100,8 @@ def test_features_scored_once_give_the_same_probabilities(spark):
     fitted = fit_classifier(edits, ["bot", "fix", "generic_edit"], BoostingParams(rounds=3))
     one, each = (sorted(map(tuple, f(fitted, edits, "p").collect())) for f in (bot_probability_by_features, bot_probability))
     assert len(one) == 300 and [r[0] for r in one] == [r[0] for r in each] and [r[-1] for r in one] == [r[-1] for r in each]
+
+
+def test_later_passes_read_only_their_columns(spark, sf0001):
+    plan = model.model_frame(spark, sf0001).select("keywords")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<keywords:string>" in plan
