@@ -294,3 +294,8 @@ def test_titles_that_share_a_state_group_keep_their_own_times(spark, tables, mon
     monkeypatch.setattr("botwatch.streaming.state.BUCKETS", 3)
     got = jobs.stream_title_interval(spark, tables, NOW)
     assert_same_rows(got.toPandas(), features.title_interval(spark, tables).toPandas())
+
+
+def test_a_replayed_batch_is_dealt_to_several_tasks(spark, tmp_path):
+    assert write_replay(spark.range(1_200_000), "id", f"{tmp_path}/capture") == 2
+    assert spark.read.parquet(f"{tmp_path}/capture").count() == 1_200_000
