@@ -17,9 +17,11 @@ with equal sets are one class from then on.
    places, however many it is compared with.
 4. *Families.* An element that many components hold (``HOT``) would bring together all
    their classes once for each such element. So hot elements are put last, too, and the
-   prefixes are taken anew. Only sets that consist mostly of hot elements still have some
-   in their prefix. Those that occur in one prefix form a family, so each class belongs to
-   one family at most, and is compared there with all others once.
+   prefixes are taken anew. Only sets that consist mostly of late elements still have some
+   in their prefix, and then all others, too. Those that occur in one prefix form a family.
+   Two of its sets that share another element meet there, as in step 3. The rest can only
+   agree on late elements, so two sets that both hold many others aren't similar. Families
+   are divided by the share of others, and only shares that can go together are compared.
 
 Sets are compared through prefix trees. A block of sets, most frequent elements first,
 forms a tree whose branches share what the sets have in common; a set is looked up by
@@ -36,9 +38,11 @@ without words have an empty set and no links. Repeated rows and equal ids are al
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,6 +61,15 @@ COMMON, COMMON_SHARE = 64, 1e-4
 
 MIN_HASHES = 3
 
+#: Kinds of rows in the search for first elements that several sets hold, and the buckets to which the elements are dealt.
+DOCUMENT, MATCHES, ELEMENTS = range(3)
+BUCKETS = 2048
+
+PREFIX = "prefix array<long>, early long"
+
+#: Steps by which the sets of a family are divided.
+BANDS = 32
+
 #: Components of at most so many sets are compared set by set, where two sets first agree.
 SMALL = 8
 
@@ -127,37 +140,93 @@ def _longs(values) -> pa.Array:
     return pa.array(np.asarray(values, dtype=np.uint64).view(np.int64))
 
 
-def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [s for _, _, words in word_batches(batch.column(2)) for s in shingle_sets(words)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), _longs([_class_of(s) for s in sets]), pa.array([len(s) for s in sets], pa.int64())],
-            names=["key", "id", "set", "n"])
-
-
 def _first_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``element`` and ``set`` for an element that one set of the batch holds; for others, the element with the number
-    of sets (``n``), and each set with the number of its elements settled so."""
+    """Rows of three kinds, dealt to buckets.
+
+    ``DOCUMENT``: key, set, number of shingles and id of a text. ``MATCHES``: a set, and how many of its first elements other
+    sets of the batch hold. ``ELEMENTS``: the bucket's first elements of the batch, each with the set that holds it, or 0 and the
+    number of sets (``holders``).
+    """
     for batch in batches:
-        sets = {_class_of(s): s for _, _, words in word_batches(batch.column(0)) for s in shingle_sets(words) if len(s)}
+        texts = [s for _, _, words in word_batches(batch.column(2)) for s in shingle_sets(words)]
+        names = [_class_of(s) for s in texts]
+        yield _rows(DOCUMENT, batch.column(1), key=batch.column(0), set=_longs(names), n=pa.array([len(s) for s in texts], pa.int64()))
+        sets = {name: s for name, s in zip(names, texts, strict=True) if len(s)}
         if not sets:
             continue
         firsts = [s[:prefix_size(len(s)) + wanted_matches(len(s)) - 1] for s in sets.values()]
         owner = np.repeat(np.fromiter(sets, dtype=np.uint64), [len(f) for f in firsts])
         found, place, n = np.unique(np.concatenate(firsts), return_inverse=True, return_counts=True)
-        shared = n[place] > 1
+        shared, no_id = n[place] > 1, batch.column(1).type
         settled, times = np.unique(owner[shared], return_counts=True)
-        alone = ~shared
-        elements = pa.concat_arrays([_longs(found[place[alone]]), _longs(found[n > 1]), pa.nulls(len(settled), pa.int64())])
-        owners = pa.concat_arrays([_longs(owner[alone]), pa.nulls(int((n > 1).sum()), pa.int64()), _longs(settled)])
-        counts = np.concatenate((np.ones(alone.sum(), dtype=np.int32), n[n > 1].astype(np.int32), times.astype(np.int32)))
-        yield pa.RecordBatch.from_arrays([elements, owners, pa.array(counts)], names=["element", "set", "n"])
-
-
-def _prefix(s: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The first elements of a set, with those in ``common`` (sorted) after all others."""
-    late = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s if len(common) else np.zeros(len(s), bool)
-    return np.concatenate((s[~late], s[late]))[:prefix_size(len(s))]
+        yield _rows(MATCHES, pa.nulls(len(settled), no_id), set=_longs(settled), n=pa.array(times.astype(np.int64)))
+
+        only = np.zeros(len(found), dtype=np.uint64)
+        only[place[~shared]] = owner[~shared]
+        bucket = found % np.uint64(BUCKETS)
+        order = np.argsort(bucket, kind="stable")
+        used, starts = np.unique(bucket[order], return_index=True)
+        bounds = pa.array(np.append(starts, len(found)), pa.int32())
+        lists = {name: pa.ListArray.from_arrays(bounds, _longs(x[order])) for name, x in (("elements", found), ("sets", only), ("holders", n))}
+        yield _rows(ELEMENTS, pa.nulls(len(used), no_id), bucket=pa.array(used.astype(np.int32)), **lists)
+
+
+def _rows(kind: int, ids: pa.Array, **columns: pa.Array) -> pa.RecordBatch:
+    """Rows of one kind, with null in all columns not given."""
+    n = len(ids)
+    given = {"bucket": pa.array(np.arange(n, dtype=np.int32) % BUCKETS), "kind": pa.array(np.full(n, kind, dtype=np.int8)), "id": ids} | columns
+    types = {"key": pa.int64(), "set": pa.int64(), "n": pa.int64()} | dict.fromkeys(("elements", "sets", "holders"), pa.list_(pa.int64()))
+    names = ["bucket", "kind", "id", *types]
+    return pa.RecordBatch.from_arrays([given[c] if c in given else pa.nulls(n, types[c]) for c in names], names=names)
+
+
+def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by bucket: documents as they are, how many first elements of a set others hold (``MATCHES``, in
+    parts), and as ``key`` each element (``ELEMENTS``) of ``COMMON`` or more holders."""
+    for rows in _whole_buckets(batches):
+        lists = pa.array(rows.column("kind").to_numpy() == ELEMENTS)
+        short = rows.select(["kind", "id", "key", "set", "n"])
+        yield from short.filter(pa.compute.invert(lists)).to_batches()
+        element, owner, n = (rows.filter(lists).column(c).combine_chunks().flatten().to_numpy() for c in ("elements", "sets", "holders"))
+        if not len(element):
+            continue
+        order = np.argsort(element)
+        element, owner, n = element[order], owner[order], n[order]
+        starts = np.flatnonzero(np.append(True, element[1:] != element[:-1]))
+        differ = np.append(False, (owner[1:] != owner[:-1]) & (element[1:] == element[:-1]))
+        held = np.logical_or.reduceat(differ | (n > 1), starts)
+        holders = np.add.reduceat(n, starts)
+        sets, times = np.unique(owner[(n == 1) & np.repeat(held, np.diff(np.append(starts, len(element))))], return_counts=True)
+        many, id_type = held & (holders >= COMMON), short.schema.field("id").type
+        yield _rows(MATCHES, pa.nulls(len(sets), id_type), set=pa.array(sets), n=pa.array(times)).select(short.column_names)
+        yield _rows(ELEMENTS, pa.nulls(int(many.sum()), id_type), key=pa.array(element[starts[many]]), n=pa.array(holders[many])).select(short.column_names)
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches sorted by bucket as tables of one or more whole buckets."""
+    waiting = []
+    for batch in batches:
+        bucket = batch.column("bucket").to_numpy()
+        end = int(np.searchsorted(bucket, bucket[-1])) if len(bucket) else 0
+        if waiting and len(bucket) and (end or waiting[-1].column("bucket")[-1].as_py() != bucket[0]):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, end)])
+            waiting = []
+        elif end:
+            yield pa.Table.from_batches([batch.slice(0, end)])
+        if len(bucket):
+            waiting.append(batch.slice(end))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _prefixes_of(sets: list[np.ndarray], common: np.ndarray) -> list[pa.Array]:
+    """For each set its first elements, with those in ``common`` (sorted) after all others, and the number of the others."""
+    prefixes, early = [], []
+    for s in sets:
+        late = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s if len(common) else np.zeros(len(s), bool)
+        prefixes.append(np.concatenate((s[~late], s[late]))[:prefix_size(len(s))])
+        early.append(len(s) - int(late.sum()))
+    return [_lists(prefixes), pa.array(early, pa.int64())]
 
 
 def _full_sets(common: np.ndarray):
@@ -169,8 +238,8 @@ def _full_sets(common: np.ndarray):
                 continue
             least = [[mixed(s ^ seed).min() for seed in _SEEDS] for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [_longs([_class_of(s) for s in sets]), _lists(sets), _lists([_prefix(s, common) for s in sets]), _lists([np.array(x) for x in least])],
-                names=["set", "elements", "prefix", "least"])
+                [_longs([_class_of(s) for s in sets]), _lists(sets), *_prefixes_of(sets, common), _lists([np.array(x) for x in least])],
+                names=["set", "elements", "prefix", "early", "least"])
     return rows
 
 
@@ -179,9 +248,9 @@ def _prefixes(common: np.ndarray):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bounds, values = batch.column(1).offsets.to_numpy(), batch.column(1).values.to_numpy().view(np.uint64)
-            prefixes = [_prefix(values[a:b], common) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            if prefixes:
-                yield pa.RecordBatch.from_arrays([batch.column(0), _lists(prefixes)], names=["set", "prefix"])
+            sets = [values[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            if sets:
+                yield pa.RecordBatch.from_arrays([batch.column(0), *_prefixes_of(sets, common)], names=["set", "prefix", "early"])
     return rows
 
 
@@ -307,21 +376,15 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
             .repartition(*keys).sortWithinPartitions(*keys, "probe").mapInArrow(_look_up, "a long, b long"))
 
 
-def _candidate_sets(docs: DataFrame, classes: DataFrame, text_col: str) -> tuple[DataFrame, np.ndarray]:
+def _candidate_sets(docs: DataFrame, found: DataFrame, classes: DataFrame, text_col: str) -> tuple[DataFrame, np.ndarray]:
     """The full sets of classes of which others hold enough first elements, and the common elements."""
-    firsts = docs.select(text_col).mapInArrow(_first_elements, "element long, set long, n int")
-    same = Window.partitionBy("element", F.when(F.col("element").isNull(), F.col("set")))
-    held = firsts.select("element", "set", "n", F.sum("n").over(same).alias("holders"),
-                         (F.min("set").over(same) != F.max("set").over(same)).alias("differ"),
-                         F.count_if(F.col("set").isNull()).over(same).alias("settled"))
-    held = materialize(held.filter("element IS NULL OR differ OR settled > 0"))
     limit = max(COMMON, COMMON_SHARE * classes.count())
-    common = _sorted_elements(held.filter(F.col("element").isNotNull() & (F.col("holders") >= limit)).select("element").distinct())
+    common = _sorted_elements(found.filter((F.col("kind") == ELEMENTS) & (F.col("n") >= limit)).select(F.col("key").alias("element")))
     wanted = F.greatest(F.floor(F.floor((3 * F.col("n") + 3) / 4) / 10), F.lit(1))
-    likely = (held.filter("set IS NOT NULL").groupBy("set").agg(F.sum(F.when(F.col("element").isNull(), F.col("n")).otherwise(1)).alias("matches"))
+    likely = (found.filter(F.col("kind") == MATCHES).groupBy("set").agg(F.sum("n").alias("matches"))
               .join(classes, "set").filter(F.col("matches") >= wanted).select("key"))
     chosen = docs.join(sent_if_small(materialize(likely)), "key", "left_semi").select(text_col)
-    sets = chosen.mapInArrow(_full_sets(common), "set long, elements array<long>, prefix array<long>, least array<long>")
+    sets = chosen.mapInArrow(_full_sets(common), f"set long, elements array<long>, {PREFIX}, least array<long>")
     return materialize(sets), common
 
 
@@ -329,26 +392,48 @@ def _sorted_elements(elements: DataFrame) -> np.ndarray:
     return np.sort(elements.toPandas()["element"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
+def _hot(held: DataFrame) -> DataFrame:
+    """Elements of more than ``HOT`` components."""
+    return held.select("element", "part").distinct().groupBy("element").agg(F.count("*").alias("parts")).filter(F.col("parts") > HOT)
+
+
 def _reordered(sets: DataFrame, parts: DataFrame, common: np.ndarray) -> DataFrame:
-    """``set`` and ``prefix``, with elements last that many components hold in their prefixes."""
-    prefixes = sets.select("set", "prefix")
-    for _ in range(REORDERINGS):
+    """The prefix of each ``set``, with elements last that many components hold in their prefixes."""
+    prefixes = sets.select("set", "prefix", "early")
+    for turn in range(REORDERINGS):
         held = prefixes.select("set", F.explode("prefix").alias("element")).join(parts.select("set", "part"), "set")
-        holders = held.select("element", "part").distinct().groupBy("element").agg(F.count("*").alias("parts"))
-        hot = holders.filter(F.col("parts") > HOT).orderBy(F.desc("parts"), "element").select("element").limit(LATE)
+        hot = _hot(held)
+        if turn:  # sets that still begin with hot elements consist mostly of them, so all their elements are counted
+            mostly = materialize(held.join(hot, "element", "left_semi").select("set", "part").distinct())
+            hot = _hot(sets.select("set", "elements").join(sent_if_small(mostly), "set").select("part", F.explode("elements").alias("element")))
+        hot = hot.orderBy(F.desc("parts"), "element").select("element").limit(LATE)
         fresh = np.setdiff1d(_sorted_elements(hot), common)
         if not len(fresh) or len(common) + len(fresh) > LATE:
             break
         common = np.union1d(common, fresh)
-        prefixes = materialize(sets.select("set", "elements").mapInArrow(_prefixes(common), "set long, prefix array<long>"))
+        prefixes = materialize(sets.select("set", "elements").mapInArrow(_prefixes(common), f"set long, {PREFIX}"))
     return prefixes
 
 
 def _families(held: DataFrame) -> DataFrame:
-    """``set`` and ``part``, the same for all sets connected by elements that they hold."""
-    least = materialize(held.groupBy("set").agg(F.min("element").alias("least")))
-    merged = connected_components(held.join(least, "set").select(F.col("element").alias("a"), F.col("least").alias("b")).distinct())
-    return least.join(merged, F.col("least") == F.col("node"), "left").select("set", F.coalesce("root", "least").alias("part"))
+    """``part``, ``set`` and ``probe``: the sets connected by elements that they hold, dealt by their share of ``early`` ones.
+
+    Two sets that share an early element meet elsewhere, unless that element is hot (``is_early``). Others agree on ``c`` late
+    elements at most, and are similar only if their early ones are ``c / 3`` or fewer together. With a share of ``band / BANDS``
+    or more, the one has at least ``c * band / (BANDS - band)``. The set with the larger share looks up the other.
+    """
+    least = materialize(held.groupBy("set", "early", "n").agg(F.min("element").alias("least"), F.bool_or("is_early").alias("is_early")))
+    merged = connected_components(held.select("set", "element").join(least, "set").select(F.col("element").alias("a"), F.col("least").alias("b")).distinct())
+    members = least.join(merged, F.col("least") == F.col("node"), "left").withColumn("family", F.coalesce("root", "least"))
+    members = materialize(members.select("set", "family", "early", "n", "is_early", F.floor(F.col("early") * BANDS / F.col("n")).alias("own")))
+    index = members.withColumn("band", F.col("own"))
+    early, band = F.col("early"), F.col("band")
+    probes = members.withColumn("band", F.explode(F.sequence(F.lit(0).cast("long"), "own"))).filter(
+        3 * early * (BANDS - band) <= (F.col("n") - early) * (BANDS - 4 * band))
+    hot = members.filter("is_early").withColumn("band", F.lit(-1).cast("long"))
+    dealt = [d.select(F.xxhash64("family", "band").alias("part"), "set", F.lit(probe).alias("probe"))
+             for d, probe in ((index, False), (hot, False), (probes, True), (hot, True))]
+    return reduce(DataFrame.unionByName, dealt)
 
 
 def _similar_sets(sets: DataFrame, common: np.ndarray) -> DataFrame:
@@ -367,29 +452,31 @@ def _similar_sets(sets: DataFrame, common: np.ndarray) -> DataFrame:
                         .select("set", "n", part.alias("part")))
     sizes = parts.groupBy("part").agg(F.count("*").alias("size"), F.min("n").alias("low"), F.max("n").alias("high"))
     prefixes = _reordered(sets, parts, common)
-    held = prefixes.select("set", F.explode("prefix").alias("element")).join(parts.join(sizes, "part"), "set")
+    held = prefixes.select("set", "early", F.posexplode("prefix").alias("place", "element")).join(parts.join(sizes, "part"), "set")
     holders = held.select("element", "part").distinct().groupBy("element").agg(F.count("*").alias("parts")).filter("parts > 1")
     held = materialize(held.join(holders, "element"))
-    families = _families(held.filter(F.col("parts") > HOT).select("set", "element"))
-    within = _links(families.withColumn("probe", F.explode(F.array(F.lit(True), F.lit(False)))), sets)
-    held = held.filter(F.col("parts") <= HOT)
+    hot = held.filter(F.col("parts") > HOT).select("set", "element", "early", "n", (F.col("place") < F.col("early")).alias("is_early"))
+    within = _links(_families(hot), sets)
+    # Hot elements aren't counted where sets meet, so each set may share so many more.
+    uncounted = materialize(hot.groupBy("set").agg(F.count("*").alias("hot")))
+    held = held.filter(F.col("parts") <= HOT).join(sent_if_small(uncounted), "set", "left").withColumn("hot", F.coalesce("hot", F.lit(0)))
     ahead = F.expr("struct(other_size, other) > struct(size, part)")
-    mine = held.select("element", "set", "n", "part", "size")
+    mine = held.select("element", "set", "n", "part", "size", "hot")
     there = held.select("element", F.col("part").alias("other"), F.col("size").alias("other_size"), F.col("set").alias("other_set"),
-                        F.col("n").alias("other_n"), "low", "high")
+                        F.col("n").alias("other_n"), F.col("hot").alias("other_hot"), "low", "high")
 
-    large = there.filter(F.col("other_size") > SMALL).drop("other_set", "other_n").distinct()
+    large = there.filter(F.col("other_size") > SMALL).drop("other_set", "other_n", "other_hot").distinct()
     shared = mine.join(large, "element").filter(ahead & least_shared(F.col("n"), F.col("low"), F.col("high")).isNotNull())
-    probes = shared.groupBy("set", "other", "n", "low", "high").agg(F.count("*").alias("shared"))
-    probes = materialize(probes.filter(F.col("shared") >= least_shared(F.col("n"), F.col("low"), F.col("high")))
+    probes = shared.groupBy("set", "other", "n", "hot", "low", "high").agg(F.count("*").alias("shared"))
+    probes = materialize(probes.filter(F.col("shared") + F.col("hot") >= least_shared(F.col("n"), F.col("low"), F.col("high")))
                          .select(F.col("other").alias("part"), "set"))
     index = parts.select("part", "set").join(probes.select("part").distinct(), "part", "left_semi")
     rest = _links(probes.withColumn("probe", F.lit(True)).unionByName(index.select("part", "set", F.lit(False).alias("probe"))), sets)
 
     wanted = least_shared(F.col("n"), F.col("other_n"), F.col("other_n"))
     meetings = mine.join(there.filter(F.col("other_size") <= SMALL), "element").filter(ahead & wanted.isNotNull())
-    meetings = materialize(meetings.groupBy("set", "other_set", "n", "other_n").agg(F.min("element").alias("part"), F.count("*").alias("shared"))
-                           .filter(F.col("shared") >= wanted).select("part", "set", "other_set"))
+    meetings = materialize(meetings.groupBy("set", "other_set", "n", "other_n", "hot", "other_hot").agg(F.min("element").alias("part"), F.count("*").alias("shared"))
+                           .filter(F.col("shared") + F.least("hot", "other_hot") >= wanted).select("part", "set", "other_set"))
     met = _links(meetings.select("part", "set", F.lit(True).alias("probe")).unionByName(
         meetings.select("part", F.col("other_set").alias("set"), F.lit(False).alias("probe"))).distinct(), sets)
     return connected_components(near.unionByName(rest).unionByName(met).unionByName(within))
@@ -404,9 +491,12 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     small_batches(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     docs = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = materialize(docs.mapInArrow(_classes, f"key long, id {kind}, set long, n long"))
+    short = f"kind byte, id {kind}, key long, set long, n long"
+    dealt = docs.mapInArrow(_first_elements, f"bucket int, {short}, elements array<long>, sets array<long>, holders array<long>")
+    found = materialize(dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_matches, short))
+    rows = found.filter(F.col("kind") == DOCUMENT).select("key", "id", "set", "n")
     classes = materialize(rows.filter("n > 0").groupBy("set").agg(F.min("id").alias("id"), F.min("key").alias("key"), F.min("n").alias("n")))
-    linked = _similar_sets(*_candidate_sets(docs, classes, "text"))
+    linked = _similar_sets(*_candidate_sets(docs, found, classes, "text"))
     roots = classes.select("set", "id").join(linked, F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set"))
     least = roots.groupBy("root").agg(F.min("id").alias("component"))
     named = roots.select("set", "root").join(least, "root").select(F.col("set").alias("of"), "root", "component")
