@@ -3,7 +3,7 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from botwatch.models.classifier import BoostingParams, bot_probability, bot_probability_by_features, counted, fit_classifier, load_model
+from botwatch.models.classifier import BoostingParams, bot_probability, bot_probability_by_features, counted, fit_classifier, load_model, log_loss
 from botwatch.operators.bloom import bloom_shape
 from botwatch.plans import model
 from botwatch.sources.tables import read_table
@@ -105,3 +105,12 @@ def test_features_scored_once_give_the_same_probabilities(spark):
 def test_later_passes_read_only_their_columns(spark, sf0001):
     plan = model.model_frame(spark, sf0001).select("keywords")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<keywords:string>" in plan
+
+
+def test_logloss_is_taken_from_counted_edits(spark, sf0001):
+    """The edits are counted in one pass; scoring and averaging read no table again."""
+    edits, fitted, path = model.trained(spark, sf0001)
+    found = model.validation_logloss(spark, sf0001, model_path=path)
+    assert "parquet" not in found._jdf.queryExecution().executedPlan().toString().lower()
+    each = bot_probability(fitted, edits, "q").groupBy("split").agg(log_loss(F.col("label"), F.col("q")).alias("loss")).collect()
+    assert {r.split: round(r.logloss, 9) for r in found.collect()} == {r.split: round(r.loss, 9) for r in each if r.split != "test"}
